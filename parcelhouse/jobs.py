@@ -17,6 +17,8 @@ from parcelhouse.plans import repeat_sales as RS
 from parcelhouse.plans import staging as S
 from parcelhouse.plans import warehouse as W
 from parcelhouse.operators import integrity as I
+from parcelhouse.plans import storage as ST
+from parcelhouse.session import job_output_root
 from parcelhouse.sources.raw import RawTables
 
 
@@ -318,3 +320,15 @@ def unemployment_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def market_segment_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return ML.market_segment_clusters(_wh(spark, folder))
+
+
+# Stored warehouse ---------------------------------------------------------------
+
+def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Build, check and write the eight tables; summary of what was written."""
+    return ST.write_warehouse(_wh(spark, folder), job_output_root(spark, "warehouse_build"))
+
+
+def warehouse_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the eight tables as headed CSV folders; rows written per table."""
+    return ST.export_csv(_wh(spark, folder).tables, job_output_root(spark, "warehouse_csv_export"))

@@ -39,3 +39,11 @@ def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> tuple[Da
     m = materialize(df)
     small = m.count() <= limit
     return (F.broadcast(m) if small else m), small
+
+
+def job_output_root(spark: SparkSession, job: str) -> str:
+    """Stable output folder of a job under the shared checkpoint location."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or os.path.join(
+        spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints"
+    )
+    return os.path.join(base, "parcelhouse-output", job)
