@@ -259,3 +259,143 @@ def sales_by_town_snowflake(w: Warehouse) -> DataFrame:
         total.cast(MONEY_SUM).alias("total_sales_volume"),
         exact_mean(total, F.count("sales_amount"), 2).cast(MONEY_SUM).alias("avg_sale_price"),
     )
+
+
+# Reference SQL (DuckDB) over the warehouse CTEs of ``warehouse_sql``.
+ENRICHED_SALES_SQL = """
+enriched_sales AS (
+  SELECT s.transaction_id, s.serial_number, d.full_date, d.year, d.quarter, d.month, d.day,
+    a.address, a.latitude, a.longitude, t.town_name, p.type,
+    s.assessed_value, s.sales_amount, s.sales_ratio,
+    CASE WHEN s.sales_ratio < 0.8 THEN 'Undervalued' WHEN s.sales_ratio BETWEEN 0.8 AND 1.2 THEN 'Market Value'
+         ELSE 'Overvalued' END AS market_value_category
+  FROM fact_sales s
+  LEFT JOIN dim_date d ON s.date_recorded_id = d.date_recorded_id
+  LEFT JOIN dim_address a ON s.address_id = a.address_id
+  LEFT JOIN dim_town t ON a.town_id = t.town_id
+  LEFT JOIN dim_property_type p ON s.property_type_id = p.property_type_id)
+"""
+
+SALES_MEASURES_SQL = """
+CAST(count(*) AS BIGINT) AS total_transactions,
+CAST(sum(sales_amount) AS DECIMAL(25,2)) AS total_sales_volume,
+CAST(avg(sales_amount) AS DOUBLE) AS average_sale_price,
+CAST(sum(assessed_value) AS DECIMAL(25,2)) AS total_assessed_value,
+CAST(avg(assessed_value) AS DOUBLE) AS average_assessed_value
+"""
+
+SALES_MEASURES_BY_TOWN_YEAR_SQL = f"SELECT town_name, year, {SALES_MEASURES_SQL} FROM enriched_sales GROUP BY town_name, year"
+SALES_MEASURES_BY_PROPERTY_TYPE_SQL = (
+    f"SELECT type, year, quarter, {SALES_MEASURES_SQL} FROM enriched_sales GROUP BY type, year, quarter"
+)
+SALES_MEASURES_BY_MARKET_CATEGORY_SQL = (
+    f"SELECT market_value_category, year, {SALES_MEASURES_SQL} FROM enriched_sales GROUP BY market_value_category, year"
+)
+
+UNEMPLOYMENT_MEASURES_BY_YEAR_SQL = """
+SELECT d.year, avg(CAST(u.rate AS DOUBLE)) AS average_unemployed_count,
+  avg(CAST(u.rate AS DOUBLE)) / 1900000.0 * 100 AS unemployment_rate_percentage
+FROM fact_unemployment u LEFT JOIN dim_date d ON u.date_recorded_id = d.date_recorded_id GROUP BY d.year
+"""
+
+DEBT_MEASURES_BY_YEAR_SQL = """
+SELECT d.year, d.quarter, CAST(count(*) AS BIGINT) AS debt_rows,
+  avg(CAST(b.lower_bound AS DOUBLE)) AS average_lower_bound, avg(CAST(b.upper_bound AS DOUBLE)) AS average_upper_bound
+FROM fact_debt b LEFT JOIN dim_date d ON b.date_recorded_id = d.date_recorded_id GROUP BY d.year, d.quarter
+"""
+
+HOUSING_MEASURES_SQL = """
+CAST(sum(census_units) AS BIGINT) AS total_census_units,
+CAST(sum(total_assisted_units) AS BIGINT) AS sum_total_assisted_units,
+avg(CAST(rate AS DOUBLE)) AS average_affordable_rate
+"""
+
+HOUSING_MEASURES_BY_YEAR_SQL = f"""
+SELECT d.year, CAST(count(*) AS BIGINT) AS towns, {HOUSING_MEASURES_SQL}
+FROM fact_housing h LEFT JOIN dim_date d ON h.date_recorded_id = d.date_recorded_id GROUP BY d.year
+"""
+
+HOUSING_MEASURES_BY_TOWN_SQL = f"""
+SELECT t.town_name, CAST(count(*) AS BIGINT) AS years, {HOUSING_MEASURES_SQL}
+FROM fact_housing h LEFT JOIN dim_town t ON h.town_id = t.town_id GROUP BY t.town_name
+"""
+
+WAREHOUSE_MEASURE_TOTALS_SQL = f"""
+SELECT * FROM (SELECT {SALES_MEASURES_SQL} FROM fact_sales)
+CROSS JOIN (SELECT avg(CAST(rate AS DOUBLE)) AS average_unemployed_count,
+                   avg(CAST(rate AS DOUBLE)) / 1900000.0 * 100 AS unemployment_rate_percentage FROM fact_unemployment)
+CROSS JOIN (SELECT avg(CAST(lower_bound AS DOUBLE)) AS average_lower_bound,
+                   avg(CAST(upper_bound AS DOUBLE)) AS average_upper_bound FROM fact_debt)
+CROSS JOIN (SELECT {HOUSING_MEASURES_SQL} FROM fact_housing)
+"""
+
+DRILL_ACROSS_BY_YEAR_SQL = """
+, s AS (SELECT d.year, CAST(count(*) AS BIGINT) AS total_transactions, CAST(sum(f.sales_amount) AS DECIMAL(25,2)) AS total_sales_volume
+        FROM fact_sales f LEFT JOIN dim_date d USING (date_recorded_id) GROUP BY d.year),
+u AS (SELECT d.year, avg(CAST(rate AS DOUBLE)) AS average_unemployed_count
+      FROM fact_unemployment f LEFT JOIN dim_date d USING (date_recorded_id) GROUP BY d.year),
+b AS (SELECT d.year, avg(CAST(lower_bound AS DOUBLE)) AS average_lower_bound, avg(CAST(upper_bound AS DOUBLE)) AS average_upper_bound
+      FROM fact_debt f LEFT JOIN dim_date d USING (date_recorded_id) GROUP BY d.year),
+h AS (SELECT d.year, CAST(sum(census_units) AS BIGINT) AS total_census_units, CAST(sum(total_assisted_units) AS BIGINT) AS sum_total_assisted_units
+      FROM fact_housing f LEFT JOIN dim_date d USING (date_recorded_id) GROUP BY d.year),
+y AS (SELECT year FROM s UNION SELECT year FROM u UNION SELECT year FROM b UNION SELECT year FROM h)
+SELECT y.year, coalesce(s.total_transactions, 0) AS total_transactions, s.total_sales_volume, u.average_unemployed_count,
+  b.average_lower_bound, b.average_upper_bound, h.total_census_units, h.sum_total_assisted_units
+FROM y LEFT JOIN s ON y.year IS NOT DISTINCT FROM s.year LEFT JOIN u ON y.year IS NOT DISTINCT FROM u.year
+LEFT JOIN b ON y.year IS NOT DISTINCT FROM b.year LEFT JOIN h ON y.year IS NOT DISTINCT FROM h.year
+"""
+
+DRILL_ACROSS_BY_MONTH_SQL = """
+, s AS (SELECT d.year, d.month, CAST(count(*) AS BIGINT) AS total_transactions, CAST(sum(f.sales_amount) AS DECIMAL(25,2)) AS total_sales_volume,
+               CAST(avg(f.sales_amount) AS DOUBLE) AS average_sale_price
+        FROM fact_sales f LEFT JOIN dim_date d USING (date_recorded_id) GROUP BY d.year, d.month),
+u AS (SELECT d.year, d.month, avg(CAST(rate AS DOUBLE)) AS average_unemployed_count
+      FROM fact_unemployment f LEFT JOIN dim_date d USING (date_recorded_id) GROUP BY d.year, d.month),
+b AS (SELECT d.year, d.month, avg(CAST(lower_bound AS DOUBLE)) AS average_lower_bound
+      FROM fact_debt f LEFT JOIN dim_date d USING (date_recorded_id) GROUP BY d.year, d.month),
+y AS (SELECT year, month FROM s UNION SELECT year, month FROM u UNION SELECT year, month FROM b)
+SELECT y.year, y.month, coalesce(s.total_transactions, 0) AS total_transactions, s.total_sales_volume, s.average_sale_price,
+  u.average_unemployed_count, b.average_lower_bound
+FROM y LEFT JOIN s ON y.year IS NOT DISTINCT FROM s.year AND y.month IS NOT DISTINCT FROM s.month
+LEFT JOIN u ON y.year IS NOT DISTINCT FROM u.year AND y.month IS NOT DISTINCT FROM u.month
+LEFT JOIN b ON y.year IS NOT DISTINCT FROM b.year AND y.month IS NOT DISTINCT FROM b.month
+"""
+
+DRILL_ACROSS_BY_TOWN_YEAR_SQL = """
+, s AS (SELECT t.town_name, d.year, CAST(count(*) AS BIGINT) AS total_transactions, CAST(sum(f.sales_amount) AS DECIMAL(25,2)) AS total_sales_volume
+        FROM fact_sales f LEFT JOIN dim_date d USING (date_recorded_id) LEFT JOIN dim_address a USING (address_id)
+        LEFT JOIN dim_town t ON a.town_id = t.town_id GROUP BY t.town_name, d.year),
+h AS (SELECT t.town_name, d.year, CAST(sum(census_units) AS BIGINT) AS total_census_units,
+             CAST(sum(total_assisted_units) AS BIGINT) AS sum_total_assisted_units, avg(CAST(rate AS DOUBLE)) AS average_affordable_rate
+      FROM fact_housing f LEFT JOIN dim_date d USING (date_recorded_id) LEFT JOIN dim_town t ON f.town_id = t.town_id
+      GROUP BY t.town_name, d.year),
+k AS (SELECT town_name, year FROM s UNION SELECT town_name, year FROM h)
+SELECT k.town_name, k.year, coalesce(s.total_transactions, 0) AS total_transactions, s.total_sales_volume,
+  h.total_census_units, h.sum_total_assisted_units, h.average_affordable_rate
+FROM k LEFT JOIN s ON k.town_name IS NOT DISTINCT FROM s.town_name AND k.year IS NOT DISTINCT FROM s.year
+LEFT JOIN h ON k.town_name IS NOT DISTINCT FROM h.town_name AND k.year IS NOT DISTINCT FROM h.year
+"""
+
+SALES_BY_DATE_SPINE_SQL = """
+SELECT m.year, m.month, coalesce(s.n, 0) AS total_transactions, s.v AS total_sales_volume
+FROM (SELECT DISTINCT year, month FROM dim_date) m
+LEFT JOIN (SELECT d.year, d.month, CAST(count(*) AS BIGINT) AS n, CAST(sum(f.sales_amount) AS DECIMAL(25,2)) AS v
+           FROM fact_sales f JOIN dim_date d USING (date_recorded_id) GROUP BY d.year, d.month) s
+  ON m.year = s.year AND m.month = s.month
+"""
+
+SALES_TIME_BUCKETS_SQL = """
+SELECT CAST(date_trunc('week', d.full_date) AS DATE) AS bucket_start, CAST(count(*) AS BIGINT) AS total_transactions,
+  CAST(sum(f.sales_amount) AS DECIMAL(25,2)) AS total_sales_volume, CAST(sum(f.assessed_value) AS DECIMAL(25,2)) AS total_assessed_value
+FROM fact_sales f JOIN dim_date d USING (date_recorded_id) GROUP BY 1
+"""
+
+
+def sales_by_town_snowflake_sql() -> str:
+    from parcelhouse.plans.reports import _cents_mean_sql
+    return f"""
+SELECT t.town_name, d.year, CAST(count(*) AS BIGINT) AS total_transactions,
+  CAST(sum(f.sales_amount) AS DECIMAL(25,2)) AS total_sales_volume, {_cents_mean_sql('f.sales_amount')} AS avg_sale_price
+FROM fact_sales f JOIN dim_date d USING (date_recorded_id) JOIN dim_address a USING (address_id)
+JOIN dim_town t ON a.town_id = t.town_id GROUP BY t.town_name, d.year
+"""

@@ -98,3 +98,72 @@ def market_value_categories(w: Warehouse) -> DataFrame:
         .groupBy("market_value_category")
         .agg(F.count(F.lit(1)).cast("long").alias("total_transactions"))
     )
+
+
+# Reference SQL (DuckDB) over the warehouse CTEs of ``warehouse_sql``. Means to
+# cents use the exact integer form of half-up rounding for non-negative sums.
+def _cents_mean_sql(col: str) -> str:
+    cents = f"sum(CAST({col} * 100 AS HUGEINT))"
+    n = f"count({col})"
+    return (f"CASE WHEN {n} > 0 THEN CAST(CAST((2 * {cents} + {n}) // (2 * {n}) AS DECIMAL(25,0)) * 0.01 "
+            f"AS DECIMAL(25,2)) END")
+
+
+TABLE_ROW_COUNTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY total_rows DESC, table_name) AS INTEGER) AS position, table_name, total_rows
+FROM (
+  SELECT 'dim_town' AS table_name, CAST(count(*) AS BIGINT) AS total_rows FROM dim_town
+  UNION ALL SELECT 'dim_property_type', count(*) FROM dim_property_type
+  UNION ALL SELECT 'dim_date', count(*) FROM dim_date
+  UNION ALL SELECT 'dim_address', count(*) FROM dim_address
+  UNION ALL SELECT 'fact_real_estate_transaction', count(*) FROM fact_sales
+  UNION ALL SELECT 'fact_unemployment_rate', count(*) FROM fact_unemployment
+  UNION ALL SELECT 'fact_household_debt', count(*) FROM fact_debt
+  UNION ALL SELECT 'fact_affordable_housing', count(*) FROM fact_housing)
+"""
+
+MISSING_KEY_AUDIT_SQL = """
+SELECT CAST(count(*) FILTER (WHERE date_recorded_id IS NULL) AS BIGINT) AS missing_dates,
+       CAST(count(*) FILTER (WHERE address_id IS NULL) AS BIGINT) AS missing_addresses,
+       CAST(count(*) FILTER (WHERE property_type_id IS NULL) AS BIGINT) AS missing_property_types
+FROM fact_sales
+"""
+
+YEARLY_SALES_SQL = f"""
+SELECT d.year, CAST(count(*) AS BIGINT) AS total_transactions,
+  {_cents_mean_sql('s.sales_amount')} AS avg_sale_price,
+  CAST(sum(s.sales_amount) AS DECIMAL(25,2)) AS total_sales_volume
+FROM fact_sales s JOIN dim_date d ON s.date_recorded_id = d.date_recorded_id
+GROUP BY d.year
+"""
+
+TOP_TOWNS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY total_sales DESC, town_name) AS INTEGER) AS position, town_name, total_sales
+FROM (SELECT t.town_name, CAST(count(*) AS BIGINT) AS total_sales
+      FROM fact_sales s JOIN dim_address a ON s.address_id = a.address_id JOIN dim_town t ON a.town_id = t.town_id
+      GROUP BY t.town_name)
+ORDER BY total_sales DESC, town_name LIMIT 5
+"""
+
+TOP_SALES_RATIOS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY sales_ratio DESC NULLS LAST, transaction_id) AS INTEGER) AS position,
+  transaction_id, assessed_value, sales_amount, sales_ratio
+FROM fact_sales ORDER BY sales_ratio DESC NULLS LAST, transaction_id LIMIT 10
+"""
+
+YEARLY_UNEMPLOYMENT_SQL = """
+SELECT d.year,
+  CAST(round(CAST(sum(u.rate) AS DECIMAL(38,4)) / count(u.rate), 2) AS DECIMAL(24,2)) AS avg_unemployment_rate
+FROM fact_unemployment u JOIN dim_date d ON u.date_recorded_id = d.date_recorded_id
+GROUP BY d.year
+"""
+
+MARKET_VALUE_CATEGORY_SQL = """
+CASE WHEN sales_ratio < 0.8 THEN 'Undervalued' WHEN sales_ratio BETWEEN 0.8 AND 1.2 THEN 'Market Value'
+     ELSE 'Overvalued' END
+"""
+
+MARKET_VALUE_CATEGORIES_SQL = f"""
+SELECT {MARKET_VALUE_CATEGORY_SQL} AS market_value_category, CAST(count(*) AS BIGINT) AS total_transactions
+FROM fact_sales GROUP BY 1
+"""

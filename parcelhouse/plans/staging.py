@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelhouse.functions.cleaning import (
+    NULL_TOKENS,
     finite_or_null,
     null_tokens,
     parse_iso_date_strict,
@@ -80,3 +81,55 @@ def staged_housing(raw: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("source_rows"),
         )
     )
+
+
+def _sql_tokens_to_null(col: str) -> str:
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
+    return f"CASE WHEN {col} IN ({tokens}) THEN NULL ELSE {col} END AS {col}"
+
+
+# Reference SQL (DuckDB) for the staged tables, over views named as the raw tables.
+STAGED_SALES_SQL = r"""
+SELECT src_seq, serial_number,
+  CASE WHEN regexp_full_match(date_recorded, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+         THEN CAST(try_strptime(date_recorded, '%m/%d/%Y') AS DATE)
+       WHEN regexp_full_match(date_recorded, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN CAST(try_strptime(date_recorded, '%Y-%m-%d') AS DATE) END AS sale_date,
+  town, address, assessed_value, sale_amount,
+  CASE WHEN isfinite(sales_ratio)
+    THEN CAST(round(CAST(CAST(sales_ratio AS VARCHAR) AS DECIMAL(38,12)), 4) AS DECIMAL(15,4)) END AS sales_ratio,
+  property_type,
+  TRY_CAST(regexp_extract(location, 'POINT \(([0-9.\-]+) ([0-9.\-]+)\)', 1) AS DOUBLE) AS longitude,
+  TRY_CAST(regexp_extract(location, 'POINT \(([0-9.\-]+) ([0-9.\-]+)\)', 2) AS DOUBLE) AS latitude
+FROM (SELECT src_seq, serial_number, assessed_value, sale_amount, sales_ratio, {tokens} FROM property_sales)
+"""
+
+STAGED_UNEMPLOYMENT_SQL = """
+SELECT CAST(strptime(observation_date, '%Y-%m-%d') AS DATE) AS observation_date,
+       CAST(round(unemployct, 4) AS DECIMAL(14,4)) AS unemployed_count
+FROM unemployment_counts
+"""
+
+STAGED_DEBT_SQL = """
+SELECT year, qtr,
+  CASE WHEN qtr BETWEEN 1 AND 4 THEN make_date(year, qtr * 3 - 2, 1) END AS quarter_start,
+  CAST(round(low, 4) AS DECIMAL(10,4)) AS lower_bound,
+  CAST(round(high, 4) AS DECIMAL(10,4)) AS upper_bound
+FROM household_debt_bounds
+WHERE (CASE WHEN length(state_fips) < 2 THEN lpad(state_fips, 2, '0') ELSE state_fips END) = '09'
+"""
+
+STAGED_HOUSING_SQL = """
+SELECT year, town,
+  CAST(coalesce(sum(census_units), 0) AS BIGINT) AS census_units,
+  CAST(coalesce(sum(total_assisted_units), 0) AS BIGINT) AS total_assisted_units,
+  CAST(count(*) AS BIGINT) AS source_rows
+FROM affordable_housing_units
+WHERE year IS NOT NULL AND town IS NOT NULL
+GROUP BY year, town
+"""
+
+
+def staged_sales_sql() -> str:
+    cols = ", ".join(_sql_tokens_to_null(c) for c in SALES_TEXT_COLUMNS)
+    return STAGED_SALES_SQL.replace("{tokens}", cols)

@@ -325,3 +325,111 @@ def build_warehouse(
     }
     assert set(tables) == set(DIMENSIONS) | set(FACTS)
     return Warehouse(tables, {**st, "address_keys": addresses})
+
+
+# Reference SQL (DuckDB): the warehouse as a chain of CTEs over the raw views.
+# ``{staged_sales}`` and friends are filled in by ``warehouse_sql``.
+WAREHOUSE_CTES_SQL = """
+WITH staged_sales AS ({staged_sales}),
+staged_unemployment AS ({staged_unemployment}),
+staged_debt AS ({staged_debt}),
+staged_housing AS ({staged_housing}),
+dim_town AS (
+  SELECT CAST(row_number() OVER (ORDER BY f) AS BIGINT) AS town_id, town AS town_name
+  FROM (SELECT town, min(src_seq) AS f FROM staged_sales WHERE town IS NOT NULL GROUP BY town)),
+dim_property_type AS (
+  SELECT CAST(row_number() OVER (ORDER BY f) AS BIGINT) AS property_type_id, property_type AS type
+  FROM (SELECT property_type, min(src_seq) AS f FROM staged_sales WHERE property_type IS NOT NULL GROUP BY property_type)),
+housing_matched AS (
+  SELECT h.year, t.town_id, h.census_units, h.total_assisted_units
+  FROM staged_housing h JOIN dim_town t ON h.town = t.town_name),
+date_sources AS (
+  SELECT sale_date AS full_date, 0 AS src, src_seq AS pos FROM staged_sales WHERE sale_date IS NOT NULL
+  UNION ALL SELECT observation_date, 1, date_diff('day', DATE '1970-01-01', observation_date) FROM staged_unemployment WHERE observation_date IS NOT NULL
+  UNION ALL SELECT quarter_start, 2, date_diff('day', DATE '1970-01-01', quarter_start) FROM staged_debt WHERE quarter_start IS NOT NULL
+  {housing_dates}),
+date_firsts AS (
+  SELECT full_date, src, min(pos) AS pos FROM date_sources GROUP BY full_date, src
+  QUALIFY row_number() OVER (PARTITION BY full_date ORDER BY src) = 1),
+dim_date AS (
+  SELECT CAST(row_number() OVER (ORDER BY src, pos) AS BIGINT) AS date_recorded_id, full_date,
+    CAST(day(full_date) AS INTEGER) AS day, CAST(month(full_date) AS INTEGER) AS month,
+    CAST(quarter(full_date) AS INTEGER) AS quarter, CAST(year(full_date) AS INTEGER) AS year
+  FROM date_firsts),
+sales_town AS (
+  SELECT s.*, t.town_id FROM staged_sales s LEFT JOIN dim_town t ON s.town = t.town_name),
+address_groups AS (
+  SELECT address, town_id, longitude, latitude, min(src_seq) AS f
+  FROM sales_town WHERE address IS NOT NULL GROUP BY address, town_id, longitude, latitude),
+address_keys AS (
+  SELECT CAST(row_number() OVER (ORDER BY f) AS BIGINT) AS address_id, address, town_id, longitude, latitude
+  FROM address_groups),
+dim_address AS (
+  SELECT address_id, address, town_id,
+    CAST(round(latitude, 6) AS DECIMAL(10,6)) AS latitude, CAST(round(longitude, 6) AS DECIMAL(10,6)) AS longitude
+  FROM address_keys),
+fact_sales AS (
+  SELECT CAST(row_number() OVER (ORDER BY s.src_seq{text_order}) - 1 AS BIGINT) AS transaction_id,
+    s.serial_number, d.date_recorded_id, a.address_id, p.property_type_id,
+    s.assessed_value, s.sale_amount AS sales_amount, s.sales_ratio
+  FROM sales_town s
+  LEFT JOIN address_keys a ON {address_match}
+  LEFT JOIN dim_property_type p ON s.property_type = p.type
+  LEFT JOIN dim_date d ON s.sale_date = d.full_date),
+fact_unemployment AS (
+  SELECT d.date_recorded_id, u.unemployed_count AS rate
+  FROM staged_unemployment u LEFT JOIN dim_date d ON u.observation_date = d.full_date),
+fact_debt AS (
+  SELECT d.date_recorded_id, b.lower_bound, b.upper_bound
+  FROM staged_debt b LEFT JOIN dim_date d ON b.quarter_start = d.full_date),
+housing_year_town AS (
+  SELECT year, town_id, CAST(sum(census_units) AS BIGINT) AS census_units,
+    CAST(sum(total_assisted_units) AS BIGINT) AS total_assisted_units
+  FROM housing_matched GROUP BY year, town_id),
+fact_housing AS (
+  SELECT CAST(row_number() OVER (ORDER BY g.year, g.town_id) AS BIGINT) AS affordable_housing_id,
+    {housing_date_key} AS date_recorded_id, g.town_id, g.census_units, g.total_assisted_units,
+    CASE WHEN g.census_units <> 0 THEN CAST(
+      round_even(CAST(g.total_assisted_units AS DOUBLE) * 100 / CAST(g.census_units AS DOUBLE) * 100, 0) / 100
+      AS DECIMAL(10,4)) END AS rate,
+    g.year AS _year
+  FROM housing_year_town g {housing_join})
+"""
+
+_FULL_MATCH = (
+    "s.address = a.address AND s.town_id IS NOT DISTINCT FROM a.town_id "
+    "AND s.longitude IS NOT DISTINCT FROM a.longitude AND s.latitude IS NOT DISTINCT FROM a.latitude"
+)
+
+
+def warehouse_sql(match: str = "full", anchor: str = "year_start") -> str:
+    """The warehouse CTE chain in DuckDB SQL, for reference checks of the builders."""
+    from parcelhouse.plans import staging as S
+
+    housing_dates = (
+        "UNION ALL SELECT DISTINCT make_date(year, 1, 1), 3, date_diff('day', DATE '1970-01-01', make_date(year, 1, 1)) "
+        "FROM housing_matched"
+        if anchor == "year_start" else ""
+    )
+    if anchor == "year_start":
+        key, join = "d.date_recorded_id", "LEFT JOIN dim_date d ON d.full_date = make_date(g.year, 1, 1)"
+    else:
+        key = "d.date_recorded_id"
+        join = ("LEFT JOIN (SELECT year, min(date_recorded_id) AS date_recorded_id FROM dim_date GROUP BY year) d "
+                "ON d.year = g.year")
+    return (
+        WAREHOUSE_CTES_SQL.replace("{staged_sales}", S.staged_sales_sql())
+        .replace("{staged_unemployment}", S.STAGED_UNEMPLOYMENT_SQL)
+        .replace("{staged_debt}", S.STAGED_DEBT_SQL)
+        .replace("{staged_housing}", S.STAGED_HOUSING_SQL)
+        .replace("{housing_dates}", housing_dates)
+        .replace("{text_order}", ", a.address_id" if match == "text" else "")
+        .replace("{address_match}", _FULL_MATCH if match == "full" else "s.address = a.address")
+        .replace("{housing_date_key}", key)
+        .replace("{housing_join}", join)
+    )
+
+
+FACT_HOUSING_COLUMNS_SQL = (
+    "SELECT affordable_housing_id, date_recorded_id, town_id, census_units, total_assisted_units, rate FROM fact_housing"
+)
