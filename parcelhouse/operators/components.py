@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelhouse.session import materialize
+from parcelhouse.session import cut_lineage, materialize
 
 
 def connected_components(edges: DataFrame, node: str = "node", key: str = "key", max_rounds: int = 100) -> DataFrame:
@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
             .join(labels, "n")
             .select("n", F.least("cand", "label").alias("label"), F.col("label").alias("old"))
         )
-        new = materialize(new)
+        new = cut_lineage(new) if rnd % 4 == 3 else materialize(new)
         changed = new.filter(F.col("label") != F.col("old")).limit(1).count()
         labels = new.select("n", "label")
         if not changed:

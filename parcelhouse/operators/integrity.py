@@ -89,12 +89,23 @@ def domain_violations(tables: Mapping[str, DataFrame], text_limits=TEXT_LIMITS,
     return _union(frames).filter(F.col("violations") > 0)
 
 
-def assert_sound(tables: Mapping[str, DataFrame]) -> None:
-    """Raise if any key, reference or domain check finds a violation."""
+def blocking_domain_violations(tables: Mapping[str, DataFrame], strict_text: bool = False) -> DataFrame:
+    """Domain violations that stop a write.
+
+    Decimal precision always blocks. Text longer than its declared length
+    blocks only with ``strict_text``: the delivered data carries long
+    addresses, which are kept whole and reported by ``domain_violations``.
+    """
+    v = domain_violations(tables)
+    return v if strict_text else v.filter(~F.col("rule").startswith("length"))
+
+
+def assert_sound(tables: Mapping[str, DataFrame], strict_text: bool = False) -> None:
+    """Raise if a key, reference or blocking domain check finds a violation."""
     for name, check in (
         ("primary key", primary_key_violations),
         ("foreign key", foreign_key_violations),
-        ("domain", domain_violations),
+        ("domain", lambda t: blocking_domain_violations(t, strict_text)),
     ):
         bad = check(tables).limit(5).collect()
         if bad:

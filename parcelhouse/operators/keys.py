@@ -43,19 +43,19 @@ def dense_rank_large(
     key: str,
     start: int = 1,
     ranges: int | None = None,
+    cuts: list[float] | None = None,
 ) -> DataFrame:
     """Number rows ``start..`` by ``order`` (unique) across many range partitions.
 
     ``order[0]`` must be numeric; later columns only break its ties, and rows
-    sharing ``order[0]`` always land in the same range.
+    sharing ``order[0]`` always land in the same range. ``cuts`` may give
+    range boundaries sampled elsewhere (for example from the source of the
+    ordering column); they only affect balance, never the keys.
     """
-    spark = df.sparkSession
-    if ranges is None:
-        ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
     lead = order[0]
-    probs = [i / ranges for i in range(1, ranges)]
-    cuts = sorted(set(q for q in df.approxQuantile(lead, probs, 1.0 / (10 * ranges)) if q is not None))
-    splits = [float("-inf"), *cuts, float("inf")]
+    if cuts is None:
+        cuts = range_cuts(df, lead, ranges)
+    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
     if len(splits) < 3:
         return dense_rank_small(df, order, key, start)
     ranged = Bucketizer(
@@ -74,6 +74,14 @@ def dense_rank_large(
     )
 
 
+def range_cuts(df: DataFrame, col: str, ranges: int | None = None) -> list[float]:
+    """Boundaries that cut ``col`` into about ``ranges`` equally filled ranges."""
+    if ranges is None:
+        ranges = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+    probs = [i / ranges for i in range(1, ranges)]
+    return sorted(set(q for q in df.approxQuantile(col, probs, 1.0 / (10 * ranges)) if q is not None))
+
+
 def first_appearance(df: DataFrame, members: Sequence[str], seq: str = "src_seq") -> DataFrame:
     """One row per distinct ``members`` tuple (NULLs equal) with its smallest ``seq``."""
     return df.groupBy(*members).agg(F.min(seq).alias("first_seq"))

@@ -280,3 +280,95 @@ def address_geocode_conflicts(sales_staged: DataFrame) -> DataFrame:
         )),
     )
     return per_key.select("clean_town", "clean_address", "points", "rows", far.alias("max_distance_km"))
+
+
+# Reference SQL (DuckDB). Statements starting with a comma extend the warehouse
+# CTE chain (and ``enriched_sales``); the others stand alone over the raw views.
+HOUSING_TOWN_REJECTS_SQL = """
+SELECT h.town, CAST(count(*) AS BIGINT) AS rejected_rows,
+  CAST(coalesce(sum(h.census_units), 0) AS BIGINT) AS census_units,
+  CAST(coalesce(sum(h.total_assisted_units), 0) AS BIGINT) AS total_assisted_units,
+  CAST(min(h.year) AS INTEGER) AS first_year, CAST(max(h.year) AS INTEGER) AS last_year
+FROM affordable_housing_units h
+WHERE h.town IS NOT NULL AND h.town NOT IN (SELECT town_name FROM dim_town)
+GROUP BY h.town
+"""
+
+REPAIRED_FINANCIALS_SQL = """
+SELECT transaction_id, computed_ratio, coalesce(sales_ratio, computed_ratio) AS sales_ratio_repaired,
+  CASE WHEN sales_ratio IS NOT NULL THEN 'given' WHEN computed_ratio IS NOT NULL THEN 'computed' ELSE 'none' END AS ratio_source,
+  (sales_amount IS NULL OR assessed_value IS NULL OR sales_amount = 0 OR assessed_value = 0) AS blank_money,
+  coalesce(abs(sales_ratio - computed_ratio) > 0.0001, false) AS ratio_mismatch
+FROM (SELECT *, CASE WHEN sales_amount <> 0
+        THEN CAST(round(CAST(assessed_value AS DECIMAL(38,18)) / sales_amount, 4) AS DECIMAL(15,4)) END AS computed_ratio
+      FROM fact_sales)
+"""
+
+ASSESSMENT_TRENDS_SQL = """
+, g AS (SELECT town_name, year, CAST(avg(assessed_value) AS DOUBLE) AS average_assessed_value
+        FROM enriched_sales WHERE town_name IS NOT NULL AND year IS NOT NULL GROUP BY town_name, year)
+SELECT g.town_name, g.year, g.average_assessed_value, p.average_assessed_value AS prior_average,
+  CASE WHEN p.average_assessed_value <> 0
+       THEN (g.average_assessed_value - p.average_assessed_value) / p.average_assessed_value * 100 END AS change_pct
+FROM g LEFT JOIN g p ON p.town_name = g.town_name AND p.year = g.year - 1
+"""
+
+INVESTMENT_SCREEN_SQL = """
+SELECT town_name, CAST(position AS INTEGER) AS position, transaction_id, sales_ratio, sales_amount, assessed_value
+FROM (SELECT *, row_number() OVER (PARTITION BY town_name ORDER BY sales_ratio, transaction_id) AS position
+      FROM enriched_sales WHERE town_name IS NOT NULL AND market_value_category = 'Undervalued')
+WHERE position <= 5
+"""
+
+UNDERVALUED_SHARE_SQL = """
+SELECT town_name, year, CAST(count(*) AS BIGINT) AS total_transactions,
+  CAST(count(*) FILTER (WHERE market_value_category = 'Undervalued') AS BIGINT) AS undervalued,
+  CAST(count(*) FILTER (WHERE market_value_category = 'Market Value') AS BIGINT) AS market_value,
+  CAST(count(*) FILTER (WHERE market_value_category = 'Overvalued') AS BIGINT) AS overvalued,
+  count(*) FILTER (WHERE market_value_category = 'Undervalued') / count(*) AS undervalued_share
+FROM enriched_sales WHERE town_name IS NOT NULL AND year IS NOT NULL GROUP BY town_name, year
+"""
+
+TOWN_MEDIAN_PRICE_YOY_SQL = """
+, g AS (SELECT town_name, year, CAST(count(sales_amount) AS BIGINT) AS sales,
+               quantile_cont(CAST(sales_amount AS DOUBLE), 0.5) AS median_price
+        FROM enriched_sales WHERE town_name IS NOT NULL AND year IS NOT NULL AND sales_amount IS NOT NULL
+        GROUP BY town_name, year)
+SELECT g.town_name, g.year, g.sales, g.median_price, p.median_price AS prior_median,
+  CASE WHEN p.median_price <> 0 THEN (g.median_price - p.median_price) / p.median_price * 100 END AS change_pct
+FROM g LEFT JOIN g p ON p.town_name = g.town_name AND p.year = g.year - 1
+"""
+
+NON_MARKET_SALES_FLAGS_SQL = """
+, e AS (SELECT * FROM enriched_sales WHERE sales_ratio IS NOT NULL AND town_name IS NOT NULL AND year IS NOT NULL),
+q AS (SELECT town_name, year, quantile_cont(CAST(sales_ratio AS DOUBLE), 0.25) AS q1,
+             quantile_cont(CAST(sales_ratio AS DOUBLE), 0.75) AS q3 FROM e GROUP BY town_name, year)
+SELECT * FROM (
+  SELECT e.transaction_id, e.town_name, e.year, e.sales_ratio, q.q1, q.q3,
+    CASE WHEN CAST(e.sales_ratio AS DOUBLE) < q.q1 - 1.5 * (q.q3 - q.q1) THEN 'low'
+         WHEN CAST(e.sales_ratio AS DOUBLE) > q.q3 + 1.5 * (q.q3 - q.q1) THEN 'high' END AS direction
+  FROM e JOIN q USING (town_name, year))
+WHERE direction IS NOT NULL
+"""
+
+HOT_COLD_TOWNS_SQL = """
+, y AS (SELECT max(d.year) AS y FROM fact_sales f JOIN dim_date d USING (date_recorded_id)),
+g AS (SELECT town_name, CAST(count(*) FILTER (WHERE year = (SELECT y FROM y)) AS BIGINT) AS sales_y,
+             CAST(count(*) FILTER (WHERE year = (SELECT y FROM y) - 1) AS BIGINT) AS sales_prior
+      FROM enriched_sales WHERE town_name IS NOT NULL AND year IN ((SELECT y FROM y), (SELECT y FROM y) - 1)
+      GROUP BY town_name),
+r AS (SELECT *, sales_y / sales_prior - 1 AS growth FROM g WHERE sales_prior <> 0)
+SELECT 'hot' AS list, CAST(row_number() OVER (ORDER BY growth DESC, town_name) AS INTEGER) AS position,
+  town_name, sales_y, sales_prior, growth FROM r QUALIFY position <= 10
+UNION ALL
+SELECT 'cold', CAST(row_number() OVER (ORDER BY growth, town_name) AS INTEGER) AS position,
+  town_name, sales_y, sales_prior, growth FROM r QUALIFY position <= 10
+"""
+
+UNEMPLOYMENT_RATE_DYNAMIC_SQL = """
+SELECT u.observation_date, u.average_unemployed_count, l.labor_force,
+  CASE WHEN l.labor_force <> 0 THEN u.average_unemployed_count / l.labor_force * 100 END AS unemployment_rate_percentage
+FROM (SELECT observation_date, avg(CAST(unemployed_count AS DOUBLE)) AS average_unemployed_count
+      FROM ({staged_unemployment}) GROUP BY observation_date) u
+LEFT JOIN labor_force_counts l ON strftime(u.observation_date, '%Y-%m-%d') = l.observation_date
+"""

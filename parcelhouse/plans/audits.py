@@ -128,3 +128,41 @@ def unemployment_duplicate_months(unemployment: DataFrame) -> DataFrame:
         )
         .filter(F.col("copies") >= 2)
     )
+
+
+# Reference SQL (DuckDB) over the raw views; ``{staged_sales}`` is the staged-sales statement.
+REPEATED_DELIVERIES_SQL = """
+SELECT CAST(arg_min(src_seq, (ingested_at, src_seq)) AS BIGINT) AS first_src_seq, CAST(count(*) AS BIGINT) AS copies,
+  min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
+FROM property_sales
+GROUP BY serial_number, list_year, date_recorded, town, address, assessed_value, sale_amount, sales_ratio,
+  property_type, residential_type, non_use_code, remarks, location
+HAVING count(*) >= 2
+"""
+
+LATE_ARRIVALS_SQL = """
+SELECT s.src_seq, s.sale_date, p.ingested_at, CAST(date_diff('day', s.sale_date, CAST(p.ingested_at AS DATE)) AS INTEGER) AS days_late
+FROM ({staged_sales}) s JOIN property_sales p USING (src_seq)
+WHERE s.sale_date IS NOT NULL AND date_diff('day', s.sale_date, CAST(p.ingested_at AS DATE)) > 365
+"""
+
+UNEMPLOYMENT_DUPLICATE_MONTHS_SQL = """
+SELECT observation_date, CAST(count(*) AS BIGINT) AS copies, CAST(count(DISTINCT unemployed_count) AS BIGINT) AS distinct_values,
+  min(unemployed_count) AS min_count, max(unemployed_count) AS max_count
+FROM ({staged_unemployment}) GROUP BY observation_date HAVING count(*) >= 2
+"""
+
+SALES_VALIDATION_QUARANTINE_SQL = """
+WITH s AS MATERIALIZED ({staged_sales}),
+t AS (
+  SELECT s.*, CASE WHEN p.date_recorded IN ({tokens}) THEN NULL ELSE p.date_recorded END AS date_text,
+         CASE WHEN p.location IN ({tokens}) THEN NULL ELSE p.location END AS location_text
+  FROM s JOIN property_sales p USING (src_seq))
+SELECT src_seq, 'bad_date' AS reason FROM t WHERE date_text IS NOT NULL AND sale_date IS NULL
+UNION ALL SELECT src_seq, 'no_date' FROM t WHERE date_text IS NULL
+UNION ALL SELECT src_seq, 'no_town' FROM t WHERE town IS NULL
+UNION ALL SELECT src_seq, 'no_address' FROM t WHERE address IS NULL
+UNION ALL SELECT src_seq, 'bad_location' FROM t WHERE location_text IS NOT NULL AND (longitude IS NULL OR latitude IS NULL)
+UNION ALL SELECT src_seq, 'bad_money' FROM t
+  WHERE sale_amount IS NULL OR assessed_value IS NULL OR sale_amount < 0 OR assessed_value < 0
+"""

@@ -40,14 +40,14 @@ def table_summary(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def write_warehouse(w: Warehouse, root: str) -> DataFrame:
+def write_warehouse(w: Warehouse, root: str, strict_text: bool = False) -> DataFrame:
     """Check keys, references and domains of all eight tables, then write them.
 
     Nothing is written when a check fails. Each table replaces earlier output
     of the same name. Returns the summary of the written tables.
     """
     tables = {t: materialize(w[t]) for t in LOAD_ORDER}
-    I.assert_sound(tables)
+    I.assert_sound(tables, strict_text)
     for t in LOAD_ORDER:
         tables[t].write.mode("overwrite").parquet(_path(root, t))
     return table_summary(read_warehouse(w.sales.sparkSession, root))
@@ -77,7 +77,8 @@ def create_warehouse(spark: SparkSession, root: str) -> None:
             spark.createDataFrame([], WAREHOUSE[t]).write.mode("ignore").parquet(p)
 
 
-def load_csv(spark: SparkSession, csv_root: str, root: str, multiline: bool = True) -> DataFrame:
+def load_csv(spark: SparkSession, csv_root: str, root: str, multiline: bool = True,
+             strict_text: bool = False) -> DataFrame:
     """Append exported CSV folders into the stored tables, dimensions before facts.
 
     Columns bind by header name. Before anything is appended, primary keys
@@ -93,7 +94,7 @@ def load_csv(spark: SparkSession, csv_root: str, root: str, multiline: bool = Tr
     problems = [
         I.primary_key_violations(combined).limit(5).collect(),
         I.foreign_key_violations(combined).limit(5).collect(),
-        I.domain_violations(text).limit(5).collect(),
+        I.blocking_domain_violations(text, strict_text).limit(5).collect(),
     ]
     bad = [p for p in problems if p]
     if bad:

@@ -7,13 +7,12 @@ files and partitions differently, gives the same keys.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelhouse.functions.cleaning import round_half_even_double, year_start
-from parcelhouse.operators.keys import dense_rank_large, dense_rank_small, first_appearance
+from parcelhouse.operators.keys import dense_rank_large, dense_rank_small, first_appearance, range_cuts
 from parcelhouse.plans.staging import (
     DEFAULT_FIPS,
     staged_debt,
@@ -102,7 +101,7 @@ def sales_with_town_id(sales: DataFrame, towns: DataFrame) -> DataFrame:
     return sales.join(towns.select("town_id", F.col("town_name").alias("town")), "town", "left")
 
 
-def dim_address(sales: DataFrame, towns: DataFrame) -> DataFrame:
+def dim_address(sales: DataFrame, towns: DataFrame, cuts: list[float] | None = None) -> DataFrame:
     """Distinct (address, town key, point) with exact text, keyed by first appearance.
 
     Distinctness is decided on the parsed doubles; coordinates are rounded to
@@ -110,7 +109,7 @@ def dim_address(sales: DataFrame, towns: DataFrame) -> DataFrame:
     """
     with_town = sales_with_town_id(sales.filter(F.col("address").isNotNull()), towns)
     groups = first_appearance(with_town, list(NULL_SAFE_ADDRESS))
-    keyed = dense_rank_large(groups, ["first_seq"], "address_id")
+    keyed = dense_rank_large(groups, ["first_seq"], "address_id", cuts=cuts)
     return keyed.select(
         "address_id",
         "address",
@@ -168,6 +167,7 @@ def fact_sales(
     dates: DataFrame,
     addresses: DataFrame,
     match: str = "full",
+    cuts: list[float] | None = None,
 ) -> DataFrame:
     """One row per staged sale (per address variant under ``match='text'``).
 
@@ -179,7 +179,7 @@ def fact_sales(
         types.select("property_type_id", F.col("type").alias("property_type")), "property_type", "left"
     ).join(dates.select("date_recorded_id", F.col("full_date").alias("sale_date")), "sale_date", "left")
     order = ["src_seq", "address_id"] if match == "text" else ["src_seq"]
-    numbered = dense_rank_large(keyed, order, "transaction_id", start=0)
+    numbered = dense_rank_large(keyed, order, "transaction_id", start=0, cuts=cuts)
     return numbered.select(
         "transaction_id",
         "serial_number",
@@ -257,19 +257,91 @@ def fact_housing(matched: DataFrame, dates: DataFrame, anchor: str = "year_start
     )
 
 
-@dataclass
 class Warehouse:
-    """The eight warehouse tables plus the staged inputs they came from."""
+    """The eight warehouse tables, each built on first use.
 
-    tables: dict[str, DataFrame]
-    staged: dict[str, DataFrame] = field(default_factory=dict)
+    The staged sales are computed once and kept for the job; the town, type
+    and date dimensions are kept too and broadcast only after their row
+    count is checked; the address dimension is kept because both it and the
+    sales fact read it. Range boundaries for the large keys are sampled once
+    from the staged sales' ``src_seq``. The facts stay lazy plans.
+    """
 
-    def __getitem__(self, name: str) -> DataFrame:
-        return self.tables[name]
+    def __init__(self, staged: dict[str, DataFrame], match: str = "full", anchor: str = "year_start",
+                 materialized: bool = True):
+        self.staged = dict(staged)
+        self.match = match
+        self.anchor = anchor
+        self.materialized = materialized
+        self._cache: dict[str, DataFrame] = {}
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return materialize(df) if self.materialized else df
+
+    def _small(self, df: DataFrame) -> DataFrame:
+        return sized_broadcast(df)[0] if self.materialized else df
+
+    def _get(self, name: str, build) -> DataFrame:
+        if name not in self._cache:
+            self._cache[name] = build()
+        return self._cache[name]
+
+    @property
+    def staged_sales(self) -> DataFrame:
+        return self._get("staged_sales", lambda: self._keep(self.staged["sales"]))
+
+    @property
+    def cuts(self) -> list[float] | None:
+        if "cuts" not in self._cache:
+            self._cache["cuts"] = range_cuts(self.staged_sales, "src_seq") if self.materialized else None
+        return self._cache["cuts"]
+
+    @property
+    def towns(self) -> DataFrame:
+        return self._get("dim_town", lambda: self._small(dim_town(self.staged_sales)))
+
+    @property
+    def types(self) -> DataFrame:
+        return self._get("dim_property_type", lambda: self._small(dim_property_type(self.staged_sales)))
+
+    @property
+    def housing(self) -> DataFrame:
+        return self._get("housing_matched", lambda: housing_matched(self.staged["housing_raw"], self.towns))
+
+    @property
+    def dates(self) -> DataFrame:
+        def build():
+            years = self.housing.select("year") if self.anchor == "year_start" else None
+            return self._small(dim_date(self.staged_sales, self.staged["unemployment"], self.staged["debt"], years))
+        return self._get("dim_date", build)
+
+    @property
+    def address_keys(self) -> DataFrame:
+        return self._get("address_keys", lambda: self._keep(dim_address(self.staged_sales, self.towns, self.cuts)))
 
     @property
     def sales(self) -> DataFrame:
-        return self.tables["fact_real_estate_transaction"]
+        return self["fact_real_estate_transaction"]
+
+    def __getitem__(self, name: str) -> DataFrame:
+        builders = {
+            "dim_town": lambda: self.towns,
+            "dim_property_type": lambda: self.types,
+            "dim_date": lambda: self.dates,
+            "dim_address": lambda: public_address(self.address_keys),
+            "fact_real_estate_transaction": lambda: fact_sales(
+                self.staged_sales, self.towns, self.types, self.dates, self.address_keys, self.match, self.cuts),
+            "fact_unemployment_rate": lambda: fact_unemployment(self.staged["unemployment"], self.dates),
+            "fact_household_debt": lambda: fact_debt(self.staged["debt"], self.dates),
+            "fact_affordable_housing": lambda: fact_housing(self.housing, self.dates, self.anchor),
+        }
+        if name not in builders:
+            raise KeyError(name)
+        return self._get(f"table:{name}", builders[name])
+
+    @property
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: self[name] for name in (*DIMENSIONS, *FACTS)}
 
 
 def stage_all(raw: RawTables, fips: str = DEFAULT_FIPS) -> dict[str, DataFrame]:
@@ -289,42 +361,18 @@ def build_warehouse(
     staged: dict[str, DataFrame] | None = None,
     materialized: bool = True,
 ) -> Warehouse:
-    """Compose all builders into the eight warehouse tables.
+    """The eight warehouse tables over the raw inputs (built on first use).
 
-    With ``materialized`` the staged sales and the dimensions are written
-    once to the shared checkpoint folder, so the large scan and the
-    deduplications are not repeated by each downstream table, and the
-    town, type and date dimensions are broadcast only after their row count
-    is checked. The facts stay lazy.
+    ``match`` picks how sales find their address (``'full'``: text, town
+    and point; ``'text'``: text alone, one row per variant). ``anchor``
+    dates the yearly housing rows at January 1 (``'year_start'``) or at the
+    year's smallest existing date key (``'first_seen'``).
     """
-    st = dict(staged or stage_all(raw, fips))
-    if materialized:
-        st["sales"] = materialize(st["sales"])
-    sales = st["sales"]
-    towns = dim_town(sales)
-    types = dim_property_type(sales)
-    if materialized:
-        towns, _ = sized_broadcast(towns)
-        types, _ = sized_broadcast(types)
-    matched = housing_matched(st["housing_raw"], towns)
-    housing_years = matched.select("year") if anchor == "year_start" else None
-    dates = dim_date(sales, st["unemployment"], st["debt"], housing_years)
-    addresses = dim_address(sales, towns)
-    if materialized:
-        dates, _ = sized_broadcast(dates)
-        addresses = materialize(addresses)
-    tables = {
-        "dim_town": towns,
-        "dim_property_type": types,
-        "dim_date": dates,
-        "dim_address": public_address(addresses),
-        "fact_real_estate_transaction": fact_sales(sales, towns, types, dates, addresses, match),
-        "fact_unemployment_rate": fact_unemployment(st["unemployment"], dates),
-        "fact_household_debt": fact_debt(st["debt"], dates),
-        "fact_affordable_housing": fact_housing(matched, dates, anchor),
-    }
-    assert set(tables) == set(DIMENSIONS) | set(FACTS)
-    return Warehouse(tables, {**st, "address_keys": addresses})
+    if match not in ("full", "text"):
+        raise ValueError(f"match must be 'full' or 'text', not {match!r}")
+    if anchor not in ("year_start", "first_seen"):
+        raise ValueError(f"anchor must be 'year_start' or 'first_seen', not {anchor!r}")
+    return Warehouse(staged or stage_all(raw, fips), match, anchor, materialized)
 
 
 # Reference SQL (DuckDB): the warehouse as a chain of CTEs over the raw views.

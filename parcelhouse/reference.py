@@ -6,9 +6,12 @@ tests run it next to the Spark job and compare the two results.
 
 from __future__ import annotations
 
+from parcelhouse.plans import analytics as A
+from parcelhouse.plans import audits as Q
 from parcelhouse.plans import measures as M
 from parcelhouse.plans import reports as R
 from parcelhouse.plans import staging as S
+from parcelhouse.functions.cleaning import NULL_TOKENS
 from parcelhouse.plans.warehouse import FACT_HOUSING_COLUMNS_SQL, warehouse_sql
 
 
@@ -20,8 +23,27 @@ def _enriched(select: str) -> str:
     return warehouse_sql() + ",\n" + M.ENRICHED_SALES_SQL + "\n" + select
 
 
+def _staged(sql: str) -> str:
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
+    return (sql.replace("{staged_sales}", S.staged_sales_sql())
+            .replace("{staged_unemployment}", S.STAGED_UNEMPLOYMENT_SQL).replace("{tokens}", tokens))
+
+
 def reference_statements() -> dict[str, str]:
     return {
+        "repeated_deliveries": Q.REPEATED_DELIVERIES_SQL,
+        "late_arrivals": _staged(Q.LATE_ARRIVALS_SQL),
+        "unemployment_duplicate_months": _staged(Q.UNEMPLOYMENT_DUPLICATE_MONTHS_SQL),
+        "sales_validation_quarantine": _staged(Q.SALES_VALIDATION_QUARANTINE_SQL),
+        "housing_town_rejects": _wh(A.HOUSING_TOWN_REJECTS_SQL),
+        "repaired_financials": _wh(A.REPAIRED_FINANCIALS_SQL),
+        "assessment_trends": _enriched(A.ASSESSMENT_TRENDS_SQL),
+        "investment_screen": _enriched(A.INVESTMENT_SCREEN_SQL),
+        "undervalued_share_by_town_year": _enriched(A.UNDERVALUED_SHARE_SQL),
+        "town_median_price_yoy": _enriched(A.TOWN_MEDIAN_PRICE_YOY_SQL),
+        "non_market_sales_flags": _enriched(A.NON_MARKET_SALES_FLAGS_SQL),
+        "hot_cold_towns": _enriched(A.HOT_COLD_TOWNS_SQL),
+        "unemployment_rate_dynamic": _staged(A.UNEMPLOYMENT_RATE_DYNAMIC_SQL),
         "staged_sales": S.staged_sales_sql(),
         "staged_unemployment": S.STAGED_UNEMPLOYMENT_SQL,
         "staged_debt": S.STAGED_DEBT_SQL,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,15 +29,29 @@ def shared_folder(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and cut its lineage."""
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and cut its lineage.
+
+    Used by iterative jobs, whose plans would otherwise grow every round.
+    """
     shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it (memory, spilling to disk) for reuse in this job.
+
+    Every plan that is reused this way is deterministic, so a partition lost
+    with its executor is recomputed from lineage to the same rows.
+    """
+    m = df.persist(StorageLevel.MEMORY_AND_DISK)
+    m.count()
+    return m
+
+
 def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
     """Materialise ``df`` and hint it for broadcast only if it has at most ``limit`` rows."""
-    m = materialize(df)
+    m = df.persist(StorageLevel.MEMORY_AND_DISK)
     small = m.count() <= limit
     return (F.broadcast(m) if small else m), small
 
