@@ -221,12 +221,27 @@ def hot_cold_towns(w: Warehouse, year: int | None = None, k: int = 10) -> DataFr
     return out
 
 
-def approx_distinct_addresses_by_town(sales_staged: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct address texts per town (relative error ``rsd``)."""
-    s = sales_staged.filter(F.col("town").isNotNull() & F.col("address").isNotNull())
-    return s.groupBy("town").agg(
+def approx_distinct_addresses_by_town(sales_staged: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+    """Distinct address texts per town: a HyperLogLog++ estimate, exact for small towns.
+
+    The sketch (relative error ``rsd``) is merged map-side, so only sketches
+    cross the network. Towns whose estimate is under ``exact_below`` are
+    recounted exactly by a two-level distinct over their own rows, so small
+    counts carry no sketch error.
+    """
+    s = sales_staged.filter(F.col("town").isNotNull() & F.col("address").isNotNull()).select("town", "address")
+    est = s.groupBy("town").agg(
         F.count(F.lit(1)).cast("long").alias("exact_rows"),
-        F.approx_count_distinct("address", rsd).cast("double").alias("estimated_addresses"),
+        F.approx_count_distinct("address", rsd).cast("double").alias("sketch"),
+    )
+    small = est.filter(F.col("sketch") < exact_below).select("town")
+    exact = (
+        s.join(small, "town", "left_semi")
+        .select("town", "address").distinct()
+        .groupBy("town").agg(F.count(F.lit(1)).cast("double").alias("exact"))
+    )
+    return est.join(exact, "town", "left").select(
+        "town", "exact_rows", F.coalesce("exact", "sketch").alias("estimated_addresses")
     )
 
 
