@@ -24,38 +24,42 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def primary_key_violations(tables: Mapping[str, DataFrame], keys: Mapping[str, str] = PRIMARY_KEYS) -> DataFrame:
-    """Key values that are NULL or occur more than once, per table."""
-    frames = []
-    for name, df in tables.items():
-        key = keys[name]
-        frames.append(
-            df.groupBy(F.col(key).alias("k"))
-            .agg(F.count(F.lit(1)).cast("long").alias("occurrences"))
-            .filter(F.col("k").isNull() | (F.col("occurrences") > 1))
-            .select(F.lit(name).alias("table_name"), F.col("k").cast("string").alias("key_value"), "occurrences")
-        )
-    return _union(frames)
+    """Key values that are NULL or occur more than once, per table.
+
+    All tables' keys are stacked and counted in one aggregation.
+    """
+    stacked = _union([
+        df.select(F.lit(name).alias("table_name"), F.col(keys[name]).cast("long").alias("k"))
+        for name, df in tables.items()
+    ])
+    return (
+        stacked.groupBy("table_name", "k")
+        .agg(F.count(F.lit(1)).cast("long").alias("occurrences"))
+        .filter(F.col("k").isNull() | (F.col("occurrences") > 1))
+        .select("table_name", F.col("k").cast("string").alias("key_value"), "occurrences")
+    )
 
 
 def foreign_key_violations(tables: Mapping[str, DataFrame], refs=FOREIGN_KEYS) -> DataFrame:
-    """Non-NULL references with no row in the referenced table; NULL is allowed."""
-    frames = []
-    for child, col, parent, pkey in refs:
-        if child not in tables or parent not in tables:
-            continue
-        values = (
-            tables[child].filter(F.col(col).isNotNull())
-            .groupBy(F.col(col).alias("key_value"))
-            .agg(F.count(F.lit(1)).cast("long").alias("occurrences"))
-        )
-        parents = tables[parent].select(F.col(pkey).alias("key_value")).distinct()
-        frames.append(
-            values.join(parents, "key_value", "left_anti").select(
-                F.lit(child).alias("table_name"), F.lit(col).alias("column_name"),
-                F.col("key_value").cast("long").alias("key_value"), "occurrences",
-            )
-        )
-    return _union(frames)
+    """Non-NULL references with no row in the referenced table; NULL is allowed.
+
+    All references are stacked and matched against all parent keys in one
+    anti-join.
+    """
+    refs = [r for r in refs if r[0] in tables and r[2] in tables]
+    children = _union([
+        tables[child].filter(F.col(col).isNotNull()).select(
+            F.lit(child).alias("table_name"), F.lit(col).alias("column_name"),
+            F.lit(parent).alias("parent"), F.col(col).cast("long").alias("key_value"))
+        for child, col, parent, _ in refs
+    ]).groupBy("table_name", "column_name", "parent", "key_value").agg(
+        F.count(F.lit(1)).cast("long").alias("occurrences"))
+    parents = _union([
+        tables[parent].select(F.lit(parent).alias("parent"), F.col(pkey).cast("long").alias("key_value"))
+        for parent, pkey in sorted({(r[2], r[3]) for r in refs})
+    ]).distinct()
+    return children.join(parents, ["parent", "key_value"], "left_anti").select(
+        "table_name", "column_name", "key_value", "occurrences")
 
 
 def domain_violations(tables: Mapping[str, DataFrame], text_limits=TEXT_LIMITS, decimal_limits=DECIMAL_LIMITS) -> DataFrame:
@@ -80,12 +84,13 @@ def domain_violations(tables: Mapping[str, DataFrame], text_limits=TEXT_LIMITS,
     for table, items in checks.items():
         if table not in tables:
             continue
-        row = tables[table].agg(*[agg.alias(f"v{i}") for i, (_, _, agg) in enumerate(items)])
-        for i, (col, rule, _) in enumerate(items):
-            frames.append(row.select(
-                F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
-                F.lit(rule).alias("rule"), F.col(f"v{i}").cast("long").alias("violations"),
-            ))
+        # One pass per table: every rule's count in one aggregate, then one row per rule.
+        row = tables[table].agg(F.array(*[
+            F.struct(F.lit(col).alias("column_name"), F.lit(rule).alias("rule"), agg.cast("long").alias("violations"))
+            for col, rule, agg in items
+        ]).alias("rules"))
+        frames.append(row.select(F.explode("rules").alias("r")).select(
+            F.lit(table).alias("table_name"), "r.column_name", "r.rule", "r.violations"))
     return _union(frames).filter(F.col("violations") > 0)
 
 
@@ -101,12 +106,22 @@ def blocking_domain_violations(tables: Mapping[str, DataFrame], strict_text: boo
 
 
 def assert_sound(tables: Mapping[str, DataFrame], strict_text: bool = False) -> None:
-    """Raise if a key, reference or blocking domain check finds a violation."""
-    for name, check in (
-        ("primary key", primary_key_violations),
-        ("foreign key", foreign_key_violations),
-        ("domain", lambda t: blocking_domain_violations(t, strict_text)),
-    ):
-        bad = check(tables).limit(5).collect()
-        if bad:
-            raise ValueError(f"{name} check failed: {bad}")
+    """Raise if a key, reference or blocking domain check finds a violation.
+
+    The three checks run as one query, so the tables are scanned together.
+    """
+    as_text = [
+        primary_key_violations(tables).select(
+            F.lit("primary key").alias("check"), "table_name", F.col("key_value").alias("detail"),
+            F.col("occurrences").alias("n")),
+        foreign_key_violations(tables).select(
+            F.lit("foreign key").alias("check"), "table_name",
+            F.concat_ws("=", "column_name", F.col("key_value").cast("string")).alias("detail"),
+            F.col("occurrences").alias("n")),
+        blocking_domain_violations(tables, strict_text).select(
+            F.lit("domain").alias("check"), "table_name",
+            F.concat_ws(" ", "column_name", "rule").alias("detail"), F.col("violations").alias("n")),
+    ]
+    bad = _union(as_text).limit(10).collect()
+    if bad:
+        raise ValueError(f"integrity check failed: {[tuple(r) for r in bad]}")

@@ -91,14 +91,11 @@ def load_csv(spark: SparkSession, csv_root: str, root: str, multiline: bool = Tr
     text = {t: text_by_header(read_csv_text(spark, _path(csv_root, t), multiline), WAREHOUSE[t], t) for t in LOAD_ORDER}
     new = {t: materialize(bind_by_header(text[t], WAREHOUSE[t], name=t)) for t in LOAD_ORDER}
     combined = {t: stored[t].unionByName(new[t]) for t in LOAD_ORDER}
-    problems = [
-        I.primary_key_violations(combined).limit(5).collect(),
-        I.foreign_key_violations(combined).limit(5).collect(),
-        I.blocking_domain_violations(text, strict_text).limit(5).collect(),
-    ]
-    bad = [p for p in problems if p]
-    if bad:
-        raise ValueError(f"load refused, nothing appended: {bad}")
+    problems = I.primary_key_violations(combined).select("table_name").unionByName(
+        I.foreign_key_violations(combined).select("table_name")).unionByName(
+        I.blocking_domain_violations(text, strict_text).select("table_name")).limit(5).collect()
+    if problems:
+        raise ValueError(f"load refused, nothing appended: {[r.table_name for r in problems]}")
     for t in LOAD_ORDER:
         new[t].write.mode("append").parquet(_path(root, t))
     after = read_warehouse(spark, root)
@@ -202,8 +199,9 @@ def append_sales(spark: SparkSession, root: str, new_raw_sales: DataFrame) -> Da
         "fact_real_estate_transaction": materialize(facts_add),
     }
     combined = {t: stored[t].unionByName(additions[t]) if t in additions else stored[t] for t in LOAD_ORDER}
-    problems = [I.primary_key_violations(combined).limit(5).collect(), I.foreign_key_violations(combined).limit(5).collect()]
-    if any(problems):
+    problems = I.primary_key_violations(combined).select("table_name").unionByName(
+        I.foreign_key_violations(combined).select("table_name")).limit(5).collect()
+    if problems:
         raise ValueError(f"append refused, nothing written: {problems}")
     for t in LOAD_ORDER:
         if t in additions:
