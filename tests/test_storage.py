@@ -12,7 +12,7 @@ from parcelhouse.sources.raw import RawTables
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple((v is None, str(v)) for v in t))
 
 
 def test_csv_round_trip_keeps_awkward_text(spark):

@@ -18,7 +18,7 @@ def _land(spark, raw, landing, slots, only=None):
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple((v is None, str(v)) for v in t))
 
 
 def test_ingest_and_totals_survive_restart(spark, sf001):
