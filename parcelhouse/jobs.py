@@ -209,8 +209,10 @@ def sales_by_town_snowflake(spark: SparkSession, folder: str) -> DataFrame:
 # Audits ----------------------------------------------------------------------
 
 def sales_validation_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    quarantine, _clean = Q.sales_validation(_raw(spark, folder).property_sales)
-    return quarantine
+    """Write the quarantine and clean sales tables; return the quarantine rows."""
+    root = job_output_root(spark, "sales_validation")
+    return Q.write_validated_sales(
+        _raw(spark, folder).property_sales, f"{root}/quarantine", f"{root}/clean")
 
 
 def repeated_deliveries(spark: SparkSession, folder: str) -> DataFrame:

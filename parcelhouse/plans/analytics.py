@@ -387,3 +387,16 @@ FROM (SELECT observation_date, avg(CAST(unemployed_count AS DOUBLE)) AS average_
       FROM ({staged_unemployment}) GROUP BY observation_date) u
 LEFT JOIN labor_force_counts l ON strftime(u.observation_date, '%Y-%m-%d') = l.observation_date
 """
+
+# Applied to the monthly drill-across statement, wrapped as ``monthly``.
+MACRO_CORRELATION_SQL = """
+SELECT measure, CAST(count(*) AS BIGINT) AS months,
+  CASE WHEN count(*) >= 2 AND stddev_samp(x) > 0 AND stddev_samp(y) > 0
+       THEN covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)) END AS correlation
+FROM (
+  SELECT 'total_transactions' AS measure, CAST(total_transactions AS DOUBLE) AS x, average_unemployed_count AS y FROM monthly
+  UNION ALL SELECT 'total_sales_volume', CAST(total_sales_volume AS DOUBLE), average_unemployed_count FROM monthly
+  UNION ALL SELECT 'average_sale_price', average_sale_price, average_unemployed_count FROM monthly)
+WHERE x IS NOT NULL AND y IS NOT NULL
+GROUP BY measure
+"""

@@ -57,6 +57,21 @@ def sales_validation(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return quarantine, clean
 
 
+def write_validated_sales(raw: DataFrame, quarantine_path: str, clean_path: str) -> DataFrame:
+    """Write failing rows with reasons to ``quarantine_path`` and clean staged rows to ``clean_path``.
+
+    The rule flags are computed once; both outputs replace earlier output at
+    their paths. Returns the written quarantine table.
+    """
+    from parcelhouse.session import materialize
+    flags = materialize(_rule_flags(raw))
+    flags.select("src_seq", F.explode("reasons").alias("reason")).write.mode("overwrite").parquet(quarantine_path)
+    clean_ids = flags.filter(F.size("reasons") == 0).select("src_seq")
+    staged_sales(raw).join(clean_ids, "src_seq", "left_semi").write.mode("overwrite").parquet(clean_path)
+    flags.unpersist()
+    return raw.sparkSession.read.parquet(quarantine_path)
+
+
 def repeated_deliveries(raw: DataFrame) -> DataFrame:
     """Groups of identical content delivered two or more times."""
     return (
