@@ -400,3 +400,35 @@ FROM (
 WHERE x IS NOT NULL AND y IS NOT NULL
 GROUP BY measure
 """
+
+
+def clean_town_sql(col: str) -> str:
+    """DuckDB form of ``clean_town``: collapse white space, trim, capitalise each word."""
+    collapsed = f"trim(regexp_replace({col}, '[\\s\\p{{Z}}]+', ' ', 'g'))"
+    return (f"array_to_string(list_transform(string_split({collapsed}, ' '), "
+            f"lambda w: upper(w[1]) || lower(w[2:])), ' ')")
+
+
+TOWN_NAME_STANDARDIZE_SQL = f"""
+SELECT 'sales' AS source, town AS raw_town, {clean_town_sql('town')} AS clean_town, CAST(count(*) AS BIGINT) AS rows
+FROM ({{staged_sales}}) WHERE town IS NOT NULL GROUP BY town
+UNION ALL
+SELECT 'housing', town, {clean_town_sql('town')}, CAST(count(*) AS BIGINT)
+FROM affordable_housing_units WHERE town IS NOT NULL GROUP BY town
+"""
+
+HOUSING_STANDARDIZED_MATCH_SQL = f"""
+, std_town AS (SELECT {clean_town_sql('town_name')} AS clean, min(town_id) AS town_id FROM dim_town GROUP BY 1),
+std_matched AS (
+  SELECT h.year, t.town_id, h.census_units, h.total_assisted_units
+  FROM staged_housing h JOIN std_town t ON {clean_town_sql('h.town')} = t.clean),
+std_year_town AS (
+  SELECT year, town_id, CAST(sum(census_units) AS BIGINT) AS census_units,
+    CAST(sum(total_assisted_units) AS BIGINT) AS total_assisted_units FROM std_matched GROUP BY year, town_id)
+SELECT CAST(row_number() OVER (ORDER BY g.year, g.town_id) AS BIGINT) AS affordable_housing_id,
+  d.date_recorded_id, g.town_id, g.census_units, g.total_assisted_units,
+  CASE WHEN g.census_units <> 0 THEN CAST(
+    round_even(CAST(g.total_assisted_units AS DOUBLE) * 100 / CAST(g.census_units AS DOUBLE) * 100, 0) / 100
+    AS DECIMAL(10,4)) END AS rate
+FROM std_year_town g LEFT JOIN dim_date d ON d.full_date = make_date(g.year, 1, 1)
+"""

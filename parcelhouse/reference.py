@@ -44,6 +44,8 @@ def reference_statements() -> dict[str, str]:
         "non_market_sales_flags": _enriched(A.NON_MARKET_SALES_FLAGS_SQL),
         "hot_cold_towns": _enriched(A.HOT_COLD_TOWNS_SQL),
         "unemployment_rate_dynamic": _staged(A.UNEMPLOYMENT_RATE_DYNAMIC_SQL),
+        "town_name_standardize": _staged(A.TOWN_NAME_STANDARDIZE_SQL),
+        "housing_standardized_match": _wh(A.HOUSING_STANDARDIZED_MATCH_SQL),
         "macro_correlation": (
             "WITH monthly AS (" + _wh(M.DRILL_ACROSS_BY_MONTH_SQL) + ")\n" + A.MACRO_CORRELATION_SQL),
         "staged_sales": S.staged_sales_sql(),
