@@ -125,3 +125,50 @@ def assert_sound(tables: Mapping[str, DataFrame], strict_text: bool = False) ->
     bad = _union(as_text).limit(10).collect()
     if bad:
         raise ValueError(f"integrity check failed: {[tuple(r) for r in bad]}")
+
+
+# Reference SQL (DuckDB) over the warehouse CTEs: fact_sales, fact_housing and the
+# dimensions carry their keys there; the two indicator facts are numbered 1..n by
+# construction and have no key column in that chain.
+PRIMARY_KEY_VIOLATIONS_SQL = """
+SELECT table_name, CAST(k AS VARCHAR) AS key_value, CAST(count(*) AS BIGINT) AS occurrences FROM (
+  SELECT 'dim_town' AS table_name, town_id AS k FROM dim_town
+  UNION ALL SELECT 'dim_property_type', property_type_id FROM dim_property_type
+  UNION ALL SELECT 'dim_date', date_recorded_id FROM dim_date
+  UNION ALL SELECT 'dim_address', address_id FROM dim_address
+  UNION ALL SELECT 'fact_real_estate_transaction', transaction_id FROM fact_sales
+  UNION ALL SELECT 'fact_affordable_housing', affordable_housing_id FROM fact_housing)
+GROUP BY table_name, k HAVING k IS NULL OR count(*) > 1
+"""
+
+FOREIGN_KEY_VIOLATIONS_SQL = """
+SELECT table_name, column_name, CAST(v AS BIGINT) AS key_value, CAST(count(*) AS BIGINT) AS occurrences FROM (
+  SELECT 'dim_address' AS table_name, 'town_id' AS column_name, town_id AS v FROM dim_address
+    WHERE town_id IS NOT NULL AND town_id NOT IN (SELECT town_id FROM dim_town)
+  UNION ALL SELECT 'fact_real_estate_transaction', 'date_recorded_id', date_recorded_id FROM fact_sales
+    WHERE date_recorded_id IS NOT NULL AND date_recorded_id NOT IN (SELECT date_recorded_id FROM dim_date)
+  UNION ALL SELECT 'fact_real_estate_transaction', 'address_id', address_id FROM fact_sales
+    WHERE address_id IS NOT NULL AND address_id NOT IN (SELECT address_id FROM dim_address)
+  UNION ALL SELECT 'fact_real_estate_transaction', 'property_type_id', property_type_id FROM fact_sales
+    WHERE property_type_id IS NOT NULL AND property_type_id NOT IN (SELECT property_type_id FROM dim_property_type)
+  UNION ALL SELECT 'fact_household_debt', 'date_recorded_id', date_recorded_id FROM fact_debt
+    WHERE date_recorded_id IS NOT NULL AND date_recorded_id NOT IN (SELECT date_recorded_id FROM dim_date)
+  UNION ALL SELECT 'fact_unemployment_rate', 'date_recorded_id', date_recorded_id FROM fact_unemployment
+    WHERE date_recorded_id IS NOT NULL AND date_recorded_id NOT IN (SELECT date_recorded_id FROM dim_date)
+  UNION ALL SELECT 'fact_affordable_housing', 'date_recorded_id', date_recorded_id FROM fact_housing
+    WHERE date_recorded_id IS NOT NULL AND date_recorded_id NOT IN (SELECT date_recorded_id FROM dim_date)
+  UNION ALL SELECT 'fact_affordable_housing', 'town_id', town_id FROM fact_housing
+    WHERE town_id IS NOT NULL AND town_id NOT IN (SELECT town_id FROM dim_town))
+GROUP BY table_name, column_name, v
+"""
+
+# Typed warehouse columns cannot break their decimal precision, so only text
+# lengths can be reported here.
+DOMAIN_VIOLATIONS_SQL = """
+SELECT * FROM (
+  SELECT 'dim_town' AS table_name, 'town_name' AS column_name, 'length>100' AS rule,
+         CAST(count(*) FILTER (WHERE length(town_name) > 100) AS BIGINT) AS violations FROM dim_town
+  UNION ALL SELECT 'dim_property_type', 'type', 'length>100', count(*) FILTER (WHERE length(type) > 100) FROM dim_property_type
+  UNION ALL SELECT 'dim_address', 'address', 'length>255', count(*) FILTER (WHERE length(address) > 255) FROM dim_address)
+WHERE violations > 0
+"""

@@ -181,3 +181,27 @@ UNION ALL SELECT src_seq, 'bad_location' FROM t WHERE location_text IS NOT NULL
 UNION ALL SELECT src_seq, 'bad_money' FROM t
   WHERE sale_amount IS NULL OR assessed_value IS NULL OR sale_amount < 0 OR assessed_value < 0
 """
+
+
+def raw_column_profile_sql() -> str:
+    """DuckDB statement for ``raw_column_profile``, one UNION branch per raw sales column."""
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
+    branches = []
+    for f in PROPERTY_SALES.fields:
+        c = f.name
+        text = c in SALES_TEXT_COLUMNS
+        token = f"{c} IN ({tokens})" if text else "false"
+        if c == "date_recorded":
+            unparsed = f"{c} IS NOT NULL AND NOT ({token}) AND sale_date IS NULL"
+        elif c == "location":
+            unparsed = f"{c} IS NOT NULL AND NOT ({token}) AND (longitude IS NULL OR latitude IS NULL)"
+        else:
+            unparsed = "false"
+        max_len = f"CAST(max(length({c})) AS INTEGER)" if text else "CAST(NULL AS INTEGER)"
+        branches.append(
+            f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_values, "
+            f"CAST(count(*) FILTER (WHERE {token}) AS BIGINT) AS token_values, "
+            f"CAST(count(*) FILTER (WHERE {unparsed}) AS BIGINT) AS unparsed, {max_len} AS max_length FROM j"
+        )
+    return ("WITH s AS MATERIALIZED ({staged_sales}), j AS (SELECT p.*, s.sale_date, s.longitude, s.latitude "
+            "FROM property_sales p JOIN s USING (src_seq))\n" + "\nUNION ALL\n".join(branches))

@@ -6,6 +6,7 @@ tests run it next to the Spark job and compare the two results.
 
 from __future__ import annotations
 
+from parcelhouse.operators import integrity as I
 from parcelhouse.plans import analytics as A
 from parcelhouse.plans import audits as Q
 from parcelhouse.plans import measures as M
@@ -45,6 +46,10 @@ def reference_statements() -> dict[str, str]:
         "hot_cold_towns": _enriched(A.HOT_COLD_TOWNS_SQL),
         "unemployment_rate_dynamic": _staged(A.UNEMPLOYMENT_RATE_DYNAMIC_SQL),
         "town_name_standardize": _staged(A.TOWN_NAME_STANDARDIZE_SQL),
+        "raw_column_profile": _staged(Q.raw_column_profile_sql()),
+        "primary_key_violations": _wh(I.PRIMARY_KEY_VIOLATIONS_SQL),
+        "foreign_key_violations": _wh(I.FOREIGN_KEY_VIOLATIONS_SQL),
+        "domain_violations": _wh(I.DOMAIN_VIOLATIONS_SQL),
         "housing_standardized_match": _wh(A.HOUSING_STANDARDIZED_MATCH_SQL),
         "macro_correlation": (
             "WITH monthly AS (" + _wh(M.DRILL_ACROSS_BY_MONTH_SQL) + ")\n" + A.MACRO_CORRELATION_SQL),
