@@ -122,9 +122,10 @@ def assert_sound(tables: Mapping[str, DataFrame], strict_text: bool = False) ->
             F.lit("domain").alias("check"), "table_name",
             F.concat_ws(" ", "column_name", "rule").alias("detail"), F.col("violations").alias("n")),
     ]
-    bad = _union(as_text).limit(10).collect()
-    if bad:
-        raise ValueError(f"integrity check failed: {[tuple(r) for r in bad]}")
+    found = _union(as_text)
+    # One pass over every partition; details are fetched only when something is wrong.
+    if found.count():
+        raise ValueError(f"integrity check failed: {[tuple(r) for r in found.limit(10).collect()]}")
 
 
 # Reference SQL (DuckDB) over the warehouse CTEs: fact_sales, fact_housing and the

@@ -46,7 +46,9 @@ def write_warehouse(w: Warehouse, root: str, strict_text: bool = False) -> DataF
     Nothing is written when a check fails. Each table replaces earlier output
     of the same name. Returns the summary of the written tables.
     """
-    tables = {t: materialize(w[t]) for t in LOAD_ORDER}
+    # Dimensions are already kept by the warehouse; facts are computed once here
+    # so the checks and the writes share them.
+    tables = {t: (materialize(w[t]) if t in FACTS else w[t]) for t in LOAD_ORDER}
     I.assert_sound(tables, strict_text)
     for t in LOAD_ORDER:
         tables[t].write.mode("overwrite").parquet(_path(root, t))
