@@ -85,3 +85,28 @@ def range_cuts(df: DataFrame, col: str, ranges: int | None = None) -> list[float
 def first_appearance(df: DataFrame, members: Sequence[str], seq: str = "src_seq") -> DataFrame:
     """One row per distinct ``members`` tuple (NULLs equal) with its smallest ``seq``."""
     return df.groupBy(*members).agg(F.min(seq).alias("first_seq"))
+
+
+def sorted_positions(df: DataFrame, order: Sequence[str], pos: str = "pos") -> DataFrame:
+    """Add ``pos``: each row's 0-based position in the global order ``order``.
+
+    The sort range-partitions on all of ``order``, so even one group holding
+    a large share of the rows is spread over many tasks. The sorted rows are
+    kept, each partition's row count gives its offset (one row per
+    partition, broadcast), and a row's position is its partition offset
+    plus its index within the partition. Rows tied on ``order`` get distinct
+    positions in an unspecified order.
+    """
+    mask = (1 << 33) - 1
+    from parcelhouse.session import materialize
+
+    kept = materialize(df.orderBy(*order).withColumn("__mid", F.monotonically_increasing_id()))
+    part = F.shiftright(F.col("__mid"), 33)
+    counts = kept.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
+    offsets = counts.select("__part", (F.sum("__n").over(Window.orderBy("__part")) - F.col("__n")).alias("__off"))
+    return (
+        kept.withColumn("__part", part)
+        .join(F.broadcast(offsets), "__part")
+        .withColumn(pos, (F.col("__off") + F.col("__mid").bitwiseAND(F.lit(mask))).cast("long"))
+        .drop("__part", "__off", "__mid")
+    )

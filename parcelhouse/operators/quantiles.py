@@ -1,44 +1,50 @@
-"""Exact percentiles that spill instead of holding a group in memory.
+"""Exact percentiles that no large group can overload.
 
-Values are first counted per (group, value), so repeats collapse before the
-shuffle; a window ordered by value then gives running counts, and the
-values at the two ranks around ``(n - 1) * p`` are interpolated linearly.
-A group holding a large share of the rows is sorted by a spillable window
-rather than gathered into one in-memory buffer.
+The values are put in one global order (group, value) by a range-
+partitioned sort, so a group holding a large share of the rows is spread
+over many tasks. Each group's size and first position come from a partial
+aggregation; the values at the two positions around ``(n - 1) * p`` are
+fetched by an equi-join on unique positions and interpolated linearly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelhouse.operators.keys import sorted_positions
+
 
 def exact_percentiles(
     df: DataFrame, by: Sequence[str], value: str, probs: dict[str, float], count_name: str | None = None
 ) -> DataFrame:
     """One row per group with ``name -> percentile`` columns (doubles) for each of ``probs``."""
-    vc = df.filter(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("__c"))
-    w = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = vc.withColumn("__cum", F.sum("__c").over(w))
-    n = F.sum("__c")
-    aggs = [n.alias("__n")]
-    # Values at ranks needed by each probability, found once the group size is known.
-    ranked = ranked.withColumn("__n", F.sum("__c").over(Window.partitionBy(*by)))
-    v = F.col(value).cast("double")
+    by = list(by)
+    v = df.filter(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("__v"))
+    placed = sorted_positions(v, [*by, "__v"], "__pos")
+    stats = placed.groupBy(*by).agg(F.count(F.lit(1)).alias("__n"), F.min("__pos").alias("__start"))
+    targets = []
     for name, p in probs.items():
-        pos = (F.col("__n") - 1) * F.lit(p)
-        lo = F.floor(pos)
-        hi = F.ceil(pos)
-        aggs.append(F.min(F.when(F.col("__cum") > lo, v)).alias(f"__{name}_lo"))
-        aggs.append(F.min(F.when(F.col("__cum") > hi, v)).alias(f"__{name}_hi"))
-        aggs.append(F.first(pos - lo).alias(f"__{name}_frac"))
-    out = ranked.groupBy(*by).agg(*aggs)
+        at = (F.col("__n") - 1) * F.lit(p)
+        targets.append(F.struct(
+            F.lit(name).alias("name"), (F.col("__start") + F.floor(at)).alias("lo"),
+            (F.col("__start") + F.ceil(at)).alias("hi"), (at - F.floor(at)).alias("frac"),
+        ))
+    wanted = stats.select(*by, "__n", F.explode(F.array(*targets)).alias("t")).select(
+        *by, "__n", "t.name", "t.frac", "t.lo", "t.hi")
+    values = placed.select("__pos", "__v")
+    lo = values.select(F.col("__pos").alias("lo"), F.col("__v").alias("v_lo"))
+    hi = values.select(F.col("__pos").alias("hi"), F.col("__v").alias("v_hi"))
+    picked = wanted.join(lo, "lo").join(hi, "hi").select(
+        *by, "__n", "name", (F.col("v_lo") + F.col("frac") * (F.col("v_hi") - F.col("v_lo"))).alias("q")
+    )
+    out = picked.groupBy(*by).agg(
+        F.first("__n").alias("__n"),
+        *[F.max(F.when(F.col("name") == name, F.col("q"))).alias(name) for name in probs],
+    )
     cols = [F.col(c) for c in by]
     if count_name:
         cols.append(F.col("__n").cast("long").alias(count_name))
-    for name in probs:
-        lo_v, hi_v, frac = F.col(f"__{name}_lo"), F.col(f"__{name}_hi"), F.col(f"__{name}_frac")
-        cols.append((lo_v + frac * (hi_v - lo_v)).alias(name))
-    return out.select(*cols)
+    return out.select(*cols, *probs.keys())

@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelhouse.functions.cleaning import clean_address, clean_town
 from parcelhouse.operators.components import connected_components
+from parcelhouse.operators.keys import sorted_positions
 from parcelhouse.plans.staging import detokenize_sales
 
 
@@ -39,16 +40,25 @@ def property_identity_components(staged: DataFrame) -> DataFrame:
 
 
 def repeat_sale_pairs(staged: DataFrame, properties: DataFrame) -> DataFrame:
-    """Each dated sale paired with the previous dated sale of its property."""
+    """Each dated sale paired with the previous dated sale of its property.
+
+    Sales are placed in one global order (property, date, sequence); a
+    sale's predecessor is the row one position earlier when it belongs to
+    the same property. Looking it up is an equi-join on unique positions, so
+    a property with very many sales is never gathered into one task.
+    """
     s = properties.join(staged.select("src_seq", "sale_date", "sale_amount"), "src_seq").filter(
         F.col("sale_date").isNotNull()
     )
-    w = Window.partitionBy("property_id").orderBy("sale_date", "src_seq")
-    prev = s.withColumn("prior_src_seq", F.lag("src_seq").over(w)) \
-        .withColumn("prior_date", F.lag("sale_date").over(w)) \
-        .withColumn("prior_amount", F.lag("sale_amount").over(w))
+    placed = sorted_positions(s, ["property_id", "sale_date", "src_seq"])
+    prev = placed.select(
+        (F.col("pos") + 1).alias("pos"), F.col("property_id").alias("prior_property"),
+        F.col("src_seq").alias("prior_src_seq"), F.col("sale_date").alias("prior_date"),
+        F.col("sale_amount").alias("prior_amount"),
+    )
+    paired = placed.join(prev, "pos").filter(F.col("property_id") == F.col("prior_property"))
     ratio = F.when(F.col("prior_amount") != 0, F.col("sale_amount").cast("double") / F.col("prior_amount").cast("double"))
-    return prev.filter(F.col("prior_src_seq").isNotNull()).select(
+    return paired.select(
         "src_seq", "property_id", "prior_src_seq",
         F.datediff("sale_date", "prior_date").cast("int").alias("days_between"),
         ratio.alias("price_ratio"),

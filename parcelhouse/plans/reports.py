@@ -22,7 +22,9 @@ def table_row_counts(w: Warehouse) -> DataFrame:
     ]
     stacked = reduce(DataFrame.unionByName, counts)
     pos = Window.orderBy(F.desc("total_rows"), F.asc("table_name"))
-    return stacked.select(F.row_number().over(pos).cast("int").alias("position"), "table_name", "total_rows")
+    return stacked.select(
+        F.row_number().over(pos).cast("int").alias("position"), "table_name", "total_rows"
+    ).orderBy("position")
 
 
 def missing_key_audit(w: Warehouse) -> DataFrame:
@@ -67,14 +69,16 @@ def top_towns(w: Warehouse, k: int = 5) -> DataFrame:
     counts = sales_through_town(w).groupBy("town_name").agg(F.count(F.lit(1)).cast("long").alias("total_sales"))
     top = counts.orderBy(F.desc("total_sales"), F.asc("town_name")).limit(k)
     pos = Window.orderBy(F.desc("total_sales"), F.asc("town_name"))
-    return top.select(F.row_number().over(pos).cast("int").alias("position"), "town_name", "total_sales")
+    return top.select(
+        F.row_number().over(pos).cast("int").alias("position"), "town_name", "total_sales"
+    ).orderBy("position")
 
 
 def top_sales_ratios(w: Warehouse, k: int = 10) -> DataFrame:
     """The ``k`` sales with the highest ratio, NULL ratios last, ties by id."""
     order = [F.desc_nulls_last("sales_ratio"), F.asc("transaction_id")]
     top = w.sales.select("transaction_id", "assessed_value", "sales_amount", "sales_ratio").orderBy(*order).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"), "*")
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"), "*").orderBy("position")
 
 
 def yearly_unemployment(w: Warehouse) -> DataFrame:
@@ -120,6 +124,7 @@ FROM (
   UNION ALL SELECT 'fact_unemployment_rate', count(*) FROM fact_unemployment
   UNION ALL SELECT 'fact_household_debt', count(*) FROM fact_debt
   UNION ALL SELECT 'fact_affordable_housing', count(*) FROM fact_housing)
+ORDER BY position
 """
 
 MISSING_KEY_AUDIT_SQL = """
@@ -135,6 +140,7 @@ SELECT d.year, CAST(count(*) AS BIGINT) AS total_transactions,
   CAST(sum(s.sales_amount) AS DECIMAL(25,2)) AS total_sales_volume
 FROM fact_sales s JOIN dim_date d ON s.date_recorded_id = d.date_recorded_id
 GROUP BY d.year
+ORDER BY d.year DESC
 """
 
 TOP_TOWNS_SQL = """
@@ -156,6 +162,7 @@ SELECT d.year,
   CAST(round(CAST(sum(u.rate) AS DECIMAL(38,4)) / count(u.rate), 2) AS DECIMAL(24,2)) AS avg_unemployment_rate
 FROM fact_unemployment u JOIN dim_date d ON u.date_recorded_id = d.date_recorded_id
 GROUP BY d.year
+ORDER BY d.year DESC
 """
 
 MARKET_VALUE_CATEGORY_SQL = """
