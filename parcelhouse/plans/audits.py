@@ -68,7 +68,6 @@ def write_validated_sales(raw: DataFrame, quarantine_path: str, clean_path: str)
     flags.select("src_seq", F.explode("reasons").alias("reason")).write.mode("overwrite").parquet(quarantine_path)
     clean_ids = flags.filter(F.size("reasons") == 0).select("src_seq")
     staged_sales(raw).join(clean_ids, "src_seq", "left_semi").write.mode("overwrite").parquet(clean_path)
-    flags.unpersist()
     return raw.sparkSession.read.parquet(quarantine_path)
 
 

@@ -29,29 +29,27 @@ def shared_folder(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and cut its lineage.
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, write it to the shared checkpoint folder and cut its lineage.
 
-    Used by iterative jobs, whose plans would otherwise grow every round.
+    The rows are cached while the checkpoint is written, so they are
+    computed only once, and the cache is released afterwards. Later plans
+    start from the checkpoint files: they stay short, hold no executor
+    memory, and survive the loss of the executors that computed them.
     """
     shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
-
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it (memory, spilling to disk) for reuse in this job.
 
-    Every plan that is reused this way is deterministic, so a partition lost
-    with its executor is recomputed from lineage to the same rows.
-    """
-    m = df.persist(StorageLevel.MEMORY_AND_DISK)
-    m.count()
-    return m
+cut_lineage = materialize
 
 
 def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
     """Materialise ``df`` and hint it for broadcast only if it has at most ``limit`` rows."""
-    m = df.persist(StorageLevel.MEMORY_AND_DISK)
+    m = materialize(df)
     small = m.count() <= limit
     return (F.broadcast(m) if small else m), small
 
