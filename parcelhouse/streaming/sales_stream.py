@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelhouse.plans.audits import CONTENT_COLUMNS
@@ -90,34 +90,45 @@ def current_daily_totals(spark: SparkSession, table: str) -> DataFrame:
 def run_dedup(spark: SparkSession, landing: str, table: str, checkpoint: str) -> None:
     """Pass on only the first arrival of each sale content.
 
-    Within a batch the earliest copy (``ingested_at``, then ``src_seq``) of a
-    content wins; it is kept only if no earlier batch already passed that
-    content on. The output table is the seen-content state, and each batch
-    rewrites only its own folder, so replays and restarts are idempotent.
+    Seen content lives in the query's state store, keyed by the content
+    columns themselves (grouping treats NULLs as equal and compares text
+    exactly), so a batch reads and writes only the state of its own keys
+    instead of rescanning earlier output. Each entry keeps the earliest copy
+    of its content (``ingested_at``, then ``src_seq``) and the first and the
+    latest micro-batch time it was seen at; the batch time is fixed in the
+    checkpoint's offset log, so a replayed batch sees the same value. Update
+    mode emits only the keys a batch touched, and a key is new when it was
+    first seen in that very batch. Each batch rewrites only its own output
+    folder, so replays and restarts neither lose nor repeat rows.
+
+    The state grows with the number of distinct contents; on a cluster use
+    the RocksDB state store provider
+    (``spark.sql.streaming.stateStore.providerClass``) so it is kept on disk.
     """
     cols = [f.name for f in PROPERTY_SALES.fields]
+    state = (
+        read_sales_stream(spark, landing)
+        .withColumn("_seen_at", F.current_timestamp())
+        .groupBy(*CONTENT_COLUMNS)
+        .agg(
+            F.min(F.struct("ingested_at", "src_seq")).alias("first"),
+            F.min("_seen_at").alias("first_seen"),
+            F.max("_seen_at").alias("last_seen"),
+        )
+    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        first = Window.partitionBy(*CONTENT_COLUMNS).orderBy("ingested_at", "src_seq")
-        winners = batch.withColumn("_r", F.row_number().over(first)).filter(F.col("_r") == 1).drop("_r")
-        try:
-            seen = spark.read.option("basePath", table).parquet(os.path.join(table, "batch_id=*")) \
-                .filter(F.col("batch_id") < batch_id).select(*CONTENT_COLUMNS)
-            cond = None
-            for c in CONTENT_COLUMNS:
-                term = F.col(f"w.{c}").eqNullSafe(F.col(f"s.{c}"))
-                cond = term if cond is None else cond & term
-            winners = winners.alias("w").join(seen.alias("s"), cond, "left_anti")
-        except Exception as exc:  # no earlier batch written yet
-            if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc) \
-                    and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
-        winners.select(*cols).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+        new = batch.filter(F.col("first_seen") == F.col("last_seen")).select(
+            F.col("first.src_seq").alias("src_seq"),
+            *CONTENT_COLUMNS,
+            F.col("first.ingested_at").alias("ingested_at"),
+        )
+        new.select(*cols).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
             os.path.join(table, f"batch_id={batch_id}")
         )
 
     q = (
-        read_sales_stream(spark, landing).writeStream
+        state.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write_batch)
         .trigger(availableNow=True)
