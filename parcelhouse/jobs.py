@@ -305,6 +305,14 @@ def repeat_sales_price_index(spark: SparkSession, folder: str) -> DataFrame:
     return RS.repeat_sales_price_index(spark, raw, staged, pairs)
 
 
+def sales_price_index_by_town(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeat-sales price index per town and year, each town based at its first year."""
+    raw = _raw(spark, folder).property_sales
+    staged = S.staged_sales(raw)
+    pairs = RS.repeat_sale_pairs(staged, RS.property_identity_components(staged))
+    return RS.repeat_sales_price_index_by_town(raw, staged, pairs)
+
+
 # Models ------------------------------------------------------------------------
 
 def non_market_sale_classifier(spark: SparkSession, folder: str) -> DataFrame:

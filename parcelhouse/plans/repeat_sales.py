@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,41 +66,37 @@ def repeat_sale_pairs(staged: DataFrame, properties: DataFrame) -> DataFrame:
     )
 
 
-def repeat_sales_price_index(
-    spark: SparkSession, raw: DataFrame, staged: DataFrame, pairs: DataFrame,
-    base_year: int | None = None, min_price: float = 2000.0,
-) -> DataFrame:
-    """Yearly index (base year 100) by least squares on log price changes of repeat sales.
-
-    The pairs are reduced on the cluster to sufficient statistics per
-    (prior year, year): pair count and sum of log ratios. Only that table,
-    at most years x years rows, reaches the driver, where the small normal
-    equations are solved.
-    """
+def _usable_pairs(raw: DataFrame, staged: DataFrame, pairs: DataFrame, min_price: float) -> DataFrame:
+    """Market-to-market pairs over a positive span, both prices at least ``min_price``."""
     market = detokenize_sales(raw).select("src_seq", F.col("non_use_code").isNull().alias("market"))
-    sale = staged.select("src_seq", "sale_date", "sale_amount").join(market, "src_seq")
-    cur = sale.select("src_seq", F.year("sale_date").alias("year"), F.col("sale_amount").alias("p1"), F.col("market").alias("m1"))
+    sale = staged.select("src_seq", "town", "sale_date", "sale_amount").join(market, "src_seq")
+    cur = sale.select("src_seq", clean_town("town").alias("town"), F.year("sale_date").alias("year"), F.col("sale_amount").alias("p1"),
+                      F.col("market").alias("m1"))
     prior = sale.select(F.col("src_seq").alias("prior_src_seq"), F.year("sale_date").alias("prior_year"),
                         F.col("sale_amount").alias("p0"), F.col("market").alias("m0"))
-    usable = (
+    return (
         pairs.filter(F.col("days_between") > 0)
         .join(cur, "src_seq").join(prior, "prior_src_seq")
         .filter((F.col("p1") >= min_price) & (F.col("p0") >= min_price) & F.col("m1") & F.col("m0"))
     )
-    stats = usable.groupBy("prior_year", "year").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.log(F.col("p1").cast("double") / F.col("p0").cast("double"))).alias("s")
-    ).collect()
-    schema = "year int, pairs bigint, index double"
+
+
+def _solve_index(stats: list[tuple[int, int, int, float]], base_year: int | None = None) -> list[tuple[int, int, float]]:
+    """Solve the repeat-sales normal equations from (prior year, year, pairs, sum of log ratios).
+
+    Only years linked to the base through pairs spanning two different years
+    get an index; the base year is 100. Returns (year, pairs ending in the
+    year, index) rows.
+    """
     if not stats:
-        return spark.createDataFrame([], schema)
-    years = sorted({r["year"] for r in stats} | {r["prior_year"] for r in stats})
+        return []
+    years = sorted({b for _, b, _, _ in stats} | {a for a, _, _, _ in stats})
     base = min(years) if base_year is None else base_year
-    # Years reachable from the base through pairs spanning two different years.
     adj: dict[int, set[int]] = {y: set() for y in years}
-    for r in stats:
-        if r["year"] != r["prior_year"]:
-            adj[r["year"]].add(r["prior_year"])
-            adj[r["prior_year"]].add(r["year"])
+    for a, b, _, _ in stats:
+        if a != b:
+            adj[b].add(a)
+            adj[a].add(b)
     linked, todo = {base}, [base]
     while todo:
         y = todo.pop()
@@ -112,8 +109,7 @@ def repeat_sales_price_index(
     k = len(free)
     xtx = np.zeros((k, k))
     xty = np.zeros(k)
-    for r in stats:
-        a, b, n, s = r["prior_year"], r["year"], r["n"], r["s"]
+    for a, b, n, s in stats:
         if a == b or a not in linked or b not in linked:
             continue
         vec = {}
@@ -126,9 +122,53 @@ def repeat_sales_price_index(
             for j, vj in vec.items():
                 xtx[i, j] += vi * vj * n
     beta = np.linalg.lstsq(xtx, xty, rcond=None)[0] if k else np.zeros(0)
-    ending = {}
-    for r in stats:
-        ending[r["year"]] = ending.get(r["year"], 0) + r["n"]
+    ending: dict[int, int] = {}
+    for _, b, n, _ in stats:
+        ending[b] = ending.get(b, 0) + n
     rows = [(int(base), int(ending.get(base, 0)), 100.0)]
     rows += [(int(y), int(ending.get(y, 0)), float(100.0 * math.exp(beta[idx[y]]))) for y in free]
-    return spark.createDataFrame(rows, schema)
+    return rows
+
+
+def repeat_sales_price_index(
+    spark: SparkSession, raw: DataFrame, staged: DataFrame, pairs: DataFrame,
+    base_year: int | None = None, min_price: float = 2000.0,
+) -> DataFrame:
+    """Yearly index (base year 100) by least squares on log price changes of repeat sales.
+
+    The pairs are reduced on the cluster to sufficient statistics per
+    (prior year, year): pair count and sum of log ratios. Only that table,
+    at most years x years rows, reaches the driver, where the small normal
+    equations are solved.
+    """
+    stats = _usable_pairs(raw, staged, pairs, min_price).groupBy("prior_year", "year").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.log(F.col("p1").cast("double") / F.col("p0").cast("double"))).alias("s")
+    ).collect()
+    rows = _solve_index([(r["prior_year"], r["year"], r["n"], r["s"]) for r in stats], base_year)
+    return spark.createDataFrame(rows, "year int, pairs bigint, index double")
+
+
+def repeat_sales_price_index_by_town(
+    raw: DataFrame, staged: DataFrame, pairs: DataFrame, min_price: float = 2000.0,
+) -> DataFrame:
+    """The repeat-sales index of every (cleaned) town, each based at its own first year (100).
+
+    Pairs are first summed per (town, prior year, year), a map-side combined
+    aggregate whose output is bounded by towns x years x years. Each town's
+    statistics, at most years x years rows whatever the number of sales, are
+    then solved in one grouped pandas call, so a town with a third of all
+    sales costs no more than any other. Years a town's pairs do not link to
+    its base year get no index.
+    """
+    stats = _usable_pairs(raw, staged, pairs, min_price).groupBy("town", "prior_year", "year").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.log(F.col("p1").cast("double") / F.col("p0").cast("double"))).alias("s")
+    )
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        rows = _solve_index(list(zip(pdf["prior_year"].astype(int), pdf["year"].astype(int),
+                                     pdf["n"].astype(int), pdf["s"].astype(float))))
+        out = pd.DataFrame(rows, columns=["year", "pairs", "index"])
+        out.insert(0, "town", pdf["town"].iloc[0])
+        return out
+
+    return stats.groupBy("town").applyInPandas(solve, "town string, year int, pairs bigint, index double")

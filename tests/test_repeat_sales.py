@@ -4,7 +4,9 @@ from decimal import Decimal
 
 import numpy as np
 
-from parcelhouse.plans.repeat_sales import property_identity_components, repeat_sale_pairs, repeat_sales_price_index
+from parcelhouse.plans.repeat_sales import (
+    property_identity_components, repeat_sale_pairs, repeat_sales_price_index, repeat_sales_price_index_by_town,
+)
 from parcelhouse.plans.staging import staged_sales
 from tests.helpers import sales_rows
 
@@ -110,3 +112,63 @@ def test_index_matches_numpy_lstsq(spark, sf001):
     beta = np.linalg.lstsq(X, y, rcond=None)[0]
     for j, yr in enumerate(free):
         assert math.isclose(got[yr], 100 * math.exp(beta[j]), rel_tol=1e-6)
+
+
+def test_town_index_matches_numpy_lstsq_per_town(spark, sf001):
+    from parcelhouse.functions.cleaning import clean_town
+    from parcelhouse.sources.raw import RawTables
+    raw = RawTables(spark, sf001).property_sales
+    staged = staged_sales(raw)
+    pairs = repeat_sale_pairs(staged, property_identity_components(staged))
+    got = {(r.town, r.year): (r.pairs, r["index"])
+           for r in repeat_sales_price_index_by_town(raw, staged, pairs).collect()}
+    info = {r.src_seq: r for r in staged.withColumn("ct", clean_town("town"))
+            .join(raw.select("src_seq", "non_use_code"), "src_seq").collect()}
+    by_town = {}
+    for p in pairs.collect():
+        a, b = info[p.prior_src_seq], info[p.src_seq]
+        if p.days_between > 0 and a.sale_amount >= 2000 and b.sale_amount >= 2000 \
+                and a.non_use_code is None and b.non_use_code is None:
+            by_town.setdefault(b.ct, []).append(
+                (a.sale_date.year, b.sale_date.year, math.log(float(b.sale_amount) / float(a.sale_amount))))
+    want = {}
+    for town, obs in by_town.items():
+        base = min(min(a, b) for a, b, _ in obs)
+        linked, todo = {base}, [base]
+        while todo:
+            y = todo.pop()
+            for a, b, _ in obs:
+                for u, v in ((a, b), (b, a)):
+                    if u == y and u != v and v not in linked:
+                        linked.add(v)
+                        todo.append(v)
+        free = sorted(linked - {base})
+        use = [o for o in obs if o[0] != o[1] and o[0] in linked and o[1] in linked]
+        beta = np.zeros(0)
+        if free and use:
+            X = np.zeros((len(use), len(free)))
+            for i, (a, b, _) in enumerate(use):
+                if b != base:
+                    X[i, free.index(b)] += 1
+                if a != base:
+                    X[i, free.index(a)] -= 1
+            beta = np.linalg.lstsq(X, np.array([v for _, _, v in use]), rcond=None)[0]
+        for yr in [base] + free:
+            n = sum(1 for _, b, _ in obs if b == yr)
+            want[(town, yr)] = (n, 100.0 if yr == base else 100 * math.exp(beta[free.index(yr)]))
+    assert set(got) == set(want)
+    for k, (n, v) in want.items():
+        assert got[k][0] == n
+        assert math.isclose(got[k][1], v, rel_tol=1e-6), k
+
+
+def test_town_index_on_made_up_rows(spark):
+    raw = sales_rows(spark, ROWS)
+    staged = staged_sales(raw)
+    pairs = repeat_sale_pairs(staged, property_identity_components(staged))
+    got = {(r.town, r.year): r for r in repeat_sales_price_index_by_town(raw, staged, pairs).collect()}
+    # The only linked pairs are in Avon ("avon " cleans to it): 2010->2012 (1.21), 2012->2014 (150/121).
+    assert set(got) == {("Avon", 2010), ("Avon", 2012), ("Avon", 2014)}
+    assert got[("Avon", 2010)]["index"] == 100.0
+    assert math.isclose(got[("Avon", 2012)]["index"], 121.0, rel_tol=1e-9)
+    assert math.isclose(got[("Avon", 2014)]["index"], 150.0, rel_tol=1e-9)
