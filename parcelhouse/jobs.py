@@ -18,7 +18,7 @@ from parcelhouse.plans import staging as S
 from parcelhouse.plans import warehouse as W
 from parcelhouse.operators import integrity as I
 from parcelhouse.plans import storage as ST
-from parcelhouse.session import job_output_root
+from parcelhouse.session import job_output_folder
 from parcelhouse.sources.raw import RawTables
 
 
@@ -210,7 +210,7 @@ def sales_by_town_snowflake(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_validation_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Write the quarantine and clean sales tables; return the quarantine rows."""
-    root = job_output_root(spark, "sales_validation")
+    root = job_output_folder(spark, "sales_validation")
     return Q.write_validated_sales(
         _raw(spark, folder).property_sales, f"{root}/quarantine", f"{root}/clean")
 
@@ -336,9 +336,9 @@ def market_segment_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build, check and write the eight tables; summary of what was written."""
-    return ST.write_warehouse(_wh(spark, folder), job_output_root(spark, "warehouse_build"))
+    return ST.write_warehouse(_wh(spark, folder), job_output_folder(spark, "warehouse_build"))
 
 
 def warehouse_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the eight tables as headed CSV folders; rows written per table."""
-    return ST.export_csv(_wh(spark, folder).tables, job_output_root(spark, "warehouse_csv_export"))
+    return ST.export_csv(_wh(spark, folder).tables, job_output_folder(spark, "warehouse_csv_export"))

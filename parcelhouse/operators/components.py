@@ -2,11 +2,14 @@
 
 Records and keys form a bipartite graph: a record links to each key it
 carries, and two records are connected when a chain of shared keys joins
-them. Labels start as each record's own id; every round, each key takes the
+them. Labels start as each record's own id. Every round, each key takes the
 smallest label of its records and each record the smallest label of its
-keys. No record-to-record pairs are ever produced, so a key shared by a
+keys; then every record takes over the label of the record that its label
+names, which doubles the distance a label travels and keeps long chains to
+few rounds. No record-to-record pairs are ever produced, so a key shared by a
 large share of the records costs one aggregation, not a quadratic join.
-The loop stops when no label changes; each round is checkpointed, so lineage stays short.
+The loop ends only when no label changes; each round is checkpointed, so
+lineage stays short.
 """
 
 from __future__ import annotations
@@ -17,25 +20,25 @@ from pyspark.sql import functions as F
 from parcelhouse.session import materialize
 
 
-def connected_components(edges: DataFrame, node: str = "node", key: str = "key", max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
     """``edges(node, key)`` -> ``(node, component)`` with component the smallest node id.
 
     ``node`` must be a numeric id; ``key`` any comparable value.
     """
     e = materialize(edges.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct())
-    labels = e.select("n").distinct().withColumn("label", F.col("n"))
-    for rnd in range(max_rounds):
+    labels = e.groupBy("n").agg(F.min("n").alias("label"))
+    changed = True
+    while changed:
         key_label = e.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
-        new = (
+        near = materialize(
             e.join(key_label, "k")
             .groupBy("n")
-            .agg(F.min("kl").alias("cand"))
+            .agg(F.min("kl").alias("near"))
             .join(labels, "n")
-            .select("n", F.least("cand", "label").alias("label"), F.col("label").alias("old"))
+            .select("n", F.least("near", "label").alias("near"), F.col("label").alias("old"))
         )
-        new = materialize(new)
-        changed = new.filter(F.col("label") != F.col("old")).limit(1).count()
+        far = near.select(F.col("n").alias("near"), F.col("near").alias("label"))
+        new = materialize(near.join(far, "near").select("n", "label", "old"))
+        changed = not new.filter(F.col("label") != F.col("old")).isEmpty()
         labels = new.select("n", "label")
-        if not changed:
-            break
     return labels.select(F.col("n").alias(node), F.col("label").alias("component"))

@@ -1,62 +1,43 @@
-"""Session helpers: shared checkpoint folder, materialisation and sized broadcasts."""
+"""Session helpers: the shared checkpoint folder and materialisation."""
 
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest dimension, in rows, that a lookup join will broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none, a folder under the SQL warehouse directory
-    is used and registered, so local runs work too.
+    A local session that names none gets a folder under its SQL warehouse
+    directory. On a cluster that would be one machine's own disk, so there a
+    missing setting is an error.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    if not sc.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            if not sc.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+            configured = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
+        sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, write it to the shared checkpoint folder and cut its lineage.
 
-    The rows are cached while the checkpoint is written, so they are
-    computed only once, and the cache is released afterwards. Later plans
-    start from the checkpoint files: they stay short, hold no executor
-    memory, and survive the loss of the executors that computed them.
+    Later plans start from the checkpoint files: they stay short, hold no
+    executor memory, and survive the loss of the executors that computed
+    them. Spark's context cleaner removes the files of dropped results when
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
     """
     shared_folder(df.sparkSession)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = kept.checkpoint(eager=True)
-    kept.unpersist()
-    return out
-
-
-cut_lineage = materialize
-
-
-def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
-    """Materialise ``df`` and hint it for broadcast only if it has at most ``limit`` rows."""
-    m = materialize(df)
-    small = m.count() <= limit
-    return (F.broadcast(m) if small else m), small
+    return df.checkpoint(eager=True)
 
 
-def job_output_root(spark: SparkSession, job: str) -> str:
-    """Stable output folder of a job under the shared checkpoint location."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or os.path.join(
-        spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints"
-    )
-    return os.path.join(base, "parcelhouse-output", job)
+def job_output_folder(spark: SparkSession, job: str) -> str:
+    """A new output folder for one run of a job, under the shared checkpoint folder."""
+    return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
