@@ -7,7 +7,7 @@ NULL text counts as empty.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -80,16 +80,78 @@ def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate(starts)
 
 
-def hashed_texts(texts: list[bytes]) -> Iterator[np.ndarray]:
-    """The word hashes of each text, many short texts hashed in one go."""
+def groups(texts: list[bytes]) -> Iterator[list[bytes]]:
+    """The texts in order, in groups of about a megabyte; a longer text is a group of its own."""
     at = 0
     while at < len(texts):
         end, size = at, 0
         while end < len(texts) and (end == at or size + len(texts[end]) < SLICE_BYTES):
             size += len(texts[end]) + 1
             end += 1
-        group = texts[at:end]
+        yield texts[at:end]
+        at = end
+
+
+def hashed_texts(texts: list[bytes]) -> Iterator[np.ndarray]:
+    """The word hashes of each text, many short texts hashed in one go."""
+    for group in groups(texts):
         hashes, starts = word_hashes(b"\n".join(group))
         ends = np.cumsum([len(t) + 1 for t in group])
         yield from np.split(hashes, np.searchsorted(starts, ends)[:-1])
+
+
+def slices(text: bytes, size: int = SLICE_BYTES) -> Iterator[bytes]:
+    """The text in parts of about ``size`` bytes, cut before white space, so that no word is split."""
+    at = 0
+    while len(text) - at > size:
+        end = at + size
+        while end < len(text) and _INSIDE[text[end]]:
+            end += 1
+        yield text[at:end]
         at = end
+    yield text[at:]
+
+
+class WordMemo(dict):
+    """Remembers ``work(word)`` for short words, which recur; starts anew when it is full."""
+
+    def __init__(self, work, limit: int = 600_000):
+        super().__init__()
+        self.work, self.limit = work, limit
+
+    def __missing__(self, word):
+        value = self.work(word)
+        if len(word) <= 64:
+            if len(self) >= self.limit:
+                self.clear()
+            self[word] = value
+        return value
+
+
+class WordCodes:
+    """Codes texts word by word, for codes in which a word's ids do not depend on its neighbours.
+
+    ``split`` cuts a text into words and ``encode`` maps a list of distinct
+    words to their ids as little-endian 32-bit integers. Words recur, so
+    their codes are remembered, ``limit`` of them at most.
+    """
+
+    def __init__(self, split: Callable[[bytes], list[bytes]], encode: Callable[[list[bytes]], list[bytes]], limit: int = 600_000):
+        self.split, self.encode, self.limit = split, encode, limit
+        self.known: dict[bytes, bytes] = {}
+
+    def _codes(self, texts: list[list[bytes]]) -> list[bytes]:
+        new = set().union(*texts).difference(self.known)
+        if len(self.known) + len(new) > self.limit:
+            self.known = {}
+            new = set().union(*texts)
+        words = list(new)
+        self.known.update(zip(words, self.encode(words), strict=True))
+        return [b"".join(map(self.known.__getitem__, words)) for words in texts]
+
+    def __call__(self, texts: list[bytes]) -> Iterator[bytes]:
+        for group in groups(texts):
+            if len(group[0]) > SLICE_BYTES:
+                yield b"".join(self._codes([self.split(part)])[0] for part in slices(group[0]))
+            else:
+                yield from self._codes([self.split(text) for text in group])
