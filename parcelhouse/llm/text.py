@@ -36,23 +36,25 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _tables() -> tuple[np.ndarray, np.ndarray]:
-    byte = np.arange(256, dtype=np.uint64)
-    upper = (byte >= ord("A")) & (byte <= ord("Z"))
-    inside = np.ones(256, bool)
-    inside[list(_SPACES)] = False
-    return mix(np.where(upper, byte + np.uint64(32), byte) + np.uint64(1)), inside
-
-
-_BYTE, _INSIDE = _tables()
+_CODES = np.arange(256)
+LOWER = np.where((_CODES >= ord("A")) & (_CODES <= ord("Z")), _CODES + 32, _CODES).astype(np.uint8)
+_BYTE = mix(LOWER.astype(np.uint64) + np.uint64(1))
+# Bytes that belong to words: all but white space, or letters, digits and non-ASCII only.
+NO_SPACE = ~np.isin(_CODES, list(_SPACES))
+ALPHANUMERIC = (_CODES >= 128) | np.array([chr(c).isalnum() for c in _CODES])
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _POWERS = np.cumprod(np.full(4096, _BASE))
 
 
-def _hash_slice(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    inside = _INSIDE[codes]
+def word_places(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and lengths of the runs of True."""
     edges = np.flatnonzero(np.diff(np.concatenate(([False], inside, [False])).view(np.int8)))
-    starts, lengths = edges[0::2], edges[1::2] - edges[0::2]
+    return edges[0::2], edges[1::2] - edges[0::2]
+
+
+def _hash_slice(codes: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    inside = in_word[codes]
+    starts, lengths = word_places(inside)
     if not len(starts):
         return np.empty(0, np.uint64), starts
     first = np.cumsum(lengths) - lengths
@@ -63,17 +65,17 @@ def _hash_slice(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return mix(sums + lengths.astype(np.uint64)), starts
 
 
-def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(text: bytes, in_word: np.ndarray = NO_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hash and start of every word, hashed about a megabyte at a time to bound memory."""
     codes = np.frombuffer(text, np.uint8)
     if len(codes) <= SLICE_BYTES:
-        return _hash_slice(codes)
+        return _hash_slice(codes, in_word)
     hashes, starts, at = [], [], 0
     while at < len(codes):
         end = min(len(codes), at + SLICE_BYTES)
-        while end < len(codes) and _INSIDE[codes[end]]:
+        while end < len(codes) and in_word[codes[end]]:
             end += 1
-        h, s = _hash_slice(codes[at:end])
+        h, s = _hash_slice(codes[at:end], in_word)
         hashes.append(h)
         starts.append(s + at)
         at = end
@@ -92,10 +94,10 @@ def groups(texts: list[bytes]) -> Iterator[list[bytes]]:
         at = end
 
 
-def hashed_texts(texts: list[bytes]) -> Iterator[np.ndarray]:
+def hashed_texts(texts: list[bytes], in_word: np.ndarray = NO_SPACE) -> Iterator[np.ndarray]:
     """The word hashes of each text, many short texts hashed in one go."""
     for group in groups(texts):
-        hashes, starts = word_hashes(b"\n".join(group))
+        hashes, starts = word_hashes(b"\n".join(group), in_word)
         ends = np.cumsum([len(t) + 1 for t in group])
         yield from np.split(hashes, np.searchsorted(starts, ends)[:-1])
 
@@ -105,7 +107,7 @@ def slices(text: bytes, size: int = SLICE_BYTES) -> Iterator[bytes]:
     at = 0
     while len(text) - at > size:
         end = at + size
-        while end < len(text) and _INSIDE[text[end]]:
+        while end < len(text) and NO_SPACE[text[end]]:
             end += 1
         yield text[at:end]
         at = end
