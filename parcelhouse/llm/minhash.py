@@ -208,3 +208,13 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate components of the whole ``documents`` table at similarity 0.85."""
     return near_duplicates(read_table(spark, folder, "documents"), percent=85)
+
+
+def without_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each component left, the one with the smallest ``doc_id``.
+
+    One row stays of those that repeat an id, and rows without an id stay.
+    """
+    rejected = near_duplicates(docs, percent).filter(~F.col("kept")).select("doc_id")
+    kept = docs.filter("doc_id IS NOT NULL").join(rejected, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return kept.select(docs.columns).unionByName(docs.filter("doc_id IS NULL"))
