@@ -107,7 +107,7 @@ def best_two_fit(lengths: np.ndarray, limit: int) -> list[list[int]]:
     return sequences
 
 
-def _packed(limit: int, group: pa.Table) -> pa.Table:
+def _place(group: pa.Table, limit: int) -> pa.Table:
     group = group.sort_by([("length", "ascending"), ("doc_id", "ascending"), ("piece", "ascending")])
     lengths = group["length"].to_numpy()
     following = np.searchsorted(lengths, np.arange(limit + 1)).tolist()  # the next unplaced row of each length
@@ -131,7 +131,11 @@ def pack_pieces(pieces: DataFrame, limit: int = 2048) -> DataFrame:
     count = max(1, -(-kept.count() // GROUP_PIECES))
     fields = StructType([*kept.schema.fields, StructField("sequence_id", LongType()), StructField("offset", LongType())])
     grouped = kept.withColumn(_GROUP, F.pmod(F.xxhash64("doc_id", "piece"), F.lit(count)))
-    return grouped.groupBy(_GROUP).applyInArrow(partial(_packed, limit), fields)
+
+    def place(group: pa.Table) -> pa.Table:
+        return _place(group, limit)
+
+    return grouped.groupBy(_GROUP).applyInArrow(place, fields)
 
 
 def packed_sequences(pieces: DataFrame, limit: int = 2048) -> DataFrame:

@@ -126,7 +126,9 @@ class PieceModel:
         return text.decode("utf-8", "replace")[1:] if text[:1] == b" " else text.decode("utf-8", "replace")
 
 
-model = cache(PieceModel)
+@cache
+def piece_model(path: str) -> PieceModel:
+    return PieceModel(path)
 
 
 def piece_ids(text: str | Column, path: str) -> Column:
@@ -134,7 +136,7 @@ def piece_ids(text: str | Column, path: str) -> Column:
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array(model(path).encode(texts.to_pylist()), pa.binary())
+        return pa.array(piece_model(path).encode(texts.to_pylist()), pa.binary())
 
     column = F.col(text) if isinstance(text, str) else text
     return encode.asNondeterministic()(F.coalesce(column.cast("string"), F.lit("")).cast("binary"))
@@ -145,7 +147,7 @@ def piece_text(ids: str | Column, path: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.array(map(model(path).decode, ids.to_pylist()), pa.string())
+        return pa.array(map(piece_model(path).decode, ids.to_pylist()), pa.string())
 
     return decode(F.coalesce(ids, F.lit(b"")))
 

@@ -101,7 +101,9 @@ class TokenCounter:
         return sum(sum(map(self.of_word.__getitem__, part.split())) for part in slices(text))
 
 
-counter = cache(TokenCounter)
+@cache
+def counter(path: str) -> TokenCounter:
+    return TokenCounter(path)
 
 
 def _counts(path: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
