@@ -13,8 +13,8 @@ work. Documents whose signatures agree on a band are candidates:
 1. Each band group checks its members against its smallest id. That is linear in
    the group and already connects nearly every family of near copies.
 2. Where a group still spans several components, its signatures are compared
-   in blocks inside the tasks. Only pairs from different components whose
-   signatures agree well enough leave a task, each from the first band they share.
+   in blocks inside the tasks, each pair in the first band it shares. Where they agree
+   well enough, the full sets decide, and only links leave the task.
 
 Every link is confirmed on the full sets with ``100 * common >= percent * union``.
 With 26 bands of 6, a pair at similarity 0.85 shares no band with a chance of 5 in a million.
@@ -95,28 +95,42 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array([at]), pa.ListArray.from_arrays([0, len(shingles)], shingles)], ["doc_id", "shingles"])
 
 
-def _probable_links(percent: int):
-    """Pairs of two blocks that lie in different components and agree about as a link would."""
+def _block(block: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Ids, components, signatures and sets of a block's members."""
+    members = block.values
+    signatures = np.frombuffer(b"".join(members.field("signature").to_pylist()), np.uint32)
+    sets = [s.values.to_numpy() for s in members.field("shingles")]
+    return members.field("id").to_numpy(), members.field("component").to_numpy(), signatures.reshape(len(members), -1), sets
+
+
+def _links_between_blocks(percent: int):
+    """Links between members of two blocks that lie in different components.
+
+    Signatures pick the pairs that agree about as a link would, and the full sets decide.
+    """
     similar = percent / 100
     coordinates = BANDS * BAND_ROWS
     least = coordinates * (similar - _SLACK * (similar * (1 - similar) / coordinates) ** 0.5)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                left, right = row["left_block"], row["right_block"]
-                a, b = (np.frombuffer(b"".join(m["signature"] for m in side), np.uint32).reshape(len(side), -1) for side in (left, right))
-                ids_b, of_b = (np.array([m[k] for m in right]) for k in ("id", "component"))
-                found_a, found_b = [], []
-                for i, m in enumerate(left):
+            for row in range(batch.num_rows):
+                ids_a, of_a, a, sets_a = _block(batch["left_block"][row])
+                ids_b, of_b, b, sets_b = _block(batch["right_block"][row])
+                band, same, found = batch["band"][row].as_py(), batch["same"][row].as_py(), []
+                for i in range(len(ids_a)):
                     agree = a[i] == b
-                    bands = agree.reshape(len(b), BANDS, BAND_ROWS).all(axis=2)
-                    hit = (bands.argmax(axis=1) == row["band"]) & (of_b != m["component"]) & (agree.sum(axis=1) >= least)
-                    if row["same"]:
-                        hit &= ids_b > m["id"]
-                    found_b.extend(ids_b[hit].tolist())
-                    found_a.extend([m["id"]] * int(hit.sum()))
-                yield pa.record_batch([pa.array(found_a, pa.int64()), pa.array(found_b, pa.int64())], ["a", "b"])
+                    hit = (of_b != of_a[i]) & (agree.sum(axis=1) >= least)
+                    if same:
+                        hit &= ids_b > ids_a[i]
+                    for j in np.flatnonzero(hit):
+                        if agree[j].reshape(BANDS, BAND_ROWS).all(axis=1).argmax() != band:
+                            continue  # compared where the two first share a band
+                        common = len(np.intersect1d(sets_a[i], sets_b[j], assume_unique=True))
+                        if 100 * common >= percent * (len(sets_a[i]) + len(sets_b[j]) - common):
+                            found.append((ids_a[i], ids_b[j]))
+                left, right = zip(*found, strict=True) if found else ((), ())
+                yield pa.record_batch([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["a", "b"])
 
     return compare
 
@@ -185,18 +199,18 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     blocks = materialize(
         labelled.join(open_groups, ["band", "value"])
         .join(worded.select(F.col("doc_id").alias("id"), "signature"), "id")
+        .join(sets.withColumnRenamed("doc_id", "id"), "id")
         .groupBy("band", "value", "blocks", part.alias("part"))
-        .agg(F.collect_list(F.struct("id", "component", "signature")).alias("block"))
+        .agg(F.collect_list(F.struct("id", "component", "signature", "shingles")).alias("block"))
     )
     left = blocks.select("band", "value", F.col("part").alias("i"), F.col("block").alias("left_block"), F.explode(F.sequence("part", F.col("blocks") - 1)).alias("j"))
     right = blocks.select("band", "value", F.col("part").alias("j"), F.col("block").alias("right_block"))
-    likely = (
+    more = (
         left.join(right, ["band", "value", "j"])
         .select("band", (F.col("i") == F.col("j")).alias("same"), "left_block", "right_block")
-        .mapInArrow(_probable_links(percent), "a long, b long")
-        .distinct()
+        .mapInArrow(_links_between_blocks(percent), "a long, b long")
     )
-    labels = _components(links.unionByName(_confirmed(likely, sets, percent)))
+    labels = _components(links.unionByName(more))
 
     return (
         firsts.join(labels.withColumnRenamed("node", "first_id"), "first_id", "left")
