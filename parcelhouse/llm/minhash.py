@@ -196,7 +196,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     split = labelled.groupBy("band", "value").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"))
     open_groups = split.filter("low < high").select("band", "value", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     part = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    blocks = materialize(
+    blocks = (
         labelled.join(open_groups, ["band", "value"])
         .join(worded.select(F.col("doc_id").alias("id"), "signature"), "id")
         .join(sets.withColumnRenamed("doc_id", "id"), "id")

@@ -53,8 +53,12 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     raw = spark.read.option("lineSep", _END + _START).text(folder)
     # Only byte-wise string functions, so that damaged text is hashed as it is.
     opened = F.when(F.col("value").startswith(_START), F.expr(f"substring(value, {len(_START) + 1})")).otherwise(F.col("value"))
-    closed = F.when(F.col("opened").endswith(_END), F.expr("substring(opened, 1, length(opened) - 4)")).otherwise(F.col("opened"))
-    head = F.regexp_extract(F.substring("content", 1, 2048), r"(?i)WARC-Record-ID: <urn:([^>\r\n]*)>", 1)
+    head = F.substring_index("opened", _END, 1)
+    declared = F.regexp_extract(head, r"(?i)Content-Length: *(\d+)", 1).try_cast("long")
+    # The last record of an archive still has its closing line ends, four bytes more than it declares.
+    closes = F.octet_length("opened") - F.octet_length(head) - declared == 2 * len(_END)
+    closed = F.when(closes, F.expr("substring(opened, 1, length(opened) - 4)")).otherwise(F.col("opened"))
+    record_id = F.regexp_extract(F.substring_index("content", _END, 1), r"(?i)WARC-Record-ID: <urn:([^>\r\n]*)>", 1)
     parts = (
         raw.select(
             F.col("archive").cast("string").alias("archive"),
@@ -66,7 +70,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
             "archive",
             "place",
             F.octet_length("content").cast("long").alias("length"),
-            F.nullif(head, F.lit("")).alias("record_id"),
+            F.nullif(record_id, F.lit("")).alias("record_id"),
             F.sha2(F.col("content").cast("binary"), 256).alias("digest"),
         )
     )
