@@ -55,9 +55,7 @@ def dense_rank_large(
     lead = order[0]
     if cuts is None:
         cuts = range_cuts(df, lead, ranges)
-    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
-    if len(splits) < 3:
-        return dense_rank_small(df, order, key, start)
+    splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
     ranged = Bucketizer(
         splits=splits, inputCol="__key_lead", outputCol=_RANGE, handleInvalid="keep"
     ).transform(df.withColumn("__key_lead", F.col(lead).cast("double"))).drop("__key_lead")
@@ -77,7 +75,7 @@ def dense_rank_large(
 def range_cuts(df: DataFrame, col: str, ranges: int | None = None) -> list[float]:
     """Boundaries that cut ``col`` into about ``ranges`` equally filled ranges."""
     if ranges is None:
-        ranges = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+        ranges = max(8, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
     probs = [i / ranges for i in range(1, ranges)]
     return sorted(set(q for q in df.approxQuantile(col, probs, 1.0 / (10 * ranges)) if q is not None))
 

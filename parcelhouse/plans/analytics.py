@@ -19,9 +19,8 @@ EARTH_RADIUS_KM = 6371.0088
 
 def town_name_standardize(sales_raw: DataFrame, housing_raw: DataFrame) -> DataFrame:
     """Each raw town spelling of sales and housing with its cleaned name and row count."""
-    from parcelhouse.plans.staging import detokenize_sales
     parts = [
-        (detokenize_sales(sales_raw).select("town"), "sales"),
+        (sales_raw.select("town"), "sales"),
         (housing_raw.select("town"), "housing"),
     ]
     out = None
@@ -63,7 +62,7 @@ def housing_standardized_match(w: Warehouse, housing_raw: DataFrame) -> DataFram
 
 def repaired_financials(w: Warehouse) -> DataFrame:
     """Ratios filled from assessed value over price, with money and mismatch flags."""
-    s = w.sales
+    s = w.numbered_sale_rows
     computed = F.when(
         F.col("sales_amount") != 0, round_half_up(F.try_divide("assessed_value", "sales_amount"), 4)
     ).try_cast(RATIO)
@@ -119,7 +118,7 @@ def _change_pct(cur: str, prior: str) -> F.Column:
 
 def assessment_trends(w: Warehouse) -> DataFrame:
     """Mean assessed value per town and year, with change from the previous year."""
-    e = enriched_sales(w).filter(F.col("town_name").isNotNull() & F.col("year").isNotNull())
+    e = enriched_sales(w, numbered=False).filter(F.col("town_name").isNotNull() & F.col("year").isNotNull())
     g = e.groupBy("town_name", "year").agg(
         F.try_divide(F.sum("assessed_value"), F.count("assessed_value")).cast("double").alias("average_assessed_value")
     )
@@ -175,7 +174,7 @@ def unemployment_rate_dynamic(unemployment_raw: DataFrame, labor_raw: DataFrame)
 
 def undervalued_share_by_town_year(w: Warehouse) -> DataFrame:
     """Share of each town's yearly sales in each market value category."""
-    e = enriched_sales(w).filter(F.col("town_name").isNotNull() & F.col("year").isNotNull())
+    e = enriched_sales(w, numbered=False).filter(F.col("town_name").isNotNull() & F.col("year").isNotNull())
     cat = F.col("market_value_category")
     return e.groupBy("town_name", "year").agg(
         F.count(F.lit(1)).cast("long").alias("total_transactions"),
@@ -187,7 +186,7 @@ def undervalued_share_by_town_year(w: Warehouse) -> DataFrame:
 
 def town_median_price_yoy(w: Warehouse) -> DataFrame:
     """Exact median sale price per town and year, with change from the previous year."""
-    e = enriched_sales(w).filter(F.col("town_name").isNotNull() & F.col("year").isNotNull())
+    e = enriched_sales(w, numbered=False).filter(F.col("town_name").isNotNull() & F.col("year").isNotNull())
     med = exact_percentiles(e, ["town_name", "year"], "sales_amount", {"median_price": 0.5}, count_name="sales")
     return _prior_year(med, "town_name", "median_price", "prior_median").select(
         "town_name", "year", "sales", "median_price", "prior_median",
@@ -197,9 +196,9 @@ def town_median_price_yoy(w: Warehouse) -> DataFrame:
 
 def hot_cold_towns(w: Warehouse, year: int | None = None, k: int = 10) -> DataFrame:
     """Towns whose sales count grew (hot) or fell (cold) most from year Y-1 to Y."""
-    e = enriched_sales(w).filter(F.col("town_name").isNotNull())
+    e = enriched_sales(w, numbered=False).filter(F.col("town_name").isNotNull())
     if year is None:
-        year = w.sales.join(w["dim_date"], "date_recorded_id").agg(F.max("year")).first()[0]
+        year = w.sale_rows.join(w["dim_date"], "date_recorded_id").agg(F.max("year")).first()[0]
     if year is None:
         return e.sparkSession.createDataFrame(
             [], "list string, position int, town_name string, sales_y bigint, sales_prior bigint, growth double"
@@ -221,33 +220,22 @@ def hot_cold_towns(w: Warehouse, year: int | None = None, k: int = 10) -> DataFr
     return out
 
 
-def approx_distinct_addresses_by_town(sales_staged: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Distinct address texts per town: a HyperLogLog++ estimate, exact for small towns.
+def approx_distinct_addresses_by_town(sales_staged: DataFrame, lg_size: int = 16) -> DataFrame:
+    """Distinct address texts per town from a theta sketch of up to ``2**lg_size`` addresses.
 
-    The sketch (relative error ``rsd``) is merged map-side, so only sketches
-    cross the network. Towns whose estimate is under ``exact_below`` are
-    recounted exactly by a two-level distinct over their own rows, so small
-    counts carry no sketch error.
+    Sketches are merged map-side, so only they cross the network. A sketch counts exactly until it is
+    full; beyond that its relative standard error is ``2**(-lg_size / 2)``.
     """
-    s = sales_staged.filter(F.col("town").isNotNull() & F.col("address").isNotNull()).select("town", "address")
-    est = s.groupBy("town").agg(
-        F.count(F.lit(1)).cast("long").alias("exact_rows"),
-        F.approx_count_distinct("address", rsd).cast("double").alias("sketch"),
-    )
-    small = est.filter(F.col("sketch") < exact_below).select("town")
-    exact = (
-        s.join(small, "town", "left_semi")
-        .select("town", "address").distinct()
-        .groupBy("town").agg(F.count(F.lit(1)).cast("double").alias("exact"))
-    )
-    return est.join(exact, "town", "left").select(
-        "town", "exact_rows", F.coalesce("exact", "sketch").alias("estimated_addresses")
+    s = sales_staged.filter(F.col("town").isNotNull() & F.col("address").isNotNull())
+    sketch = F.theta_sketch_estimate(F.theta_sketch_agg("address", lg_size))
+    return s.groupBy("town").agg(
+        F.count(F.lit(1)).cast("long").alias("exact_rows"), sketch.cast("double").alias("estimated_addresses")
     )
 
 
 def approx_price_quantiles_by_town_year(w: Warehouse, accuracy: int = 10000) -> DataFrame:
     """Quartiles of sale price per town and year from a mergeable quantile sketch."""
-    e = enriched_sales(w).filter(
+    e = enriched_sales(w, numbered=False).filter(
         F.col("town_name").isNotNull() & F.col("year").isNotNull() & F.col("sales_amount").isNotNull()
     )
     q = F.percentile_approx("sales_amount", [0.25, 0.5, 0.75], accuracy)

@@ -20,20 +20,20 @@ from parcelhouse.schemas import MONEY_SUM
 DEFAULT_LABOR_FORCE = 1_900_000
 
 
-def enriched_sales(w: Warehouse) -> DataFrame:
-    """Every sale with its date, address, town and property type attributes."""
+def enriched_sales(w: Warehouse, numbered: bool = True) -> DataFrame:
+    """Every sale with its date, address, town and property type attributes.
+
+    ``numbered=False`` leaves ``transaction_id`` out and saves the work of numbering.
+    """
     dates = w["dim_date"].select("date_recorded_id", "full_date", "year", "quarter", "month", "day")
-    addr = w["dim_address"].select("address_id", "address", "latitude", "longitude", "town_id")
-    towns = w["dim_town"]
-    types = w["dim_property_type"]
     e = (
-        w.sales.join(dates, "date_recorded_id", "left")
-        .join(addr, "address_id", "left")
-        .join(towns, "town_id", "left")
-        .join(types, "property_type_id", "left")
+        (w.numbered_sale_rows if numbered else w.sale_rows)
+        .join(dates, "date_recorded_id", "left")
+        .join(w["dim_town"], "town_id", "left")
+        .join(w["dim_property_type"], "property_type_id", "left")
     )
     return e.select(
-        "transaction_id", "serial_number", "full_date", "year", "quarter", "month", "day",
+        *(["transaction_id"] if numbered else []), "serial_number", "full_date", "year", "quarter", "month", "day",
         "address", "latitude", "longitude", "town_name", "type",
         "assessed_value", "sales_amount", "sales_ratio",
         market_value_category("sales_ratio").alias("market_value_category"),
@@ -72,16 +72,16 @@ def sales_measures_by(enriched: DataFrame, by: Sequence[str], where: Column | No
 
 
 def sales_measures_by_town_year(w: Warehouse) -> DataFrame:
-    return sales_measures_by(enriched_sales(w), ["town_name", "year"])
+    return sales_measures_by(enriched_sales(w, numbered=False), ["town_name", "year"])
 
 
 def sales_measures_by_property_type(w: Warehouse) -> DataFrame:
-    return sales_measures_by(enriched_sales(w), ["type", "year", "quarter"])
+    return sales_measures_by(enriched_sales(w, numbered=False), ["type", "year", "quarter"])
 
 
 def sales_measures_by_market_category(w: Warehouse, types: Sequence[str] | None = None) -> DataFrame:
     where = F.col("type").isin(*types) if types else None
-    return sales_measures_by(enriched_sales(w), ["market_value_category", "year"], where)
+    return sales_measures_by(enriched_sales(w, numbered=False), ["market_value_category", "year"], where)
 
 
 def unemployment_by_date(w: Warehouse) -> DataFrame:
@@ -141,7 +141,7 @@ def housing_measures_by_town(w: Warehouse) -> DataFrame:
 def warehouse_measure_totals(w: Warehouse, labor_force: float = DEFAULT_LABOR_FORCE) -> DataFrame:
     """All twelve measures, each over its own whole fact, in one row."""
     parts = [
-        w.sales.agg(*exact_sales_measures()),
+        w.sale_rows.agg(*exact_sales_measures()),
         w["fact_unemployment_rate"].agg(*unemployment_measures(labor_force)),
         w["fact_household_debt"].agg(*debt_measures()),
         w["fact_affordable_housing"].agg(*housing_measures()),
@@ -155,7 +155,7 @@ def warehouse_measure_totals(w: Warehouse, labor_force: float = DEFAULT_LABOR_FO
 
 
 def _sales_by_date(w: Warehouse) -> DataFrame:
-    return w.sales.join(w["dim_date"], "date_recorded_id", "left")
+    return w.sale_rows.join(w["dim_date"], "date_recorded_id", "left")
 
 
 def drill_across_by_year(w: Warehouse) -> DataFrame:
@@ -193,8 +193,7 @@ def drill_across_by_town_year(w: Warehouse) -> DataFrame:
     """Sales (town through the address) beside housing per town and year."""
     by = ["town_name", "year"]
     sales = (
-        w.sales.join(w["dim_date"].select("date_recorded_id", "year"), "date_recorded_id", "left")
-        .join(w["dim_address"].select("address_id", "town_id"), "address_id", "left")
+        w.sale_rows.join(w["dim_date"].select("date_recorded_id", "year"), "date_recorded_id", "left")
         .join(w["dim_town"], "town_id", "left")
     )
     housing = housing_by_date(w).join(w["dim_town"], "town_id", "left")
@@ -212,7 +211,7 @@ def sales_by_date_spine(w: Warehouse) -> DataFrame:
     """Every (year, month) of the date dimension with its sales; empty months give 0."""
     months = w["dim_date"].select("year", "month").distinct()
     sales = (
-        w.sales.join(w["dim_date"], "date_recorded_id")
+        w.sale_rows.join(w["dim_date"], "date_recorded_id")
         .groupBy("year", "month")
         .agg(
             F.count(F.lit(1)).cast("long").alias("total_transactions"),
@@ -229,7 +228,7 @@ def sales_time_buckets(w: Warehouse, grain: str = "week", start: str | None = No
     """Dated sales per calendar bucket (weeks start on Monday), within an optional range."""
     if grain not in GRAINS:
         raise ValueError(f"grain must be one of {GRAINS}")
-    dated = w.sales.join(w["dim_date"].select("date_recorded_id", "full_date"), "date_recorded_id")
+    dated = w.sale_rows.join(w["dim_date"].select("date_recorded_id", "full_date"), "date_recorded_id")
     if start is not None:
         dated = dated.filter(F.col("full_date") >= F.to_date(F.lit(start)))
     if end is not None:
@@ -249,8 +248,7 @@ def sales_by_town_snowflake(w: Warehouse) -> DataFrame:
     """Dated sales per town (through the address) and year, exact mean to cents."""
     from parcelhouse.functions.cleaning import exact_mean
     s = (
-        w.sales.join(w["dim_date"].select("date_recorded_id", "year"), "date_recorded_id")
-        .join(w["dim_address"].select("address_id", "town_id"), "address_id")
+        w.sale_rows.join(w["dim_date"].select("date_recorded_id", "year"), "date_recorded_id")
         .join(w["dim_town"], "town_id")
     )
     total = F.sum("sales_amount")

@@ -68,7 +68,7 @@ def repeat_sale_pairs(staged: DataFrame, properties: DataFrame) -> DataFrame:
 
 def _usable_pairs(raw: DataFrame, staged: DataFrame, pairs: DataFrame, min_price: float) -> DataFrame:
     """Market-to-market pairs over a positive span, both prices at least ``min_price``."""
-    market = detokenize_sales(raw).select("src_seq", F.col("non_use_code").isNull().alias("market"))
+    market = raw.select("src_seq", F.col("non_use_code").isNull().alias("market"))
     sale = staged.select("src_seq", "town", "sale_date", "sale_amount").join(market, "src_seq")
     cur = sale.select("src_seq", clean_town("town").alias("town"), F.year("sale_date").alias("year"), F.col("sale_amount").alias("p1"),
                       F.col("market").alias("m1"))

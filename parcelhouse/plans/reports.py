@@ -29,10 +29,10 @@ def table_row_counts(w: Warehouse) -> DataFrame:
 
 def missing_key_audit(w: Warehouse) -> DataFrame:
     """Sales whose date, address or property type key is NULL (0 when none)."""
-    s = w.sales
+    s = w.sale_rows
     return s.agg(
         F.count_if(F.col("date_recorded_id").isNull()).cast("long").alias("missing_dates"),
-        F.count_if(F.col("address_id").isNull()).cast("long").alias("missing_addresses"),
+        F.count_if(F.col("address").isNull()).cast("long").alias("missing_addresses"),
         F.count_if(F.col("property_type_id").isNull()).cast("long").alias("missing_property_types"),
     )
 
@@ -48,7 +48,7 @@ def _money_measures(amount: str = "sales_amount") -> list:
 
 def yearly_sales(w: Warehouse) -> DataFrame:
     """Count, exact mean price and volume of dated sales per year, newest first."""
-    dated = w.sales.join(w["dim_date"], "date_recorded_id")
+    dated = w.sale_rows.join(w["dim_date"], "date_recorded_id")
     return (
         dated.groupBy("year")
         .agg(*_money_measures())
@@ -58,10 +58,8 @@ def yearly_sales(w: Warehouse) -> DataFrame:
 
 
 def sales_through_town(w: Warehouse) -> DataFrame:
-    """Sales joined through their address to its town (snowflake); unmatched rows drop."""
-    return w.sales.join(w["dim_address"].select("address_id", "town_id"), "address_id").join(
-        w["dim_town"], "town_id"
-    )
+    """Sales whose address lies in a known town, with the town's name."""
+    return w.sale_rows.join(w["dim_town"], "town_id")
 
 
 def top_towns(w: Warehouse, k: int = 5) -> DataFrame:
@@ -77,7 +75,7 @@ def top_towns(w: Warehouse, k: int = 5) -> DataFrame:
 def top_sales_ratios(w: Warehouse, k: int = 10) -> DataFrame:
     """The ``k`` sales with the highest ratio, NULL ratios last, ties by id."""
     order = [F.desc_nulls_last("sales_ratio"), F.asc("transaction_id")]
-    top = w.sales.select("transaction_id", "assessed_value", "sales_amount", "sales_ratio").orderBy(*order).limit(k)
+    top = w.numbered_sale_rows.select("transaction_id", "assessed_value", "sales_amount", "sales_ratio").orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"), "*").orderBy("position")
 
 
@@ -98,7 +96,7 @@ def with_market_category(sales: DataFrame) -> DataFrame:
 def market_value_categories(w: Warehouse) -> DataFrame:
     """Sales counted per market value category of their stored ratio."""
     return (
-        with_market_category(w.sales)
+        with_market_category(w.sale_rows)
         .groupBy("market_value_category")
         .agg(F.count(F.lit(1)).cast("long").alias("total_transactions"))
     )

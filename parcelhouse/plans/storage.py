@@ -19,6 +19,11 @@ from parcelhouse.sources.csv import bind_by_header, read_csv_text, text_by_heade
 LOAD_ORDER = (*DIMENSIONS, *FACTS)
 
 
+# The exact points of the address dimension, by which an append recognises stored addresses.
+ADDRESS_POINTS = "address_points"
+POINT_SCHEMA = "address_id long, longitude double, latitude double"
+
+
 def _path(root: str, table: str) -> str:
     return os.path.join(root, table)
 
@@ -52,6 +57,7 @@ def write_warehouse(w: Warehouse, root: str, strict_text: bool = False) -> DataF
     I.assert_sound(tables, strict_text)
     for t in LOAD_ORDER:
         tables[t].write.mode("overwrite").parquet(_path(root, t))
+    _points(w.address_keys).write.mode("overwrite").parquet(_path(root, ADDRESS_POINTS))
     return table_summary(read_warehouse(w.sales.sparkSession, root))
 
 
@@ -73,10 +79,8 @@ def create_warehouse(spark: SparkSession, root: str) -> None:
     """Create the eight typed tables, empty, where they do not exist yet."""
     for t in LOAD_ORDER:
         p = _path(root, t)
-        try:
-            spark.read.parquet(p).limit(0).collect()
-        except Exception:
-            spark.createDataFrame([], WAREHOUSE[t]).write.mode("ignore").parquet(p)
+        spark.createDataFrame([], WAREHOUSE[t]).write.mode("ignore").parquet(p)
+    spark.createDataFrame([], POINT_SCHEMA).write.mode("ignore").parquet(_path(root, ADDRESS_POINTS))
 
 
 def load_csv(spark: SparkSession, csv_root: str, root: str, multiline: bool = True,
@@ -100,6 +104,9 @@ def load_csv(spark: SparkSession, csv_root: str, root: str, multiline: bool = Tr
         raise ValueError(f"load refused, nothing appended: {[r.table_name for r in problems]}")
     for t in LOAD_ORDER:
         new[t].write.mode("append").parquet(_path(root, t))
+    # An export holds rounded points only; these are then the points by which an append knows the address.
+    loaded = new["dim_address"].select("address_id", *(F.col(c).cast("double").alias(c) for c in ("longitude", "latitude")))
+    loaded.write.mode("append").parquet(_path(root, ADDRESS_POINTS))
     after = read_warehouse(spark, root)
     return reduce(DataFrame.unionByName, [
         after[t].agg(F.count(F.lit(1)).cast("long").alias("total_rows")).select(F.lit(t).alias("table_name"), "total_rows")
@@ -112,8 +119,14 @@ def _next_keys(members: DataFrame, order: list[str], key: str, stored_max: int,
     return rank(members, order, key, start=stored_max + 1)
 
 
-def _max_key(df: DataFrame, key: str) -> int:
-    return df.agg(F.max(key)).first()[0] or 0
+def _max_key(df: DataFrame, key: str, none: int = 0) -> int:
+    """Largest stored key, or ``none`` for an empty table."""
+    largest = df.agg(F.max(key)).first()[0]
+    return none if largest is None else largest
+
+
+def _points(addresses: DataFrame) -> DataFrame:
+    return addresses.select("address_id", F.col("_longitude").alias("longitude"), F.col("_latitude").alias("latitude"))
 
 
 def append_sales(spark: SparkSession, root: str, new_raw_sales: DataFrame) -> DataFrame:
@@ -154,19 +167,20 @@ def append_sales(spark: SparkSession, root: str, new_raw_sales: DataFrame) -> Da
     )
     dates = stored["dim_date"].unionByName(dates_add)
 
-    # Stored addresses carry rounded coordinates; match new rows on the same rounding
-    # after confirming the stored key by text, town and rounded point.
+    # Addresses differ by their exact points, which the dimension rounds; so they are looked up
+    # among the exact points stored beside it.
     with_town = sales_with_town_id(sales.filter(F.col("address").isNotNull()), towns)
     groups = first_appearance(with_town, list(NULL_SAFE_ADDRESS)).withColumns({
         "lat6": F.round("latitude", 6).cast(COORD), "lon6": F.round("longitude", 6).cast(COORD),
     })
-    stored_addr = stored["dim_address"].select(
+    points = spark.read.schema(POINT_SCHEMA).parquet(_path(root, ADDRESS_POINTS))
+    stored_addr = stored["dim_address"].select("address", "town_id", "address_id").join(points, "address_id").select(
         F.col("address").alias("s_address"), F.col("town_id").alias("s_town"),
         F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lon"), F.col("address_id").alias("s_id"),
     )
     cond = (
         (F.col("address") == F.col("s_address")) & F.col("town_id").eqNullSafe(F.col("s_town"))
-        & F.col("lat6").eqNullSafe(F.col("s_lat")) & F.col("lon6").eqNullSafe(F.col("s_lon"))
+        & F.col("latitude").eqNullSafe(F.col("s_lat")) & F.col("longitude").eqNullSafe(F.col("s_lon"))
     )
     looked_up = groups.join(stored_addr, cond, "left")
     addr_add = _next_keys(looked_up.filter(F.col("s_id").isNull()), ["first_seq"], "address_id",
@@ -188,7 +202,7 @@ def append_sales(spark: SparkSession, root: str, new_raw_sales: DataFrame) -> Da
     keyed = keyed.join(types.select("property_type_id", F.col("type").alias("property_type")), "property_type", "left") \
         .join(dates.select("date_recorded_id", F.col("full_date").alias("sale_date")), "sale_date", "left")
     facts_add = dense_rank_large(keyed, ["src_seq"], "transaction_id",
-                                 start=_max_key(stored["fact_real_estate_transaction"], "transaction_id") + 1).select(
+                                 start=_max_key(stored["fact_real_estate_transaction"], "transaction_id", none=-1) + 1).select(
         "transaction_id", "serial_number", "date_recorded_id", "address_id", "property_type_id",
         "assessed_value", F.col("sale_amount").alias("sales_amount"), "sales_ratio",
     )
@@ -205,6 +219,8 @@ def append_sales(spark: SparkSession, root: str, new_raw_sales: DataFrame) -> Da
         I.foreign_key_violations(combined).select("table_name")).limit(5).collect()
     if problems:
         raise ValueError(f"append refused, nothing written: {problems}")
+    exact = materialize(addr_add.select("address_id", "longitude", "latitude"))
+    exact.write.mode("append").parquet(_path(root, ADDRESS_POINTS))
     for t in LOAD_ORDER:
         if t in additions:
             additions[t].write.mode("append").parquet(_path(root, t))

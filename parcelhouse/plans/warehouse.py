@@ -192,6 +192,27 @@ def fact_sales(
     )
 
 
+def sale_rows(sales: DataFrame, towns: DataFrame, types: DataFrame, dates: DataFrame) -> DataFrame:
+    """Staged sales with their date, type and town keys, and the address and point of the row itself.
+
+    What a sale's address record says stands on the sale too, so reports need no
+    join with the address dimension. Without an address a sale has no town or point either.
+    """
+    located = [
+        F.when(F.col("address").isNotNull(), F.col(c)).alias(c) for c in ("town_id", "latitude", "longitude")
+    ]
+    return (
+        sales_with_town_id(sales, towns)
+        .withColumns({c: F.round(c, 6).cast(COORD) for c in ("latitude", "longitude")})
+        .join(types.select("property_type_id", F.col("type").alias("property_type")), "property_type", "left")
+        .join(dates.select("date_recorded_id", F.col("full_date").alias("sale_date")), "sale_date", "left")
+        .select(
+            "src_seq", "serial_number", "date_recorded_id", "property_type_id", "address", *located,
+            "assessed_value", F.col("sale_amount").alias("sales_amount"), "sales_ratio",
+        )
+    )
+
+
 def fact_unemployment(unemployment: DataFrame, dates: DataFrame) -> DataFrame:
     """One row per staged observation with its date key; the headcount is stored as ``rate``."""
     joined = unemployment.join(
@@ -261,8 +282,8 @@ class Warehouse:
     """The eight warehouse tables, each built on first use.
 
     The staged sales are computed once and kept for the job; the town, type
-    and date dimensions are kept too and broadcast only after their row
-    count is checked; the address dimension is kept because both it and the
+    and date dimensions are kept too, and Spark broadcasts them where they
+    are small enough; the address dimension is kept because both it and the
     sales fact read it. Range boundaries for the large keys are sampled once
     from the staged sales' ``src_seq``. The facts stay lazy plans.
     """
@@ -319,6 +340,21 @@ class Warehouse:
     def address_keys(self) -> DataFrame:
         return self._get("address_keys", lambda: self._keep(dim_address(self.staged_sales, self.towns, self.cuts)))
 
+    @property
+    def sale_rows(self) -> DataFrame:
+        """Every row of the sales fact with its address, town key and point in place of the address key."""
+        if self.match != "full":
+            return self.sales.join(public_address(self.address_keys), "address_id", "left").drop("address_id")
+        return self._get("sale_rows", lambda: sale_rows(self.staged_sales, self.towns, self.types, self.dates))
+
+    @property
+    def numbered_sale_rows(self) -> DataFrame:
+        """``sale_rows`` with their ``transaction_id``."""
+        if self.match != "full":
+            return self.sale_rows
+        return self._get("numbered_sale_rows", lambda: dense_rank_large(
+            self.sale_rows, ["src_seq"], "transaction_id", start=0, cuts=self.cuts))
+
     @property
     def sales(self) -> DataFrame:
         return self["fact_real_estate_transaction"]

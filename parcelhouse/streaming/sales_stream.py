@@ -18,7 +18,7 @@ from parcelhouse.plans.staging import staged_sales
 from parcelhouse.schemas import MONEY_SUM, PROPERTY_SALES, STAGED_SALES
 
 
-def read_sales_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def read_sales_stream(spark: SparkSession, landing: str, files_per_batch: int = 100) -> DataFrame:
     """Raw sales files of ``landing`` as a stream, oldest file first."""
     return (
         spark.readStream.schema(PROPERTY_SALES)
