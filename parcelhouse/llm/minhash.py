@@ -10,10 +10,13 @@ Documents with equal sets collapse to the one with the smallest id before
 anything else, so thousands of exact copies cost one signature's worth of
 work. Documents whose signatures agree on a band are candidates:
 
-1. Each band group checks its members against its smallest id. That is linear in
-   the group and already connects nearly every family of near copies.
-2. Where a group still spans several components, its signatures are compared
-   in blocks inside the tasks, each pair in the first band it shares. Where they agree
+1. Each band group checks its members against its smallest id, which settles groups of two.
+2. Where a larger group still spans several components, the members outside its largest
+   one, its strays, are checked against a hub in that component. Each band has its own hub,
+   so a stray meets many. Both steps are linear in the group and connect nearly every
+   family of near copies, however large.
+3. The strays left are compared with all members of their groups, in blocks inside the
+   tasks, each pair in the first band it shares. Where signatures agree
    well enough, the full sets decide, and only links leave the task.
 
 Every link is confirmed on the full sets with ``100 * common >= percent * union``.
@@ -104,9 +107,10 @@ def _block(block: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray, li
 
 
 def _links_between_blocks(percent: int):
-    """Links between members of two blocks that lie in different components.
+    """Links from the strays of a block to the members of another that lie in different components.
 
     Signatures pick the pairs that agree about as a link would, and the full sets decide.
+    One link to each component is enough for a stray.
     """
     similar = percent / 100
     coordinates = BANDS * BAND_ROWS
@@ -115,20 +119,19 @@ def _links_between_blocks(percent: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                ids_a, of_a, a, sets_a = _block(batch["left_block"][row])
-                ids_b, of_b, b, sets_b = _block(batch["right_block"][row])
-                band, same, found = batch["band"][row].as_py(), batch["same"][row].as_py(), []
+                ids_a, of_a, a, sets_a = _block(batch["strays"][row])
+                ids_b, of_b, b, sets_b = _block(batch["members"][row])
+                band, found = batch["band"][row].as_py(), []
                 for i in range(len(ids_a)):
                     agree = a[i] == b
-                    hit = (of_b != of_a[i]) & (agree.sum(axis=1) >= least)
-                    if same:
-                        hit &= ids_b > ids_a[i]
-                    for j in np.flatnonzero(hit):
-                        if agree[j].reshape(BANDS, BAND_ROWS).all(axis=1).argmax() != band:
+                    reached = {of_a[i]}
+                    for j in np.flatnonzero((of_b != of_a[i]) & (agree.sum(axis=1) >= least)):
+                        if of_b[j] in reached or agree[j].reshape(BANDS, BAND_ROWS).all(axis=1).argmax() != band:
                             continue  # compared where the two first share a band
                         common = len(np.intersect1d(sets_a[i], sets_b[j], assume_unique=True))
                         if 100 * common >= percent * (len(sets_a[i]) + len(sets_b[j]) - common):
                             found.append((ids_a[i], ids_b[j]))
+                            reached.add(of_b[j])
                 left, right = zip(*found, strict=True) if found else ((), ())
                 yield pa.record_batch([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["a", "b"])
 
@@ -154,6 +157,35 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(edges)
 
 
+def _open_groups(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members of all groups of three or more that span several components.
+
+    Adds ``component``, the group's largest component ``main`` with a member ``hub`` of
+    it, and the numbers of members and of strays outside ``main``.
+    """
+    labelled = members.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    parts = labelled.groupBy("band", "value", "component").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct(F.xxhash64("band", "id").alias("turn"), "id"))["id"].alias("hub")
+    )
+    groups = (
+        parts.groupBy("band", "value")
+        .agg(F.sum("n").alias("n_members"), F.max(F.struct("n", "component", "hub")).alias("largest"))
+        .filter("n_members > 2 AND largest.n < n_members")
+        .select(
+            "band", "value", "n_members", (F.col("n_members") - F.col("largest.n")).alias("n_strays"),
+            F.col("largest.component").alias("main"), "largest.hub",
+        )
+    )
+    return labelled.join(groups, ["band", "value"])
+
+
+def _blocks(rows: DataFrame, count: str, name: str) -> DataFrame:
+    """The rows of each group in blocks of about ``BLOCK``, numbered by ``name``_part."""
+    part = F.pmod(F.xxhash64("id"), F.ceil(F.col(count) / BLOCK)).cast("int")
+    members = F.collect_list(F.struct("id", "component", "signature", "shingles"))
+    return rows.groupBy("band", "value", "n_members", part.alias(f"{name}_part")).agg(members.alias(name))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every document.
 
@@ -190,24 +222,22 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     links = materialize(_confirmed(stars, sets, percent))
     labels = _components(links)
 
-    labelled = members.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn(
-        "component", F.coalesce("component", "id")
-    )
-    split = labelled.groupBy("band", "value").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"))
-    open_groups = split.filter("low < high").select("band", "value", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    part = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    blocks = (
-        labelled.join(open_groups, ["band", "value"])
+    strays = _open_groups(members, labels).filter("component != main")
+    hubs = strays.select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
+    links = materialize(links.unionByName(_confirmed(hubs, sets, percent)))
+    labels = _components(links)
+
+    left_open = (
+        _open_groups(members, labels)
         .join(worded.select(F.col("doc_id").alias("id"), "signature"), "id")
         .join(sets.withColumnRenamed("doc_id", "id"), "id")
-        .groupBy("band", "value", "blocks", part.alias("part"))
-        .agg(F.collect_list(F.struct("id", "component", "signature", "shingles")).alias("block"))
     )
-    left = blocks.select("band", "value", F.col("part").alias("i"), F.col("block").alias("left_block"), F.explode(F.sequence("part", F.col("blocks") - 1)).alias("j"))
-    right = blocks.select("band", "value", F.col("part").alias("j"), F.col("block").alias("right_block"))
+    last_part = F.ceil(F.col("n_members") / BLOCK).cast("int") - 1
     more = (
-        left.join(right, ["band", "value", "j"])
-        .select("band", (F.col("i") == F.col("j")).alias("same"), "left_block", "right_block")
+        _blocks(left_open.filter("component != main"), "n_strays", "strays")
+        .withColumn("members_part", F.explode(F.sequence(F.lit(0), last_part)))
+        .join(_blocks(left_open, "n_members", "members").drop("n_members"), ["band", "value", "members_part"])
+        .select("band", "strays", "members")
         .mapInArrow(_links_between_blocks(percent), "a long, b long")
     )
     labels = _components(links.unionByName(more))
