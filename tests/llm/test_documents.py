@@ -30,7 +30,9 @@ def _components(texts, percent):
     return {i: (len(sets[i]), group[i], group[i] == i) for i in range(len(texts))}
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [minhash.BLOCK, 3])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(minhash, "BLOCK", block)
     rng = random.Random(5)
     base = [[f"w{rng.randrange(500)}" for _ in range(150)] for _ in range(12)]
     texts = [None, "", "  \n", "one two", "One  TWO", "a b c d e"]
