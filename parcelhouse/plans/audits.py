@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelhouse.functions.cleaning import NULL_TOKENS
+from parcelhouse.functions.cleaning import NULL_TOKENS, null_tokens, parse_sale_date, point_token
 from parcelhouse.plans.staging import staged_sales
 from parcelhouse.schemas import PROPERTY_SALES, SALES_TEXT_COLUMNS
 
@@ -18,13 +16,7 @@ QUARANTINE_RULES = ("bad_date", "no_date", "no_town", "no_address", "bad_locatio
 
 
 def _rule_flags(raw: DataFrame) -> DataFrame:
-    staged = staged_sales(raw)
-    tokenless = raw.select(
-        "src_seq",
-        F.when(~F.col("date_recorded").isin(*NULL_TOKENS), F.col("date_recorded")).alias("date_text"),
-        F.when(~F.col("location").isin(*NULL_TOKENS), F.col("location")).alias("location_text"),
-    )
-    s = staged.join(tokenless, "src_seq")
+    s = staged_sales(raw, keep=("date_recorded", "location"))
     money_bad = (
         F.col("sale_amount").isNull() | F.col("assessed_value").isNull()
         | (F.col("sale_amount") < 0) | (F.col("assessed_value") < 0)
@@ -32,12 +24,12 @@ def _rule_flags(raw: DataFrame) -> DataFrame:
     return s.select(
         "src_seq",
         F.array_compact(F.array(
-            F.when(F.col("date_text").isNotNull() & F.col("sale_date").isNull(), F.lit("bad_date")),
-            F.when(F.col("date_text").isNull(), F.lit("no_date")),
+            F.when(F.col("date_recorded").isNotNull() & F.col("sale_date").isNull(), F.lit("bad_date")),
+            F.when(F.col("date_recorded").isNull(), F.lit("no_date")),
             F.when(F.col("town").isNull(), F.lit("no_town")),
             F.when(F.col("address").isNull(), F.lit("no_address")),
             F.when(
-                F.col("location_text").isNotNull() & (F.col("longitude").isNull() | F.col("latitude").isNull()),
+                F.col("location").isNotNull() & (F.col("longitude").isNull() | F.col("latitude").isNull()),
                 F.lit("bad_location"),
             ),
             F.when(money_bad, F.lit("bad_money")),
@@ -88,7 +80,7 @@ def repeated_deliveries(raw: DataFrame) -> DataFrame:
 
 def late_arrivals(raw: DataFrame, min_days: int = 365) -> DataFrame:
     """Sales ingested more than ``min_days`` after their sale date."""
-    s = staged_sales(raw).select("src_seq", "sale_date").join(raw.select("src_seq", "ingested_at"), "src_seq")
+    s = staged_sales(raw, keep=("ingested_at",))
     days = F.datediff(F.to_date("ingested_at"), F.col("sale_date"))
     return s.filter(F.col("sale_date").isNotNull()).select(
         "src_seq", "sale_date", "ingested_at", days.cast("int").alias("days_late")
@@ -97,8 +89,12 @@ def late_arrivals(raw: DataFrame, min_days: int = 365) -> DataFrame:
 
 def raw_column_profile(raw: DataFrame) -> DataFrame:
     """Per raw sales column: NULLs delivered, tokens nulled, unparseable values, longest text."""
-    staged = staged_sales(raw)
-    s = raw.join(staged.select("src_seq", "sale_date", "longitude", "latitude"), "src_seq")
+    location = null_tokens("location")
+    s = raw.withColumns({
+        "sale_date": parse_sale_date(null_tokens("date_recorded")),
+        "longitude": point_token(location, 1),
+        "latitude": point_token(location, 2),
+    })
     rows = []
     for f in PROPERTY_SALES.fields:
         c = F.col(f.name)
@@ -117,8 +113,8 @@ def raw_column_profile(raw: DataFrame) -> DataFrame:
             (F.max(F.length(c)) if is_text else F.lit(None)).cast("int").alias(f"{f.name}__l"),
         ]))
     wide = s.agg(*[a for _, aggs in rows for a in aggs])
-    frames = [
-        wide.select(
+    profiles = [
+        F.struct(
             F.lit(name).alias("column_name"),
             F.col(f"{name}__n").cast("long").alias("null_values"),
             F.col(f"{name}__t").cast("long").alias("token_values"),
@@ -127,7 +123,7 @@ def raw_column_profile(raw: DataFrame) -> DataFrame:
         )
         for name, _ in rows
     ]
-    return reduce(DataFrame.unionByName, frames)
+    return wide.select(F.inline(F.array(*profiles)))
 
 
 def unemployment_duplicate_months(unemployment: DataFrame) -> DataFrame:

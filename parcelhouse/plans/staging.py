@@ -26,10 +26,11 @@ def detokenize_sales(raw: DataFrame) -> DataFrame:
     return raw.withColumns({c: null_tokens(c) for c in SALES_TEXT_COLUMNS if c in raw.columns})
 
 
-def staged_sales(raw: DataFrame) -> DataFrame:
+def staged_sales(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One typed row per raw sale: lenient date, 4-place ratio, parsed point.
 
-    Repeated deliveries stay separate rows; text is kept exactly.
+    Repeated deliveries stay separate rows; text is kept exactly. ``keep`` names
+    further raw columns to carry along, with tokens in their text turned into NULL.
     """
     s = detokenize_sales(raw)
     return s.select(
@@ -44,6 +45,7 @@ def staged_sales(raw: DataFrame) -> DataFrame:
         "property_type",
         point_token("location", 1).alias("longitude"),
         point_token("location", 2).alias("latitude"),
+        *keep,
     )
 
 
