@@ -12,8 +12,6 @@ from parcelhouse.schemas import PROPERTY_SALES, SALES_TEXT_COLUMNS
 # Columns that identify the content of a delivered sale record.
 CONTENT_COLUMNS = tuple(f.name for f in PROPERTY_SALES.fields if f.name not in ("src_seq", "ingested_at"))
 
-QUARANTINE_RULES = ("bad_date", "no_date", "no_town", "no_address", "bad_location", "bad_money")
-
 
 def _rule_flags(raw: DataFrame) -> DataFrame:
     s = staged_sales(raw, keep=("date_recorded", "location"))
@@ -37,18 +35,6 @@ def _rule_flags(raw: DataFrame) -> DataFrame:
     )
 
 
-def sales_validation(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw sales into (quarantine rows with reasons, clean staged rows).
-
-    Every ``src_seq`` lands in exactly one of the two outputs.
-    """
-    flags = _rule_flags(raw)
-    quarantine = flags.select("src_seq", F.explode("reasons").alias("reason"))
-    clean_ids = flags.filter(F.size("reasons") == 0).select("src_seq")
-    clean = staged_sales(raw).join(clean_ids, "src_seq", "left_semi")
-    return quarantine, clean
-
-
 def write_validated_sales(raw: DataFrame, quarantine_path: str, clean_path: str) -> DataFrame:
     """Write failing rows with reasons to ``quarantine_path`` and clean staged rows to ``clean_path``.
 

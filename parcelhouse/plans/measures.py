@@ -40,17 +40,6 @@ def enriched_sales(w: Warehouse, numbered: bool = True) -> DataFrame:
     )
 
 
-def sales_measures() -> list[Column]:
-    """The five sales measures, unrounded."""
-    return [
-        F.count(F.lit(1)).cast("long").alias("total_transactions"),
-        F.sum("sales_amount").cast(MONEY_SUM).alias("total_sales_volume"),
-        F.avg(F.col("sales_amount").cast("double")).alias("average_sale_price"),
-        F.sum("assessed_value").cast(MONEY_SUM).alias("total_assessed_value"),
-        F.avg(F.col("assessed_value").cast("double")).alias("average_assessed_value"),
-    ]
-
-
 def _exact_avg(c: str) -> Column:
     return F.try_divide(F.sum(c), F.count(c)).cast("double")
 
