@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 _SPACES = b" \t\n\x0b\x0c\r"
 
 
@@ -66,7 +66,7 @@ def _hash_slice(codes: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def word_hashes(text: bytes, in_word: np.ndarray = NO_SPACE) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and start of every word, hashed about a megabyte at a time to bound memory."""
+    """Hash and start of every word, hashed in slices to bound memory."""
     codes = np.frombuffer(text, np.uint8)
     if len(codes) <= SLICE_BYTES:
         return _hash_slice(codes, in_word)
@@ -83,7 +83,7 @@ def word_hashes(text: bytes, in_word: np.ndarray = NO_SPACE) -> tuple[np.ndarray
 
 
 def groups(texts: list[bytes]) -> Iterator[list[bytes]]:
-    """The texts in order, in groups of about a megabyte; a longer text is a group of its own."""
+    """The texts in order, in groups of about ``SLICE_BYTES``; a longer text is a group of its own."""
     at = 0
     while at < len(texts):
         end, size = at, 0
@@ -117,7 +117,7 @@ def slices(text: bytes, size: int = SLICE_BYTES) -> Iterator[bytes]:
 class WordMemo(dict):
     """Remembers ``work(word)`` for short words, which recur; starts anew when it is full."""
 
-    def __init__(self, work, limit: int = 600_000):
+    def __init__(self, work, limit: int = 300_000):
         super().__init__()
         self.work, self.limit = work, limit
 
@@ -135,18 +135,18 @@ class WordCodes:
 
     ``split`` cuts a text into words and ``encode`` maps a list of distinct
     words to their ids as little-endian 32-bit integers. Words recur, so
-    their codes are remembered, ``limit`` of them at most.
+    their codes are remembered. Beyond about ``limit`` of them, only those in use stay.
     """
 
-    def __init__(self, split: Callable[[bytes], list[bytes]], encode: Callable[[list[bytes]], list[bytes]], limit: int = 600_000):
+    def __init__(self, split: Callable[[bytes], list[bytes]], encode: Callable[[list[bytes]], list[bytes]], limit: int = 300_000):
         self.split, self.encode, self.limit = split, encode, limit
         self.known: dict[bytes, bytes] = {}
 
     def _codes(self, texts: list[list[bytes]]) -> list[bytes]:
-        new = set().union(*texts).difference(self.known)
+        used = set().union(*texts)
+        new = used.difference(self.known)
         if len(self.known) + len(new) > self.limit:
-            self.known = {}
-            new = set().union(*texts)
+            self.known = {word: self.known[word] for word in used.difference(new)}
         words = list(new)
         self.known.update(zip(words, self.encode(words), strict=True))
         return [b"".join(map(self.known.__getitem__, words)) for words in texts]
