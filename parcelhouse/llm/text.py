@@ -135,19 +135,23 @@ class WordCodes:
 
     ``split`` cuts a text into words and ``encode`` maps a list of distinct
     words to their ids as little-endian 32-bit integers. Words recur, so
-    their codes are remembered. Beyond about ``limit`` of them, only those in use stay.
+    their codes are remembered. At about ``limit`` of them, those
+    not used for the longest time go.
     """
 
     def __init__(self, split: Callable[[bytes], list[bytes]], encode: Callable[[list[bytes]], list[bytes]], limit: int = 300_000):
         self.split, self.encode, self.limit = split, encode, limit
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def _codes(self, texts: list[list[bytes]]) -> list[bytes]:
-        used = set().union(*texts)
-        new = used.difference(self.known)
-        if len(self.known) + len(new) > self.limit:
-            self.known = {word: self.known[word] for word in used.difference(new)}
-        words = list(new)
+        new = set().union(*texts).difference(self.known)
+        if len(self.known) + len(new) > self.limit // 2:
+            self.older, self.known = self.known, {}
+            new = set().union(*texts)
+        recurring = new & self.older.keys()
+        self.known.update((word, self.older[word]) for word in recurring)
+        words = list(new - recurring)
         self.known.update(zip(words, self.encode(words), strict=True))
         return [b"".join(map(self.known.__getitem__, words)) for words in texts]
 
