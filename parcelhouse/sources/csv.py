@@ -51,8 +51,10 @@ def read_csv_text(spark: SparkSession, path: str, multiline: bool = False) -> Da
 def _typed(c: str, dt: T.DataType) -> F.Column:
     col = F.col(c)
     if isinstance(dt, (T.LongType, T.IntegerType)):
-        # Keys exported from a float column look like "3.0"; go through decimal.
-        return col.cast("decimal(38,6)").cast(dt)
+        # Keys exported from a float column look like "3.0"; go through decimal, but never cut a fraction off.
+        number = col.cast("decimal(38,6)")
+        refused = F.raise_error(F.concat(F.lit(f"{c} is not a whole number: "), col))
+        return F.when(number != F.floor(number), refused).otherwise(number.cast(dt))
     if isinstance(dt, T.TimestampNTZType):
         return F.to_timestamp_ntz(col)
     return col.cast(dt)

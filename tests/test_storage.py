@@ -2,6 +2,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from parcelhouse.plans import storage as ST
@@ -26,6 +27,16 @@ def test_csv_round_trip_keeps_awkward_text(spark):
     assert _rows(back) == _rows(df)
 
 
+def test_whole_numbers_are_read_and_fractions_refused(spark):
+    def towns(key):
+        text = spark.createDataFrame([(key, "Avon")], "town_id string, town_name string")
+        return bind_by_header(text, WAREHOUSE["dim_town"]).collect()[0].town_id
+
+    assert [towns("3"), towns("3.0"), towns(None)] == [3, 3, None]
+    with pytest.raises(Exception, match="town_id is not a whole number: 3.7"):
+        towns("3.7")
+
+
 def test_export_load_and_refuse_repeat(spark, sf001):
     root = tempfile.mkdtemp(prefix="wh-")
     w = build_warehouse(RawTables(spark, sf001))
