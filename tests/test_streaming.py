@@ -1,7 +1,9 @@
 """Streaming jobs over a landing folder equal their batch counterparts, across restarts."""
+import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from parcelhouse.plans.audits import CONTENT_COLUMNS
 from parcelhouse.plans.staging import staged_sales
 from parcelhouse.sources.raw import RawTables
 from parcelhouse.streaming import sales_stream as SS
+from tests.helpers import sales_rows
 
 
 def _land(spark, raw, landing, slots, only=None):
@@ -49,3 +52,17 @@ def test_dedup_keeps_first_arrival(spark, sf001):
     first = Window.partitionBy(*CONTENT_COLUMNS).orderBy("ingested_at", "src_seq")
     want = raw.withColumn("_r", F.row_number().over(first)).filter("_r = 1").drop("_r")
     assert _rows(SS.read_dedup_table(spark, os.path.join(root, "t"))) == _rows(want)
+
+
+@pytest.mark.parametrize("limit", [{}, {"files_per_batch": 40}])
+def test_dedup_keeps_first_arrival_whatever_the_order_of_files(spark, limit):
+    root = tempfile.mkdtemp(prefix="dedup-files-")
+    # One file a row: a later delivery in the first file, the earliest one in the last.
+    rows = [{"serial_number": 7, "ingested_at": dt.datetime(2021, 6, 2)}, *({} for _ in range(110)),
+            {"serial_number": 7, "ingested_at": dt.datetime(2020, 6, 1)}]
+    raw = sales_rows(spark, rows)
+    landing = os.path.join(root, "landing")
+    raw.coalesce(1).write.option("maxRecordsPerFile", 1).parquet(landing)
+    assert len([f for f in os.listdir(landing) if f.endswith(".parquet")]) == len(rows)
+    SS.run_dedup(spark, landing, os.path.join(root, "t"), os.path.join(root, "c"), **limit)
+    assert _rows(SS.read_dedup_table(spark, os.path.join(root, "t"))) == _rows(raw.filter("src_seq > 1"))
