@@ -20,7 +20,8 @@ work. Documents whose signatures agree on a band are candidates:
    well enough, the full sets decide, and only links leave the task.
 
 Every link is confirmed on the full sets with ``100 * common >= percent * union``.
-With 26 bands of 6, a pair at similarity 0.85 shares no band with a chance of 5 in a million.
+Bands follow from ``percent``, so that a pair just similar enough shares no band with a chance of at
+most 5 in a million: 26 bands of 6 at similarity 0.85, 31 bands of 5 at 0.80.
 
 Rows with a NULL id are left out, since an id is what links and results carry.
 Rows that repeat an id are each reported, and a link of one of them counts for that id.
@@ -28,7 +29,9 @@ Rows that repeat an id are each reported, and a link of one of them counts for t
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -40,14 +43,31 @@ from parcelhouse.operators.components import connected_components
 from parcelhouse.session import materialize
 
 SHINGLE_WORDS = 5
-BANDS, BAND_ROWS = 26, 6
+MISSED = 5e-6
+COORDINATES = 160
 BLOCK = 256
 _WORD_WEIGHTS = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
-_SHIFTS = np.arange(BANDS * BAND_ROWS, dtype=np.uint32)[:, None]
 # Standard deviations by which a linked pair's agreement may fall short of its similarity.
 _SLACK = 5.0
 
 
+def bands_for(percent: int) -> tuple[int, int]:
+    """Bands and rows of each, so that a pair at ``percent`` shares no band with a chance of at most ``MISSED``.
+
+    More rows make fewer chance candidates but need more bands. So these are the
+    most rows that make do with ``COORDINATES`` in all.
+    """
+    if not 0 < percent <= 100:
+        raise ValueError(f"percent must be above 0 and at most 100, not {percent}")
+    found = []
+    for rows in range(1, 17):
+        agree = (percent / 100) ** rows
+        bands = math.ceil(math.log(MISSED) / math.log1p(-agree)) if agree < 1 else 1
+        if rows == 1 or bands * rows <= COORDINATES:
+            found.append((bands, rows))
+    return found[-1]
+
+
 def shingle_set(words: np.ndarray) -> np.ndarray:
     """Sorted distinct 64-bit shingles of a text given by its word hashes."""
     n = len(words) - SHINGLE_WORDS + 1
@@ -61,12 +81,13 @@ def shingle_set(words: np.ndarray) -> np.ndarray:
     return np.unique(mix(total))
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """All coordinates from two permutations, the second shifted along its circle."""
+def signature(shingles: np.ndarray, coordinates: int) -> np.ndarray:
+    """Minima from two permutations, the second shifted along its circle."""
     place = (mix(shingles) >> np.uint64(32)).astype(np.uint32)
-    least = np.full(len(_SHIFTS), 0xFFFFFFFF, np.uint32)
+    shifts = np.arange(coordinates, dtype=np.uint32)[:, None]
+    least = np.full(coordinates, 0xFFFFFFFF, np.uint32)
     for at in range(0, len(place), 1024):
-        v = place[None, at : at + 1024] + _SHIFTS
+        v = place[None, at : at + 1024] + shifts
         v ^= v >> np.uint32(16)
         v *= np.uint32(0x7FEB352D)
         v ^= v >> np.uint32(15)
@@ -76,14 +97,14 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketches(coordinates: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, keys, signatures = [], [], []
         for words in hashed_texts(batch["text"].to_pylist()):
             s = shingle_set(words)
             sizes.append(len(s))
             keys.append(s.sum(dtype=np.uint64).tobytes() + np.bitwise_xor.reduce(mix(s), initial=0).astype(np.uint64).tobytes())
-            signatures.append(signature(s).tobytes() if len(s) else None)
+            signatures.append(signature(s, coordinates).tobytes() if len(s) else None)
         yield pa.record_batch(
             [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(signatures, pa.binary())],
             ["doc_id", "n_shingles", "set_key", "signature"],
@@ -113,7 +134,8 @@ def _links_between_blocks(percent: int):
     One link to each component is enough for a stray.
     """
     similar = percent / 100
-    coordinates = BANDS * BAND_ROWS
+    bands, rows = bands_for(percent)
+    coordinates = bands * rows
     least = coordinates * (similar - _SLACK * (similar * (1 - similar) / coordinates) ** 0.5)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +148,7 @@ def _links_between_blocks(percent: int):
                     agree = a[i] == b
                     reached = {of_a[i]}
                     for j in np.flatnonzero((of_b != of_a[i]) & (agree.sum(axis=1) >= least)):
-                        if of_b[j] in reached or agree[j].reshape(BANDS, BAND_ROWS).all(axis=1).argmax() != band:
+                        if of_b[j] in reached or agree[j].reshape(bands, rows).all(axis=1).argmax() != band:
                             continue  # compared where the two first share a band
                         common = len(np.intersect1d(sets_a[i], sets_b[j], assume_unique=True))
                         if 100 * common >= percent * (len(sets_a[i]) + len(sets_b[j]) - common):
@@ -192,8 +214,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     ``component_id`` is the smallest id reachable over links and ``kept``
     marks the document that carries it.
     """
+    bands, rows = bands_for(percent)
     texts = id_and_text(docs, id_col, text_col).filter("doc_id IS NOT NULL")
-    sketches = texts.mapInArrow(_sketches, "doc_id long, n_shingles long, set_key binary, signature binary")
+    sketches = texts.mapInArrow(partial(_sketches, bands * rows), "doc_id long, n_shingles long, set_key binary, signature binary")
     sketches = materialize(sketches)
     worded = sketches.filter("n_shingles > 0")
     copies = (
@@ -207,8 +230,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
 
     band = F.posexplode(
         F.transform(
-            F.sequence(F.lit(0), F.lit(BANDS - 1)),
-            lambda i: F.xxhash64(i, F.substring("signature", i * (4 * BAND_ROWS) + 1, F.lit(4 * BAND_ROWS))),
+            F.sequence(F.lit(0), F.lit(bands - 1)),
+            lambda i: F.xxhash64(i, F.substring("signature", i * (4 * rows) + 1, F.lit(4 * rows))),
         )
     ).alias("band", "value")
     alone = firsts.filter("n_shingles > 0 AND doc_id = first_id").select("doc_id").distinct()

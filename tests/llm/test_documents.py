@@ -47,6 +47,24 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == _components(texts, 85)
 
 
+@pytest.mark.parametrize("percent", [60, 80])
+def test_pairs_at_the_threshold_are_found(spark, percent):
+    # Made-up pairs that share exactly as many five-word runs as the threshold asks for.
+    shared, own = {60: (150, 50), 80: (160, 20)}[percent]
+    texts = []
+    for pair in range(60):
+        start = [f"p{pair}w{i}" for i in range(shared + 4)]
+        texts += [" ".join([*start, *(f"p{pair}{side}{i}" for i in range(own))]) for side in "ab"]
+    rows = minhash.near_duplicates(_docs(spark, texts), percent).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i - i % 2 for i in range(len(texts))}
+
+
+@pytest.mark.parametrize("percent", [50, 60, 70, 80, 85, 95])
+def test_bands_miss_five_in_a_million_at_the_threshold(percent):
+    bands, rows = minhash.bands_for(percent)
+    assert (1 - (percent / 100) ** rows) ** bands <= 5e-6
+
+
 def test_one_near_duplicate_stays(spark):
     docs = _docs(spark, ["a b c d e f", "A b c d e f", None, "other words in this text here"])
     kept = minhash.without_near_duplicates(docs.unionByName(docs.filter("doc_id = 3")))
