@@ -7,7 +7,7 @@ exact bytes below evenly spaced candidate keys, 256 per open boundary, and looks
 closer around those boundaries that still miss their target by more than the tolerance.
 Candidates are fine enough to part copies of one text only after
 40 bits, so copies stay together unless their group is too large for equal
-shards. Once all boundaries stand, the rows move once.
+shards. Once all boundaries stand, the rows move once, in groups small enough to sort in one task.
 
 A NULL text counts as empty. Each row has a size of at least 1, repeated rows
 count each, and an empty table gives no rows.
@@ -17,12 +17,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from parcelhouse.llm.text import read_table
-from parcelhouse.session import materialize
+from parcelhouse.session import job_output_folder, materialize
 
 KEY_BITS, ID_BITS, ROUND_BITS = 64, 24, 8
-GROUP_ROWS = 65_536
+GROUP_ROWS, GROUP_BYTES = 65_536, 1 << 27
 
 
 def sort_key(doc_id: Column, text: Column) -> Column:
@@ -67,40 +68,64 @@ def shard_of(key: Column, boundaries: list[int]) -> Column:
     return sum((F.when(key >= b, 1).otherwise(0) for b in boundaries), F.lit(0)).cast("int")
 
 
+def _bytes(text_col: str) -> Column:
+    return F.coalesce(F.col(text_col), F.lit("")).cast("binary")
+
+
+def _size(text: Column) -> Column:
+    return (F.octet_length(text) + 1).cast("long")
+
+
+def _dealt(rows: DataFrame, keyed: DataFrame, shards: int) -> DataFrame:
+    """``rows`` with ``shard`` and ``slot``, each moved once.
+
+    Both frames hold ``doc_id`` and ``key`` of the same documents. Only ``keyed``, which has their ``size``, is counted.
+    """
+    boundaries = shard_boundaries(keyed, shards)
+    n_rows, n_bytes = keyed.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
+    groups = max(1, -(-n_rows // (shards * GROUP_ROWS)), -(-n_bytes // (shards * GROUP_BYTES)))
+    place = {"shard": shard_of(F.col("key"), boundaries), "part": F.pmod(F.xxhash64("doc_id"), F.lit(groups))}
+    counts = keyed.withColumns(place).groupBy("shard", "part").agg(F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.partitionBy("shard").orderBy("part")) - F.col("n")
+    within = F.row_number().over(Window.partitionBy("shard", "part").orderBy("key", "doc_id")) - 1
+    return (
+        rows.withColumns(place)
+        .withColumn("row", within)
+        .join(counts.select("shard", "part", before.alias("before")), ["shard", "part"])
+        .withColumn("slot", (F.col("before") + F.col("row")).cast("long"))
+    )
+
+
 def shard_documents(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, size, text_crc32, shard, slot)``: slots number a shard's rows from 0 without gaps."""
-    text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
+    text = _bytes(text_col)
     keyed = materialize(
         docs.select(
             F.col(id_col).alias("doc_id"),
-            (F.octet_length(text) + 1).cast("long").alias("size"),
+            _size(text).alias("size"),
             F.crc32(text).alias("text_crc32"),
             sort_key(F.col(id_col), text).alias("key"),
         )
     )
-    boundaries = shard_boundaries(keyed, shards)
-    groups = -(-keyed.count() // (shards * GROUP_ROWS)) or 1
-    placed = keyed.withColumn("shard", shard_of(F.col("key"), boundaries)).withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(groups)))
-    counts = placed.groupBy("shard", "part").agg(F.count(F.lit(1)).alias("n"))
-    before = F.sum("n").over(Window.partitionBy("shard").orderBy("part")) - F.col("n")
-    within = F.row_number().over(Window.partitionBy("shard", "part").orderBy("key", "doc_id")) - 1
-    return (
-        placed.withColumn("row", within)
-        .join(counts.select("shard", "part", before.alias("before")), ["shard", "part"])
-        .select("doc_id", "size", "text_crc32", "shard", (F.col("before") + F.col("row")).cast("long").alias("slot"))
-    )
+    return _dealt(keyed, keyed, shards).select("doc_id", "size", "text_crc32", "shard", "slot")
 
 
 def write_shards(docs: DataFrame, folder: str, shards: int = 16) -> None:
-    """Writes ``docs`` as Parquet with one folder per shard, moving each row once."""
-    key = sort_key(F.col("doc_id"), F.coalesce("text", F.lit("")).cast("binary"))
-    size = F.octet_length(F.coalesce("text", F.lit(""))) + 1
-    boundaries = shard_boundaries(materialize(docs.select(key.alias("key"), size.cast("long").alias("size"))), shards)
-    placed = docs.withColumn("shard", shard_of(key, boundaries))
-    placed.repartitionByRange("shard", F.xxhash64("doc_id")).write.partitionBy("shard").parquet(folder)
+    """Writes ``docs`` as Parquet with one folder per ``shard`` and the ``slot`` of each row, moving each row once."""
+    text = _bytes("text")
+    key = sort_key(F.col("doc_id"), text).alias("key")
+    keyed = materialize(docs.select("doc_id", _size(text).alias("size"), key))
+    rows = docs.drop("shard", "slot").select("doc_id", key, F.struct("*").alias("doc"))
+    _dealt(rows, keyed, shards).select("doc.*", "slot", "shard").write.partitionBy("shard").parquet(folder)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Deals the whole ``documents`` table into 16 shards of nearly equal bytes."""
-    placed = shard_documents(read_table(spark, folder, "documents"), shards=16)
-    return placed.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
+    """Writes the whole ``documents`` table as 16 shards of nearly equal bytes and describes each row as its shard holds it."""
+    docs, written = read_table(spark, folder, "documents"), job_output_folder(spark, "shards")
+    write_shards(docs, written, shards=16)
+    fields = [*docs.schema.fields, StructField("slot", LongType()), StructField("shard", IntegerType())]
+    text = _bytes("text")
+    return spark.read.schema(StructType(fields)).parquet(written).select(
+        "doc_id", _size(text).alias("size"), F.crc32(text).alias("text_crc32"), "shard", "slot",
+        F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard"),
+    )

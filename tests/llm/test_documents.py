@@ -119,6 +119,28 @@ def test_shards_are_even_and_slots_have_no_gaps(spark):
     assert sharding.shard_documents(_docs(spark, texts).filter("doc_id < 0")).count() == 0
 
 
+def test_written_shards_hold_the_documents_with_their_slots(spark, tmp_path):
+    rng = random.Random(4)
+    texts = [None, "", *("y" * rng.randrange(2000) for _ in range(1000))]
+    docs = _docs(spark, texts).withColumns({"key": F.lit("clash"), "part": F.lit("clash")})
+    sharding.write_shards(docs, str(tmp_path / "shards"), shards=4)
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert sorted(written.select(docs.columns).collect(), key=lambda r: r.doc_id) == docs.orderBy("doc_id").collect()
+    places = sorted((r.shard, r.slot) for r in written.collect())
+    counts = [sum(shard == s for s, _ in places) for shard in range(4)]
+    assert places == [(shard, slot) for shard in range(4) for slot in range(counts[shard])]
+
+
+def test_shards_read_back_match_their_labels(spark, tmp_path):
+    docs = _docs(spark, [None, "", *("z" * i for i in range(500))])
+    docs.write.parquet(str(tmp_path / "some" / "documents.parquet"))
+    docs.filter("doc_id < 0").write.parquet(str(tmp_path / "none" / "documents.parquet"))
+    labels = sharding.shard_documents(docs)
+    found = sharding.document_shards(spark, str(tmp_path / "some"))
+    assert sorted(found.select(labels.columns).collect()) == sorted(labels.collect())
+    assert sharding.document_shards(spark, str(tmp_path / "none")).count() == 0
+
+
 @pytest.fixture(scope="module")
 def languages(spark):
     words = {"en": "the of and with that".split(), "fr": "les des que dans une".split()}
