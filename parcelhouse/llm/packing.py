@@ -146,11 +146,11 @@ def packed_sequences(pieces: DataFrame, limit: int = 2048) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, limit: int = 2048) -> DataFrame:
-    """Where each piece of each document goes, with the CRC-32 of its token ids."""
-    pieces = token_pieces(docs, vocabulary, limit)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), limit)
+    """Each piece of each document with its token ids and its place in a training sequence."""
+    return pack_pieces(token_pieces(docs, vocabulary, limit), limit)
 
 
 def document_packing(spark: SparkSession, folder: str) -> DataFrame:
-    """Packs the whole ``documents`` table into sequences of 2048 tokens."""
-    return pack_documents(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    """Packs the whole ``documents`` table into sequences of 2048 tokens; of the token ids, their CRC-32 is given."""
+    packed = pack_documents(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

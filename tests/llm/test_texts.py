@@ -80,6 +80,16 @@ def test_sequences_hold_the_ids_in_order(docs):
     assert sorted(np.frombuffer(ids, np.uint32)) == sorted(np.frombuffer(b"".join(r.ids for r in pieces.collect()), np.uint32))
 
 
+def test_packed_documents_carry_their_token_ids(docs):
+    library = Tokenizer.from_file(_file(packing.VOCABULARY))
+    held = {}
+    for r in packing.pack_documents(docs.filter("doc_id != 3"), _file(packing.VOCABULARY), limit=64).orderBy("doc_id", "piece").collect():
+        assert len(r.ids) == 4 * r.length
+        held[r.doc_id] = held.get(r.doc_id, []) + np.frombuffer(r.ids, np.uint32).tolist()
+    expected = {i: library.encode(t or "", add_special_tokens=False).ids + [packing.END_TOKEN] for i, t in enumerate(TEXTS) if i != 3}
+    assert held == expected
+
+
 def test_two_documents_replace_the_smallest_where_they_fit_better():
     # Greedy filling takes 60 and 30 and leaves 10 free; 20 and 20 in place of 30 fill the sequence.
     assert packing.best_two_fit(np.array([60, 30, 20, 20]), 100)[0] == [60, 20, 20]
