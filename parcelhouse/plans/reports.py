@@ -29,10 +29,9 @@ def table_row_counts(w: Warehouse) -> DataFrame:
 
 def missing_key_audit(w: Warehouse) -> DataFrame:
     """Sales whose date, address or property type key is NULL (0 when none)."""
-    s = w.sale_rows
-    return s.agg(
+    return w.sales.agg(
         F.count_if(F.col("date_recorded_id").isNull()).cast("long").alias("missing_dates"),
-        F.count_if(F.col("address").isNull()).cast("long").alias("missing_addresses"),
+        F.count_if(F.col("address_id").isNull()).cast("long").alias("missing_addresses"),
         F.count_if(F.col("property_type_id").isNull()).cast("long").alias("missing_property_types"),
     )
 

@@ -2,6 +2,7 @@
 from pyspark.sql import functions as F
 
 from parcelhouse.operators import integrity as I
+from parcelhouse.plans.reports import missing_key_audit
 from parcelhouse.plans.warehouse import build_warehouse
 from parcelhouse.sources.raw import RawTables
 
@@ -36,3 +37,11 @@ def test_decimal_precision_rule(spark):
     got = I.domain_violations({"dim_address": df.withColumn("longitude", F.lit(None).cast("string"))
                                 .withColumn("address", F.lit("a"))}).collect()
     assert [(r.column_name, r.violations) for r in got] == [("latitude", 2)]
+
+
+def test_key_audit_counts_sales_whose_address_lookup_failed(spark, sf001):
+    w = build_warehouse(RawTables(spark, sf001))
+    sales = {r.address_id: r["count"] for r in w.sales.groupBy("address_id").count().collect()}
+    broken = build_warehouse(RawTables(spark, sf001))
+    broken._cache["address_keys"] = w.address_keys.filter("address_id != 1")
+    assert missing_key_audit(broken).first().missing_addresses == sales.get(None, 0) + sales[1]
