@@ -17,7 +17,7 @@ An empty or NULL text is a document of one end token. Repeated rows are packed e
 from __future__ import annotations
 
 import os
-from array import array
+import re
 from collections.abc import Iterator
 from functools import cache, partial
 
@@ -37,38 +37,101 @@ END_TOKEN = 0
 _GROUP = "__packing_group"
 
 
+# Most text is ASCII and the letters from À to ÿ, whose UTF-8 starts with C3. It is lower-cased and split byte by byte.
+_CAPITALS = [*range(0x41, 0x5B), *range(0x80, 0x97), *range(0x98, 0x9F)]
+_LOWER = bytes.maketrans(bytes(_CAPITALS), bytes(c + 32 for c in _CAPITALS))
+# What the vocabulary takes as one word.
+_PART = re.compile(rb"[a-z\xc3\x9f-\xbf]+|[0-9]|'(?:s|t|re|ve|m|ll|d)|[^\sa-z0-9\xc3\x9f-\xbf]+")
+# Other characters and the starts of special tokens; words that hold them are left to the tokenizer.
+_OTHER = re.compile(rb"[\xc2\xc4-\xff]|\xc3[\x97\xb7]|<\|")
+_OTHER_WORDS = re.compile(rb"((?<!\S)(?=\S*?(?:[\xc2\xc4-\xff]|\xc3[\x97\xb7]|<\|))\S+)")
+
+
+def _split(text: bytes) -> list[bytes]:
+    if not _OTHER.search(text):
+        return _PART.findall(text.translate(_LOWER))
+    words = []
+    for i, stretch in enumerate(_OTHER_WORDS.split(text)):
+        if i % 2:
+            words.append(b" " + stretch)  # the space tells them from parts and has no token
+        else:
+            words.extend(_PART.findall(stretch.translate(_LOWER)))
+    return words
+
+
 @cache
 def _codes(path: str) -> WordCodes:
+    """Codes words as little-endian ids, of two bytes each if the vocabulary is small enough."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
     tokenizer = Tokenizer.from_file(path)
+    kind = _id_type(tokenizer.get_vocab_size())
+    closing = np.zeros(tokenizer.get_vocab_size(), bool)
+    closing[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
     def encode(words: list[bytes]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in found]
+        # All parts are coded as one text, far faster than one by one, and cut where a token closes a word.
+        parts = [w for w in words if w[0] != 32]
+        ids = np.array(tokenizer.encode_batch_fast([b" ".join(parts).decode()], add_special_tokens=False)[0].ids, kind)
+        ends = ((np.flatnonzero(closing[ids]) + 1) * ids.itemsize).tolist()
+        coded = ids.tobytes()
+        known = {part: coded[start:end] for part, start, end in zip(parts, [0, *ends], ends, strict=False)}
+        others = [w for w in words if w not in known]
+        found = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in others], add_special_tokens=False)
+        known.update((w, np.array(e.ids, kind).tobytes()) for w, e in zip(others, found, strict=True))
+        return [known[w] for w in words]
 
-    return WordCodes(bytes.split, encode)
+    codes = WordCodes(_split, encode)
+    codes.kind = kind
+    return codes
+
+
+def _id_type(vocabulary_size: int) -> np.dtype:
+    return np.dtype("<u2" if vocabulary_size <= 1 << 16 else "<u4")
 
 
 def _pieces(path: str, limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    end, width = array("I", [END_TOKEN]).tobytes(), 4 * limit
+    codes = _codes(path)
+    end, size = np.array([END_TOKEN], codes.kind).tobytes(), codes.kind.itemsize
     for batch in batches:
         rows = []
-        for at, ids in zip(batch["doc_id"].to_pylist(), _codes(path)(batch["text"].to_pylist()), strict=True):
+        for at, ids in zip(batch["doc_id"].to_pylist(), codes(batch["text"].to_pylist()), strict=True):
             ids += end
-            rows.extend((at, i, ids[start : start + width]) for i, start in enumerate(range(0, len(ids), width)))
-        doc, piece, ids = zip(*rows, strict=True) if rows else ((), (), ())
-        yield pa.record_batch([pa.array(doc, pa.int64()), pa.array(piece, pa.int32()), pa.array(ids, pa.binary())], ["doc_id", "piece", "ids"])
+            for i, start in enumerate(range(0, len(ids), size * limit)):
+                piece = ids[start : start + size * limit]
+                rows.append((at, i, i * limit, len(piece) // size, piece))
+        columns = zip(*rows, strict=True) if rows else [()] * 5
+        types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+        yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["doc_id", "piece", "start", "length", "ids"])
+
+
+def _widened(ids: pa.Array, length: pa.Array) -> pa.Array:
+    """Token ids of four bytes each, from ids of two or four; ``length`` counts them."""
+    rows = ids.to_pylist()
+    if sum(map(len, rows)) == 4 * sum(length.to_pylist()):
+        return ids
+    return pa.array([np.frombuffer(row, "<u2").astype("<u4").tobytes() for row in rows], pa.binary())
+
+
+def _wide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.set_column(batch.schema.get_field_index("ids"), "ids", _widened(batch["ids"], batch["length"]))
+
+
+_PIECE = "doc_id long, piece int, start long, length long, ids binary"
+
+
+def _short_pieces(docs: DataFrame, vocabulary: str, limit: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """As ``token_pieces``, with ids of two bytes where the vocabulary allows it, to store and move half as much."""
+    return id_and_text(docs, id_col, text_col).mapInArrow(partial(_pieces, vocabulary, limit), _PIECE)
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, limit: int = 2048, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, piece, start, length, ids)``: documents as pieces of at most ``limit`` tokens.
 
-    ``ids`` holds little-endian 32-bit token ids. The vocabulary must lower-case and split at
-    white space, and every executor must be able to open its file.
+    ``ids`` holds little-endian 32-bit token ids. The vocabulary must lower-case, split words as ``_PART`` does and
+    mark their ends, and every executor must be able to open its file.
     """
-    pieces = id_and_text(docs, id_col, text_col).mapInArrow(partial(_pieces, vocabulary, limit), "doc_id long, piece int, ids binary")
-    length = (F.length("ids") / 4).cast("long")
-    return pieces.select("doc_id", "piece", (F.col("piece").cast("long") * limit).alias("start"), length.alias("length"), "ids")
+    return _short_pieces(docs, vocabulary, limit, id_col, text_col).mapInArrow(_wide, _PIECE)
 
 
 def best_two_fit(lengths: np.ndarray, limit: int) -> list[list[int]]:
@@ -119,6 +182,8 @@ def _place(group: pa.Table, limit: int) -> pa.Table:
             following[size] += 1
             sequence[row], offset[row] = number, at
             at += size
+    if "ids" in group.column_names:
+        group = group.set_column(group.schema.get_field_index("ids"), "ids", _widened(group["ids"], group["length"]))
     return group.drop_columns([_GROUP]).append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
 
 
@@ -147,7 +212,7 @@ def packed_sequences(pieces: DataFrame, limit: int = 2048) -> DataFrame:
 
 def pack_documents(docs: DataFrame, vocabulary: str, limit: int = 2048) -> DataFrame:
     """Each piece of each document with its token ids and its place in a training sequence."""
-    return pack_pieces(token_pieces(docs, vocabulary, limit), limit)
+    return pack_pieces(_short_pieces(docs, vocabulary, limit), limit)
 
 
 def document_packing(spark: SparkSession, folder: str) -> DataFrame:
