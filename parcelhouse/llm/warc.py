@@ -8,6 +8,9 @@ The audit hashes every record, then the records of each megabyte of an archive,
 every 64 such ranges, and at last each archive. Replicas whose roots agree are done.
 Otherwise only the branches that differ are followed, one level at a time, down to
 the records, so nearly intact replicas compare few hashes.
+
+An archive that one replica lacks counts as missing or added record by record. Replicas without
+any records do not differ.
 """
 
 from __future__ import annotations
@@ -38,34 +41,44 @@ def response_record(record_id: Column, url: Column, date: Column, body: Column)
     return F.concat(F.lit(_START), *lines, F.lit("\r\n"), body)
 
 
-def write_archives(records: DataFrame, folder: str, order: str) -> None:
-    """Writes ``records(archive, record)`` as one compressed WARC file per archive, sorted by ``order``."""
-    dealt = records.repartition("archive").sortWithinPartitions("archive", order).select("archive", "record")
-    dealt.write.option("lineSep", _END).option("compression", "gzip").partitionBy("archive").text(folder)
+def write_archives(records: DataFrame, folder: str, order: str, dealt: bool = False) -> None:
+    """Writes ``records(archive, record)`` as one compressed WARC file per archive, sorted by ``order``.
 
+    With ``dealt``, each archive's records already lie in one partition, as ``archived_records`` reads them, and stay there.
+    """
+    rows = records if dealt else records.repartition("archive")
+    rows = rows.sortWithinPartitions("archive", order).select("archive", "record")
+    rows.write.option("lineSep", _END).option("compression", "gzip").partitionBy("archive").text(folder)
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """``(archive, offset, length, record_id, digest)`` of every record, offsets counting uncompressed bytes.
 
-    Records end where another one starts; line ends that close a record are not part of it.
-    ``record_id`` is NULL if the record's head is damaged. Rereading gives the same rows.
-    """
+def archived_records(spark: SparkSession, folder: str) -> DataFrame:
+    """``(archive, place, record)`` of every record, whole and without its closing line ends; ``place`` gives their order."""
     raw = spark.read.option("lineSep", _END + _START).text(folder)
-    # Only byte-wise string functions, so that damaged text is hashed as it is.
+    if "archive" not in raw.columns:  # nothing was archived
+        raw = raw.withColumn("archive", F.lit(""))
+    # Only byte-wise string functions, so that damaged text is kept as it is.
     opened = F.when(F.col("value").startswith(_START), F.expr(f"substring(value, {len(_START) + 1})")).otherwise(F.col("value"))
     head = F.substring_index("opened", _END, 1)
     declared = F.regexp_extract(head, r"(?i)Content-Length: *(\d+)", 1).try_cast("long")
     # The last record of an archive still has its closing line ends, four bytes more than it declares.
     closes = F.octet_length("opened") - F.octet_length(head) - declared == 2 * len(_END)
     closed = F.when(closes, F.expr("substring(opened, 1, length(opened) - 4)")).otherwise(F.col("opened"))
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    rows = raw.select(F.col("archive").cast("string").alias("archive"), place.alias("place"), opened.alias("opened"))
+    return rows.select("archive", "place", F.concat(F.lit(_START), closed).alias("record"))
+
+
+def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """``(archive, offset, length, record_id, digest)`` of every record, offsets counting uncompressed bytes.
+
+    Records end where another one starts; line ends that close a record are not part of it, nor is its first line.
+    ``record_id`` is NULL if the record's head is damaged. Rereading gives the same rows.
+    """
+    content = F.expr(f"substring(record, {len(_START) + 1})")
     record_id = F.regexp_extract(F.substring_index("content", _END, 1), r"(?i)WARC-Record-ID: <urn:([^>\r\n]*)>", 1)
     parts = (
-        raw.select(
-            F.col("archive").cast("string").alias("archive"),
-            F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-            opened.alias("opened"),
-        )
-        .select("archive", "place", closed.alias("content"))
+        archived_records(spark, folder)
+        .select("archive", "place", content.alias("content"))
         .select(
             "archive",
             "place",

@@ -53,3 +53,20 @@ def test_audit_finds_exactly_the_damage(spark, tmp_path):
     found = {(r.record_id, r.state) for r in warc.audit_replicas(left, right).collect()}
     assert found == {("5", "changed"), ("10", "missing"), ("2000", "added")}
     assert warc.audit_replicas(left, left).count() == 0
+
+
+def test_archives_copied_file_by_file_stay_the_same(spark, tmp_path):
+    original = _archive(spark, f"{tmp_path}/left", {i: f"body {i}\r\n\r\nmore" for i in range(300)} | {300: ""})
+    copied = warc.archived_records(spark, f"{tmp_path}/left")
+    warc.write_archives(copied, f"{tmp_path}/right", order="place", dealt=True)
+    copy = warc.read_archives(spark, f"{tmp_path}/right")
+    assert sorted(copy.collect()) == sorted(original.collect())
+
+
+def test_empty_archives_do_not_differ(spark, tmp_path):
+    empty = _archive(spark, f"{tmp_path}/none", {0: "x"}).filter("length < 0")
+    assert warc.audit_replicas(empty, empty).count() == 0
+    pages = spark.createDataFrame([], "archive int, page long, record string")
+    warc.write_archives(pages, f"{tmp_path}/empty", order="page")
+    nothing = warc.read_archives(spark, f"{tmp_path}/empty")
+    assert nothing.count() == 0 and warc.audit_replicas(nothing, nothing).count() == 0
