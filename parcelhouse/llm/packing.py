@@ -42,13 +42,14 @@ _CAPITALS = [*range(0x41, 0x5B), *range(0x80, 0x97), *range(0x98, 0x9F)]
 _LOWER = bytes.maketrans(bytes(_CAPITALS), bytes(c + 32 for c in _CAPITALS))
 # What the vocabulary takes as one word.
 _PART = re.compile(rb"[a-z\xc3\x9f-\xbf]+|[0-9]|'(?:s|t|re|ve|m|ll|d)|[^\sa-z0-9\xc3\x9f-\xbf]+")
-# Other characters and the starts of special tokens; words that hold them are left to the tokenizer.
-_OTHER = re.compile(rb"[\xc2\xc4-\xff]|\xc3[\x97\xb7]|<\|")
+# Other characters and the starts of special tokens are left to the tokenizer, with the words that hold them.
 _OTHER_WORDS = re.compile(rb"((?<!\S)(?=\S*?(?:[\xc2\xc4-\xff]|\xc3[\x97\xb7]|<\|))\S+)")
+_USUAL_BYTES = bytes([*range(0x80), 0xC3, *range(0x80, 0xC0)])
 
 
 def _split(text: bytes) -> list[bytes]:
-    if not _OTHER.search(text):
+    usual = text.isascii() or not (text.translate(None, _USUAL_BYTES) or b"\xc3\x97" in text or b"\xc3\xb7" in text)
+    if usual and b"<|" not in text:
         return _PART.findall(text.translate(_LOWER))
     words = []
     for i, stretch in enumerate(_OTHER_WORDS.split(text)):
@@ -80,7 +81,7 @@ def _codes(path: str) -> WordCodes:
         known.update((w, np.array(e.ids, kind).tobytes()) for w, e in zip(others, found, strict=True))
         return [known[w] for w in words]
 
-    codes = WordCodes(_split, encode)
+    codes = WordCodes(_split, encode, limit=600_000)
     codes.kind = kind
     return codes
 

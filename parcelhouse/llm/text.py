@@ -130,6 +130,17 @@ class WordMemo(dict):
         return value
 
 
+class KnownWords(dict):
+    """Codes of words; gathers the unknown words it is asked for in ``new``."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: dict[bytes, bytearray] = {}
+
+    def __missing__(self, word: bytes) -> bytearray:
+        return self.new.setdefault(word, bytearray())
+
+
 class WordCodes:
     """Codes texts word by word, for codes in which a word's ids do not depend on its neighbours.
 
@@ -141,19 +152,22 @@ class WordCodes:
 
     def __init__(self, split: Callable[[bytes], list[bytes]], encode: Callable[[list[bytes]], list[bytes]], limit: int = 300_000):
         self.split, self.encode, self.limit = split, encode, limit
-        self.known: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
+        self.known, self.older = KnownWords(), KnownWords()
 
     def _codes(self, texts: list[list[bytes]]) -> list[bytes]:
-        new = set().union(*texts).difference(self.known)
-        if len(self.known) + len(new) > self.limit // 2:
-            self.older, self.known = self.known, {}
-            new = set().union(*texts)
-        recurring = new & self.older.keys()
-        self.known.update((word, self.older[word]) for word in recurring)
-        words = list(new - recurring)
-        self.known.update(zip(words, self.encode(words), strict=True))
-        return [b"".join(map(self.known.__getitem__, words)) for words in texts]
+        # Each word is looked up once. An unknown one yields an empty bytearray, which is filled before the codes are joined.
+        found, new = [list(map(self.known.__getitem__, words)) for words in texts], self.known.new
+        if new:
+            codes = {word: self.older[word] for word in new.keys() & self.older.keys()}
+            words = list(new.keys() - codes.keys())
+            codes.update(zip(words, self.encode(words), strict=True))
+            for word, code in codes.items():
+                new[word] += code
+            if len(self.known) + len(codes) > self.limit // 2:
+                self.older, self.known = self.known, KnownWords()
+            self.known.update(codes)
+            new.clear()
+        return [b"".join(codes) for codes in found]
 
     def __call__(self, texts: list[bytes]) -> Iterator[bytes]:
         for group in groups(texts):
