@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelhouse.plans import analytics as A
 from parcelhouse.plans import audits as Q
+from parcelhouse.plans import market as MK
 from parcelhouse.plans import measures as M
 from parcelhouse.plans import models as ML
+from parcelhouse.plans import panel as P
 from parcelhouse.plans import reports as R
 from parcelhouse.plans import repeat_sales as RS
+from parcelhouse.plans import requests as RQ
 from parcelhouse.plans import staging as S
 from parcelhouse.plans import warehouse as W
 from parcelhouse.operators import integrity as I
@@ -206,6 +209,12 @@ def sales_by_town_snowflake(spark: SparkSession, folder: str) -> DataFrame:
     return M.sales_by_town_snowflake(_wh(spark, folder))
 
 
+def metric_request(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales of homes beside unemployment, debt and affordable housing, per year and quarter."""
+    measures = ["total_transactions", "average_sale_price", "average_unemployed_count", "average_lower_bound", "average_affordable_rate"]
+    return RQ.metric_request(_wh(spark, folder), measures, by=["year", "quarter"], where={"type": ["Condo", "Single Family"]})
+
+
 # Audits ----------------------------------------------------------------------
 
 def sales_validation_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -287,6 +296,24 @@ def address_geocode_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return A.address_geocode_conflicts(S.staged_sales(_raw(spark, folder).property_sales))
 
 
+# Market sales and their surroundings --------------------------------------------
+
+def comparable_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return MK.comparable_sales(_raw(spark, folder).property_sales)
+
+
+def assessment_ratio_study(spark: SparkSession, folder: str) -> DataFrame:
+    return MK.assessment_ratio_study(_raw(spark, folder).property_sales)
+
+
+def sales_map_tiles(spark: SparkSession, folder: str) -> DataFrame:
+    return MK.sales_map_tiles(S.staged_sales(_raw(spark, folder).property_sales))
+
+
+def macro_impact_model(spark: SparkSession, folder: str) -> DataFrame:
+    return P.macro_impact_model(spark, P.town_year_panel(_raw(spark, folder)))
+
+
 # Property identity and repeat sales -------------------------------------------
 
 def property_identity_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -130,7 +130,7 @@ def housing_measures_by_town(w: Warehouse) -> DataFrame:
 def warehouse_measure_totals(w: Warehouse, labor_force: float = DEFAULT_LABOR_FORCE) -> DataFrame:
     """All twelve measures, each over its own whole fact, in one row."""
     parts = [
-        w.sale_rows.agg(*exact_sales_measures()),
+        w.sale_amounts.agg(*exact_sales_measures()),
         w["fact_unemployment_rate"].agg(*unemployment_measures(labor_force)),
         w["fact_household_debt"].agg(*debt_measures()),
         w["fact_affordable_housing"].agg(*housing_measures()),
@@ -144,7 +144,7 @@ def warehouse_measure_totals(w: Warehouse, labor_force: float = DEFAULT_LABOR_FO
 
 
 def _sales_by_date(w: Warehouse) -> DataFrame:
-    return w.sale_rows.join(w["dim_date"], "date_recorded_id", "left")
+    return w.sale_amounts.join(w["dim_date"], "date_recorded_id", "left")
 
 
 def drill_across_by_year(w: Warehouse) -> DataFrame:
@@ -200,7 +200,7 @@ def sales_by_date_spine(w: Warehouse) -> DataFrame:
     """Every (year, month) of the date dimension with its sales; empty months give 0."""
     months = w["dim_date"].select("year", "month").distinct()
     sales = (
-        w.sale_rows.join(w["dim_date"], "date_recorded_id")
+        w.sale_amounts.join(w["dim_date"], "date_recorded_id")
         .groupBy("year", "month")
         .agg(
             F.count(F.lit(1)).cast("long").alias("total_transactions"),
@@ -217,7 +217,7 @@ def sales_time_buckets(w: Warehouse, grain: str = "week", start: str | None = No
     """Dated sales per calendar bucket (weeks start on Monday), within an optional range."""
     if grain not in GRAINS:
         raise ValueError(f"grain must be one of {GRAINS}")
-    dated = w.sale_rows.join(w["dim_date"].select("date_recorded_id", "full_date"), "date_recorded_id")
+    dated = w.sale_amounts.join(w["dim_date"].select("date_recorded_id", "full_date"), "date_recorded_id")
     if start is not None:
         dated = dated.filter(F.col("full_date") >= F.to_date(F.lit(start)))
     if end is not None:

@@ -47,7 +47,7 @@ def _money_measures(amount: str = "sales_amount") -> list:
 
 def yearly_sales(w: Warehouse) -> DataFrame:
     """Count, exact mean price and volume of dated sales per year, newest first."""
-    dated = w.sale_rows.join(w["dim_date"], "date_recorded_id")
+    dated = w.sale_amounts.join(w["dim_date"], "date_recorded_id")
     return (
         dated.groupBy("year")
         .agg(*_money_measures())
@@ -74,7 +74,7 @@ def top_towns(w: Warehouse, k: int = 5) -> DataFrame:
 def top_sales_ratios(w: Warehouse, k: int = 10) -> DataFrame:
     """The ``k`` sales with the highest ratio, NULL ratios last, ties by id."""
     order = [F.desc_nulls_last("sales_ratio"), F.asc("transaction_id")]
-    top = w.numbered_sale_rows.select("transaction_id", "assessed_value", "sales_amount", "sales_ratio").orderBy(*order).limit(k)
+    top = w.numbered_sale_amounts.select("transaction_id", "assessed_value", "sales_amount", "sales_ratio").orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"), "*").orderBy("position")
 
 
@@ -95,7 +95,7 @@ def with_market_category(sales: DataFrame) -> DataFrame:
 def market_value_categories(w: Warehouse) -> DataFrame:
     """Sales counted per market value category of their stored ratio."""
     return (
-        with_market_category(w.sale_rows)
+        with_market_category(w.sale_amounts)
         .groupBy("market_value_category")
         .agg(F.count(F.lit(1)).cast("long").alias("total_transactions"))
     )

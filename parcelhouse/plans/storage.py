@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from parcelhouse.operators import integrity as I
 from parcelhouse.operators.keys import dense_rank_large, dense_rank_small, first_appearance
 from parcelhouse.plans.staging import staged_sales
-from parcelhouse.plans.warehouse import NULL_SAFE_ADDRESS, Warehouse, sales_with_town_id
+from parcelhouse.plans.warehouse import NULL_SAFE_ADDRESS, Warehouse, calendar_parts, sales_with_town_id
 from parcelhouse.schemas import COORD, DIMENSIONS, FACTS, PRIMARY_KEYS, WAREHOUSE
 from parcelhouse.session import materialize
 from parcelhouse.sources.csv import bind_by_header, read_csv_text, text_by_header, write_csv
@@ -161,10 +161,7 @@ def append_sales(spark: SparkSession, root: str, new_raw_sales: DataFrame) -> Da
     )
     dates_add = _next_keys(dates_new, ["first_seq"], "date_recorded_id",
                            _max_key(stored["dim_date"], "date_recorded_id"), False).select(
-        "date_recorded_id", F.col("sale_date").alias("full_date"),
-        F.dayofmonth("sale_date").alias("day"), F.month("sale_date").alias("month"),
-        F.quarter("sale_date").alias("quarter"), F.year("sale_date").alias("year"),
-    )
+        "date_recorded_id", F.col("sale_date").alias("full_date"), *calendar_parts("sale_date"))
     dates = stored["dim_date"].unionByName(dates_add)
 
     # Addresses differ by their exact points, which the dimension rounds; so they are looked up
@@ -174,10 +171,11 @@ def append_sales(spark: SparkSession, root: str, new_raw_sales: DataFrame) -> Da
         "lat6": F.round("latitude", 6).cast(COORD), "lon6": F.round("longitude", 6).cast(COORD),
     })
     points = spark.read.schema(POINT_SCHEMA).parquet(_path(root, ADDRESS_POINTS))
-    stored_addr = stored["dim_address"].select("address", "town_id", "address_id").join(points, "address_id").select(
+    # Addresses loaded from an export may share a rounded point; a sale then takes the smallest of their keys.
+    stored_addr = stored["dim_address"].select("address", "town_id", "address_id").join(points, "address_id").groupBy(
         F.col("address").alias("s_address"), F.col("town_id").alias("s_town"),
-        F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lon"), F.col("address_id").alias("s_id"),
-    )
+        F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lon"),
+    ).agg(F.min("address_id").alias("s_id"))
     cond = (
         (F.col("address") == F.col("s_address")) & F.col("town_id").eqNullSafe(F.col("s_town"))
         & F.col("latitude").eqNullSafe(F.col("s_lat")) & F.col("longitude").eqNullSafe(F.col("s_lon"))

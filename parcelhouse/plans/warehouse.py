@@ -87,14 +87,12 @@ def dim_date(
         stacked = stacked.unionByName(p)
     firsts = stacked.groupBy("full_date").agg(F.min(F.struct("src", "pos")).alias("first"))
     keyed = dense_rank_small(firsts, ["first.src", "first.pos"], "date_recorded_id")
-    return keyed.select(
-        "date_recorded_id",
-        "full_date",
-        F.dayofmonth("full_date").alias("day"),
-        F.month("full_date").alias("month"),
-        F.quarter("full_date").alias("quarter"),
-        F.year("full_date").alias("year"),
-    )
+    return keyed.select("date_recorded_id", "full_date", *calendar_parts("full_date"))
+
+
+def calendar_parts(date: str) -> list[F.Column]:
+    parts = {"day": F.dayofmonth, "month": F.month, "quarter": F.quarter, "year": F.year}
+    return [part(date).alias(name) for name, part in parts.items()]
 
 
 def sales_with_town_id(sales: DataFrame, towns: DataFrame) -> DataFrame:
@@ -347,6 +345,15 @@ class Warehouse:
             return self.sales.join(public_address(self.address_keys), "address_id", "left").drop("address_id")
         return self._get("sale_rows", lambda: sale_rows(self.staged_sales, self.towns, self.types, self.dates))
 
+    @property
+    def sale_amounts(self) -> DataFrame:
+        """Every sale with its keys and money; a stored warehouse gives them without reading addresses."""
+        return self.sale_rows
+
+    @property
+    def numbered_sale_amounts(self) -> DataFrame:
+        return self.numbered_sale_rows
+
     @property
     def numbered_sale_rows(self) -> DataFrame:
         """``sale_rows`` with their ``transaction_id``."""

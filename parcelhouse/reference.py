@@ -9,8 +9,10 @@ from __future__ import annotations
 from parcelhouse.operators import integrity as I
 from parcelhouse.plans import analytics as A
 from parcelhouse.plans import audits as Q
+from parcelhouse.plans import market as MK
 from parcelhouse.plans import measures as M
 from parcelhouse.plans import reports as R
+from parcelhouse.plans import requests as RQ
 from parcelhouse.plans import staging as S
 from parcelhouse.functions.cleaning import NULL_TOKENS
 from parcelhouse.plans.warehouse import FACT_HOUSING_COLUMNS_SQL, warehouse_sql
@@ -32,6 +34,10 @@ def _staged(sql: str) -> str:
 
 def reference_statements() -> dict[str, str]:
     return {
+        "comparable_sales": _staged(MK.COMPARABLE_SALES_SQL),
+        "assessment_ratio_study": _staged(MK.ASSESSMENT_RATIO_STUDY_SQL.replace("{clean_town}", A.clean_town_sql("town"))),
+        "sales_map_tiles": _enriched(MK.SALES_MAP_TILES_SQL),
+        "metric_request": _enriched(RQ.METRIC_REQUEST_SQL),
         "repeated_deliveries": Q.REPEATED_DELIVERIES_SQL,
         "late_arrivals": _staged(Q.LATE_ARRIVALS_SQL),
         "unemployment_duplicate_months": _staged(Q.UNEMPLOYMENT_DUPLICATE_MONTHS_SQL),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelhouse.schemas import RAW_REQUIRED, RAW_SCHEMAS
+from parcelhouse.sources.csv import bind_by_header, read_csv_text
 
 
 def read_raw_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -59,3 +60,11 @@ class RawTables:
     @cached_property
     def affordable_housing_units(self) -> DataFrame:
         return self.table("affordable_housing_units")
+
+
+class RawCsvTables(RawTables):
+    """The same inputs delivered as headed CSV, one folder or file per table; columns bind by header name."""
+
+    def table(self, name: str) -> DataFrame:
+        text = read_csv_text(self.spark, os.path.join(self.folder, name), multiline=True)
+        return bind_by_header(text, RAW_SCHEMAS[name], RAW_REQUIRED[name], name)
