@@ -11,8 +11,9 @@ from parcelhouse.functions.cleaning import (
 from parcelhouse.operators.quantiles import exact_percentiles
 from parcelhouse.plans.measures import drill_across_by_month, enriched_sales
 from parcelhouse.plans.staging import staged_housing, staged_unemployment
-from parcelhouse.plans.warehouse import Warehouse, dim_town, fact_housing
+from parcelhouse.plans.warehouse import SALES, Warehouse, dim_town, fact_housing
 from parcelhouse.schemas import RATIO
+from parcelhouse.session import materialize
 
 EARTH_RADIUS_KM = 6371.0088
 
@@ -62,7 +63,7 @@ def housing_standardized_match(w: Warehouse, housing_raw: DataFrame) -> DataFram
 
 def repaired_financials(w: Warehouse) -> DataFrame:
     """Ratios filled from assessed value over price, with money and mismatch flags."""
-    s = w.numbered_sale_rows
+    s = w.described(SALES, ["transaction_id"])
     computed = F.when(
         F.col("sales_amount") != 0, round_half_up(F.try_divide("assessed_value", "sales_amount"), 4)
     ).try_cast(RATIO)
@@ -93,7 +94,7 @@ def _pearson(x: str, y: str) -> F.Column:
 
 def macro_correlation(w: Warehouse) -> DataFrame:
     """Pearson correlation of monthly sales measures with the unemployed headcount."""
-    monthly = drill_across_by_month(w)
+    monthly = materialize(drill_across_by_month(w))
     out = None
     for m in ("total_transactions", "total_sales_volume", "average_sale_price"):
         pairs = monthly.filter(F.col(m).isNotNull() & F.col("average_unemployed_count").isNotNull())
@@ -148,6 +149,7 @@ def non_market_sales_flags(w: Warehouse) -> DataFrame:
     e = enriched_sales(w).filter(
         F.col("sales_ratio").isNotNull() & F.col("town_name").isNotNull() & F.col("year").isNotNull()
     )
+    e = materialize(e.select("transaction_id", "town_name", "year", "sales_ratio"))
     q = exact_percentiles(e, ["town_name", "year"], "sales_ratio", {"q1": 0.25, "q3": 0.75})
     j = e.join(q, ["town_name", "year"])
     r = F.col("sales_ratio").cast("double")
@@ -198,7 +200,7 @@ def hot_cold_towns(w: Warehouse, year: int | None = None, k: int = 10) -> DataFr
     """Towns whose sales count grew (hot) or fell (cold) most from year Y-1 to Y."""
     e = enriched_sales(w, numbered=False).filter(F.col("town_name").isNotNull())
     if year is None:
-        year = w.sale_rows.join(w["dim_date"], "date_recorded_id").agg(F.max("year")).first()[0]
+        year = w.described(SALES, ["year"]).agg(F.max("year")).first()[0]
     if year is None:
         return e.sparkSession.createDataFrame(
             [], "list string, position int, town_name string, sales_y bigint, sales_prior bigint, growth double"

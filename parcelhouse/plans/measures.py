@@ -1,7 +1,7 @@
 """Named measures over the warehouse and their comparison across facts.
 
 Each measure is a ``Column`` aggregate evaluated over its own fact, widened
-by a fixed chain of many-to-one left joins so that every fact row is kept.
+by the attributes it is grouped by; every fact row is kept.
 """
 
 from __future__ import annotations
@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from parcelhouse.functions.cleaning import market_value_category
 from parcelhouse.operators.drill import combine_on_grain
-from parcelhouse.plans.warehouse import Warehouse
+from parcelhouse.plans.warehouse import DEBT, HOUSING, SALES, UNEMPLOYMENT, Warehouse
 from parcelhouse.schemas import MONEY_SUM
 
 # Labour force that the fixed unemployment percentage divides by.
 DEFAULT_LABOR_FORCE = 1_900_000
+DATE_PARTS = ("year", "quarter", "month", "day")
+ATTRIBUTES = ("full_date", *DATE_PARTS, "address", "latitude", "longitude", "town_name", "type")
 
 
 def enriched_sales(w: Warehouse, numbered: bool = True) -> DataFrame:
@@ -25,13 +27,7 @@ def enriched_sales(w: Warehouse, numbered: bool = True) -> DataFrame:
 
     ``numbered=False`` leaves ``transaction_id`` out and saves the work of numbering.
     """
-    dates = w["dim_date"].select("date_recorded_id", "full_date", "year", "quarter", "month", "day")
-    e = (
-        (w.numbered_sale_rows if numbered else w.sale_rows)
-        .join(dates, "date_recorded_id", "left")
-        .join(w["dim_town"], "town_id", "left")
-        .join(w["dim_property_type"], "property_type_id", "left")
-    )
+    e = w.described(SALES, [*ATTRIBUTES, "transaction_id"] if numbered else ATTRIBUTES)
     return e.select(
         *(["transaction_id"] if numbered else []), "serial_number", "full_date", "year", "quarter", "month", "day",
         "address", "latitude", "longitude", "town_name", "type",
@@ -74,7 +70,7 @@ def sales_measures_by_market_category(w: Warehouse, types: Sequence[str] | None
 
 
 def unemployment_by_date(w: Warehouse) -> DataFrame:
-    return w["fact_unemployment_rate"].join(w["dim_date"], "date_recorded_id", "left")
+    return w.described(UNEMPLOYMENT, DATE_PARTS)
 
 
 def unemployment_measures(labor_force: float = DEFAULT_LABOR_FORCE) -> list[Column]:
@@ -90,7 +86,7 @@ def unemployment_measures_by_year(w: Warehouse, labor_force: float = DEFAULT_LAB
 
 
 def debt_by_date(w: Warehouse) -> DataFrame:
-    return w["fact_household_debt"].join(w["dim_date"], "date_recorded_id", "left")
+    return w.described(DEBT, DATE_PARTS)
 
 
 def debt_measures() -> list[Column]:
@@ -107,7 +103,7 @@ def debt_measures_by_year(w: Warehouse) -> DataFrame:
 
 
 def housing_by_date(w: Warehouse) -> DataFrame:
-    return w["fact_affordable_housing"].join(w["dim_date"].select("date_recorded_id", "year"), "date_recorded_id", "left")
+    return w.described(HOUSING, ["year", "town_name"])
 
 
 def housing_measures() -> list[Column]:
@@ -123,17 +119,16 @@ def housing_measures_by_year(w: Warehouse) -> DataFrame:
 
 
 def housing_measures_by_town(w: Warehouse) -> DataFrame:
-    h = w["fact_affordable_housing"].join(w["dim_town"], "town_id", "left")
-    return h.groupBy("town_name").agg(F.count(F.lit(1)).cast("long").alias("years"), *housing_measures())
+    return w.described(HOUSING, ["town_name"]).groupBy("town_name").agg(F.count(F.lit(1)).cast("long").alias("years"), *housing_measures())
 
 
 def warehouse_measure_totals(w: Warehouse, labor_force: float = DEFAULT_LABOR_FORCE) -> DataFrame:
     """All twelve measures, each over its own whole fact, in one row."""
     parts = [
-        w.sale_amounts.agg(*exact_sales_measures()),
-        w["fact_unemployment_rate"].agg(*unemployment_measures(labor_force)),
-        w["fact_household_debt"].agg(*debt_measures()),
-        w["fact_affordable_housing"].agg(*housing_measures()),
+        w.described(SALES).agg(*exact_sales_measures()),
+        w.described(UNEMPLOYMENT).agg(*unemployment_measures(labor_force)),
+        w.described(DEBT).agg(*debt_measures()),
+        w.described(HOUSING).agg(*housing_measures()),
     ]
     # Each part is one global-aggregate row; an equi-join on a constant key
     # lines them up side by side.
@@ -144,7 +139,7 @@ def warehouse_measure_totals(w: Warehouse, labor_force: float = DEFAULT_LABOR_FO
 
 
 def _sales_by_date(w: Warehouse) -> DataFrame:
-    return w.sale_amounts.join(w["dim_date"], "date_recorded_id", "left")
+    return w.described(SALES, DATE_PARTS)
 
 
 def drill_across_by_year(w: Warehouse) -> DataFrame:
@@ -181,11 +176,7 @@ def drill_across_by_month(w: Warehouse) -> DataFrame:
 def drill_across_by_town_year(w: Warehouse) -> DataFrame:
     """Sales (town through the address) beside housing per town and year."""
     by = ["town_name", "year"]
-    sales = (
-        w.sale_rows.join(w["dim_date"].select("date_recorded_id", "year"), "date_recorded_id", "left")
-        .join(w["dim_town"], "town_id", "left")
-    )
-    housing = housing_by_date(w).join(w["dim_town"], "town_id", "left")
+    sales, housing = w.described(SALES, by), housing_by_date(w)
     parts = [
         sales.groupBy(*by).agg(
             F.count(F.lit(1)).cast("long").alias("total_transactions"),
@@ -200,7 +191,7 @@ def sales_by_date_spine(w: Warehouse) -> DataFrame:
     """Every (year, month) of the date dimension with its sales; empty months give 0."""
     months = w["dim_date"].select("year", "month").distinct()
     sales = (
-        w.sale_amounts.join(w["dim_date"], "date_recorded_id")
+        _sales_by_date(w).filter(F.col("year").isNotNull())
         .groupBy("year", "month")
         .agg(
             F.count(F.lit(1)).cast("long").alias("total_transactions"),
@@ -217,7 +208,7 @@ def sales_time_buckets(w: Warehouse, grain: str = "week", start: str | None = No
     """Dated sales per calendar bucket (weeks start on Monday), within an optional range."""
     if grain not in GRAINS:
         raise ValueError(f"grain must be one of {GRAINS}")
-    dated = w.sale_amounts.join(w["dim_date"].select("date_recorded_id", "full_date"), "date_recorded_id")
+    dated = w.described(SALES, ["full_date"]).filter(F.col("full_date").isNotNull())
     if start is not None:
         dated = dated.filter(F.col("full_date") >= F.to_date(F.lit(start)))
     if end is not None:
@@ -236,10 +227,7 @@ def sales_time_buckets(w: Warehouse, grain: str = "week", start: str | None = No
 def sales_by_town_snowflake(w: Warehouse) -> DataFrame:
     """Dated sales per town (through the address) and year, exact mean to cents."""
     from parcelhouse.functions.cleaning import exact_mean
-    s = (
-        w.sale_rows.join(w["dim_date"].select("date_recorded_id", "year"), "date_recorded_id")
-        .join(w["dim_town"], "town_id")
-    )
+    s = w.described(SALES, ["town_name", "year"]).filter(F.col("town_name").isNotNull() & F.col("year").isNotNull())
     total = F.sum("sales_amount")
     return s.groupBy("town_name", "year").agg(
         F.count(F.lit(1)).cast("long").alias("total_transactions"),

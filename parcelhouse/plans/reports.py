@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelhouse.functions.cleaning import exact_mean, market_value_category
-from parcelhouse.plans.warehouse import Warehouse
+from parcelhouse.plans.warehouse import SALES, UNEMPLOYMENT, Warehouse
 from parcelhouse.schemas import MONEY_SUM
 
 
@@ -47,7 +47,7 @@ def _money_measures(amount: str = "sales_amount") -> list:
 
 def yearly_sales(w: Warehouse) -> DataFrame:
     """Count, exact mean price and volume of dated sales per year, newest first."""
-    dated = w.sale_amounts.join(w["dim_date"], "date_recorded_id")
+    dated = w.described(SALES, ["year"]).filter(F.col("year").isNotNull())
     return (
         dated.groupBy("year")
         .agg(*_money_measures())
@@ -58,7 +58,7 @@ def yearly_sales(w: Warehouse) -> DataFrame:
 
 def sales_through_town(w: Warehouse) -> DataFrame:
     """Sales whose address lies in a known town, with the town's name."""
-    return w.sale_rows.join(w["dim_town"], "town_id")
+    return w.described(SALES, ["town_name"]).filter(F.col("town_name").isNotNull())
 
 
 def top_towns(w: Warehouse, k: int = 5) -> DataFrame:
@@ -73,14 +73,15 @@ def top_towns(w: Warehouse, k: int = 5) -> DataFrame:
 
 def top_sales_ratios(w: Warehouse, k: int = 10) -> DataFrame:
     """The ``k`` sales with the highest ratio, NULL ratios last, ties by id."""
-    order = [F.desc_nulls_last("sales_ratio"), F.asc("transaction_id")]
-    top = w.numbered_sale_amounts.select("transaction_id", "assessed_value", "sales_amount", "sales_ratio").orderBy(*order).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"), "*").orderBy("position")
+    order = [F.desc_nulls_last("sales_ratio"), F.asc("src_seq")]  # ids follow the order of delivery
+    top = w.numbered(w.described(SALES).orderBy(*order).limit(k))
+    position = F.row_number().over(Window.orderBy(*order)).cast("int").alias("position")
+    return top.select(position, "transaction_id", "assessed_value", "sales_amount", "sales_ratio").orderBy("position")
 
 
 def yearly_unemployment(w: Warehouse) -> DataFrame:
     """Mean monthly unemployed headcount per year, two places, newest first."""
-    dated = w["fact_unemployment_rate"].join(w["dim_date"], "date_recorded_id")
+    dated = w.described(UNEMPLOYMENT, ["year"]).filter(F.col("year").isNotNull())
     return (
         dated.groupBy("year")
         .agg(exact_mean(F.sum("rate"), F.count("rate"), 2).cast("decimal(24,2)").alias("avg_unemployment_rate"))
@@ -95,7 +96,7 @@ def with_market_category(sales: DataFrame) -> DataFrame:
 def market_value_categories(w: Warehouse) -> DataFrame:
     """Sales counted per market value category of their stored ratio."""
     return (
-        with_market_category(w.sale_amounts)
+        with_market_category(w.described(SALES))
         .groupBy("market_value_category")
         .agg(F.count(F.lit(1)).cast("long").alias("total_transactions"))
     )

@@ -18,7 +18,7 @@ from parcelhouse.functions.cleaning import market_value_category
 from parcelhouse.operators.drill import combine_on_grain
 from parcelhouse.plans import measures as M
 from parcelhouse.plans.stored import StoredWarehouse
-from parcelhouse.plans.warehouse import Warehouse
+from parcelhouse.plans.warehouse import DEBT, HOUSING, SALES, UNEMPLOYMENT, Warehouse
 
 DATE_ATTRIBUTES = ("date_recorded_id", "full_date", "day", "month", "quarter", "year")
 
@@ -35,15 +35,15 @@ class Fact:
 
 FACTS = (
     Fact(
-        "fact_real_estate_transaction",
+        SALES,
         (*DATE_ATTRIBUTES, "town_name", "type", "address", "market_value_category"),
         ("total_transactions", "total_sales_volume", "average_sale_price", "total_assessed_value", "average_assessed_value"),
         M.exact_sales_measures,
     ),
-    Fact("fact_unemployment_rate", DATE_ATTRIBUTES, ("average_unemployed_count", "unemployment_rate_percentage"), M.unemployment_measures),
-    Fact("fact_household_debt", DATE_ATTRIBUTES, ("average_lower_bound", "average_upper_bound"), M.debt_measures),
+    Fact(UNEMPLOYMENT, DATE_ATTRIBUTES, ("average_unemployed_count", "unemployment_rate_percentage"), M.unemployment_measures),
+    Fact(DEBT, DATE_ATTRIBUTES, ("average_lower_bound", "average_upper_bound"), M.debt_measures),
     Fact(
-        "fact_affordable_housing",
+        HOUSING,
         (*DATE_ATTRIBUTES, "town_name"),
         ("total_census_units", "sum_total_assisted_units", "average_affordable_rate"),
         M.housing_measures,
@@ -51,22 +51,6 @@ FACTS = (
 )
 
 
-def _rows(w: Warehouse | StoredWarehouse, fact: Fact, attributes: set[str]) -> DataFrame:
-    """The fact's rows, joined only with the dimensions that ``attributes`` need."""
-    if fact.table != "fact_real_estate_transaction":
-        rows = w[fact.table]
-    else:
-        rows = w.sale_rows if attributes & {"town_name", "address"} else w.sale_amounts
-        rows = rows.withColumn("market_value_category", market_value_category("sales_ratio"))
-    if attributes & set(DATE_ATTRIBUTES[1:]):
-        rows = rows.join(w["dim_date"], "date_recorded_id", "left")
-    if "town_name" in attributes:
-        rows = rows.join(w["dim_town"], "town_id", "left")
-    if "type" in attributes:
-        rows = rows.join(w["dim_property_type"], "property_type_id", "left")
-    return rows
-
-
 def metric_request(
     w: Warehouse | StoredWarehouse,
     measures: Sequence[str],
@@ -93,7 +77,9 @@ def metric_request(
     grain, parts = list(dict.fromkeys(by)) or ["whole"], []
     for fact in chosen:
         filters = {a: values for a, values in where.items() if a in fact.attributes}
-        rows = _rows(w, fact, {*by, *filters}).withColumn("whole", F.lit(1))
+        rows = w.described(fact.table, {*by, *filters}).withColumn("whole", F.lit(1))
+        if fact.table == SALES:
+            rows = rows.withColumn("market_value_category", market_value_category("sales_ratio"))
         for attribute, values in filters.items():
             rows = rows.filter(F.col(attribute).isin(*(v for v in values if v is not None)))
         aggregates = partial(fact.aggregates, labor_force) if fact.aggregates is M.unemployment_measures else fact.aggregates

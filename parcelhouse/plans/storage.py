@@ -53,7 +53,7 @@ def write_warehouse(w: Warehouse, root: str, strict_text: bool = False) -> DataF
     """
     # Dimensions are already kept by the warehouse; facts are computed once here
     # so the checks and the writes share them.
-    tables = {t: (materialize(w[t]) if t in FACTS else w[t]) for t in LOAD_ORDER}
+    tables = {t: materialize(df) if t in FACTS else df for t, df in w.tables.items()}
     I.assert_sound(tables, strict_text)
     for t in LOAD_ORDER:
         tables[t].write.mode("overwrite").parquet(_path(root, t))

@@ -7,7 +7,7 @@ runs over either.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from parcelhouse.plans import reports as R
 from parcelhouse.plans.storage import read_warehouse
+from parcelhouse.plans.warehouse import SALES, looked_up
 
 REPORTS: dict[str, Callable] = {
     "table_row_counts": R.table_row_counts,
@@ -40,23 +41,14 @@ class StoredWarehouse:
 
     @property
     def sales(self) -> DataFrame:
-        return self["fact_real_estate_transaction"]
+        return self[SALES]
 
-    @property
-    def sale_amounts(self) -> DataFrame:
-        """Every sale with its keys and money."""
-        return self.sales
-
-    @property
-    def sale_rows(self) -> DataFrame:
-        """Every sale with its address, town key and point in place of the address key."""
-        return self.sales.join(self["dim_address"], "address_id", "left").drop("address_id")
+    def described(self, fact: str, attributes: Collection[str] = ()) -> DataFrame:
+        """A fact's rows with the attributes named, joined with only those dimensions that hold them."""
+        return looked_up(self.tables, fact, attributes)
 
-    numbered_sale_rows = sale_rows
-
-    @property
-    def numbered_sale_amounts(self) -> DataFrame:
-        return self.sales
+    def numbered(self, few: DataFrame) -> DataFrame:
+        return few
 
 
 def _long_form(report: DataFrame, name: str) -> DataFrame:

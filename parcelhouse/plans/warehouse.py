@@ -7,6 +7,7 @@ files and partitions differently, gives the same keys.
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from parcelhouse.schemas import BOUND, COORD, DIMENSIONS, FACTS
 from parcelhouse.session import materialize
 from parcelhouse.sources.raw import RawTables
 
+SALES, UNEMPLOYMENT, DEBT, HOUSING = FACTS
 NULL_SAFE_ADDRESS = ("address", "town_id", "longitude", "latitude")
 
 
@@ -190,27 +192,33 @@ def fact_sales(
     )
 
 
-def sale_rows(sales: DataFrame, towns: DataFrame, types: DataFrame, dates: DataFrame) -> DataFrame:
-    """Staged sales with their date, type and town keys, and the address and point of the row itself.
+def described_sales(sales: DataFrame) -> DataFrame:
+    """Staged sales with the attributes that their keys would lead to, taken from the sale itself.
 
-    What a sale's address record says stands on the sale too, so reports need no
-    join with the address dimension. Without an address a sale has no town or point either.
+    A sale without an address has no town or point either.
     """
-    located = [
-        F.when(F.col("address").isNotNull(), F.col(c)).alias(c) for c in ("town_id", "latitude", "longitude")
-    ]
-    return (
-        sales_with_town_id(sales, towns)
-        .withColumns({c: F.round(c, 6).cast(COORD) for c in ("latitude", "longitude")})
-        .join(types.select("property_type_id", F.col("type").alias("property_type")), "property_type", "left")
-        .join(dates.select("date_recorded_id", F.col("full_date").alias("sale_date")), "sale_date", "left")
-        .select(
-            "src_seq", "serial_number", "date_recorded_id", "property_type_id", "address", *located,
-            "assessed_value", F.col("sale_amount").alias("sales_amount"), "sales_ratio",
-        )
+    located = {"town_name": F.col("town"), **{c: F.round(c, 6).cast(COORD) for c in ("latitude", "longitude")}}
+    return sales.select(
+        "src_seq", "serial_number", F.col("sale_date").alias("full_date"), *calendar_parts("sale_date"),
+        "address", *(F.when(F.col("address").isNotNull(), value).alias(name) for name, value in located.items()),
+        F.col("property_type").alias("type"), "assessed_value", F.col("sale_amount").alias("sales_amount"), "sales_ratio",
     )
 
 
+def looked_up(tables: Mapping[str, DataFrame], fact: str, attributes: Collection[str]) -> DataFrame:
+    """A fact's rows with the attributes named, joined with only those dimensions that hold them; every row is kept."""
+    rows, wanted = tables[fact], set(attributes)
+    if fact == SALES:
+        rows = rows.withColumn("src_seq", F.col("transaction_id"))
+        if wanted & {"address", "latitude", "longitude", "town_name"}:
+            rows = rows.join(tables["dim_address"], "address_id", "left")
+    if wanted & {"full_date", "day", "month", "quarter", "year"}:
+        rows = rows.join(tables["dim_date"], "date_recorded_id", "left")
+    if "town_name" in wanted:
+        rows = rows.join(tables["dim_town"], "town_id", "left")
+    return rows.join(tables["dim_property_type"], "property_type_id", "left") if "type" in wanted else rows
+
+
 def fact_unemployment(unemployment: DataFrame, dates: DataFrame) -> DataFrame:
     """One row per staged observation with its date key; the headcount is stored as ``rate``."""
     joined = unemployment.join(
@@ -279,7 +287,7 @@ def fact_housing(matched: DataFrame, dates: DataFrame, anchor: str = "year_start
 class Warehouse:
     """The eight warehouse tables, each built on first use.
 
-    The staged sales are computed once and kept for the job; the town, type
+    Building the tables stores the staged sales once for the job; the town, type
     and date dimensions are kept too, and Spark broadcasts them where they
     are small enough; the address dimension is kept because both it and the
     sales fact read it. Range boundaries for the large keys are sampled once
@@ -307,21 +315,30 @@ class Warehouse:
 
     @property
     def staged_sales(self) -> DataFrame:
+        """The staged sales, stored on first use for the tables that read them several times."""
+        return self._store_sales()
+
+    def _store_sales(self) -> DataFrame:
         return self._get("staged_sales", lambda: self._keep(self.staged["sales"]))
 
+    @property
+    def sales_source(self) -> DataFrame:
+        """The stored staged sales if there are any, else the raw ones, of which Spark reads only the columns needed."""
+        return self._cache.get("staged_sales", self.staged["sales"])
+
     @property
     def cuts(self) -> list[float] | None:
         if "cuts" not in self._cache:
-            self._cache["cuts"] = range_cuts(self.staged_sales, "src_seq") if self.materialized else None
+            self._cache["cuts"] = range_cuts(self.sales_source, "src_seq") if self.materialized else None
         return self._cache["cuts"]
 
     @property
     def towns(self) -> DataFrame:
-        return self._get("dim_town", lambda: self._small(dim_town(self.staged_sales)))
+        return self._get("dim_town", lambda: self._small(dim_town(self.sales_source)))
 
     @property
     def types(self) -> DataFrame:
-        return self._get("dim_property_type", lambda: self._small(dim_property_type(self.staged_sales)))
+        return self._get("dim_property_type", lambda: self._small(dim_property_type(self.sales_source)))
 
     @property
     def housing(self) -> DataFrame:
@@ -331,36 +348,44 @@ class Warehouse:
     def dates(self) -> DataFrame:
         def build():
             years = self.housing.select("year") if self.anchor == "year_start" else None
-            return self._small(dim_date(self.staged_sales, self.staged["unemployment"], self.staged["debt"], years))
+            return self._small(dim_date(self.sales_source, self.staged["unemployment"], self.staged["debt"], years))
         return self._get("dim_date", build)
 
     @property
     def address_keys(self) -> DataFrame:
         return self._get("address_keys", lambda: self._keep(dim_address(self.staged_sales, self.towns, self.cuts)))
 
-    @property
-    def sale_rows(self) -> DataFrame:
-        """Every row of the sales fact with its address, town key and point in place of the address key."""
-        if self.match != "full":
-            return self.sales.join(public_address(self.address_keys), "address_id", "left").drop("address_id")
-        return self._get("sale_rows", lambda: sale_rows(self.staged_sales, self.towns, self.types, self.dates))
-
-    @property
-    def sale_amounts(self) -> DataFrame:
-        """Every sale with its keys and money; a stored warehouse gives them without reading addresses."""
-        return self.sale_rows
-
-    @property
-    def numbered_sale_amounts(self) -> DataFrame:
-        return self.numbered_sale_rows
-
-    @property
-    def numbered_sale_rows(self) -> DataFrame:
-        """``sale_rows`` with their ``transaction_id``."""
-        if self.match != "full":
-            return self.sale_rows
-        return self._get("numbered_sale_rows", lambda: dense_rank_large(
-            self.sale_rows, ["src_seq"], "transaction_id", start=0, cuts=self.cuts))
+    def described(self, fact: str, attributes: Collection[str] = ()) -> DataFrame:
+        """A fact's rows with the attributes named, without building the dimensions.
+
+        Attributes come from the staged rows themselves, so a report reads only the columns it needs and stores nothing.
+        ``transaction_id`` is numbered where it is named. The keys of dimensions and the optional ways
+        of matching addresses and dates need the tables, which are then joined.
+        """
+        if "date_recorded_id" in attributes or (fact == SALES and self.match != "full") or (fact == HOUSING and self.anchor != "year_start"):
+            return looked_up(self, fact, attributes)
+        if fact == SALES:
+            rows = described_sales(self.sales_source)
+            return dense_rank_large(rows, ["src_seq"], "transaction_id", start=0, cuts=self.cuts) if "transaction_id" in attributes else rows
+        if fact == HOUSING:
+            rows = self.housing.select(F.col("town").alias("town_name"), "census_units", "total_assisted_units", housing_rate().alias("rate"), year_start("year").alias("full_date"))
+        elif fact == UNEMPLOYMENT:
+            rows = self.staged["unemployment"].select(F.col("unemployed_count").alias("rate"), F.col("observation_date").alias("full_date"))
+        else:
+            rows = self.staged["debt"].select("lower_bound", "upper_bound", F.col("quarter_start").alias("full_date"))
+        return rows.select("*", *calendar_parts("full_date"))
+
+    def numbered(self, few: DataFrame) -> DataFrame:
+        """A few described sales with their ``transaction_id``: one pass counts the sales before each, instead of numbering all."""
+        if "transaction_id" in few.columns:
+            return few
+        few = materialize(few)
+        order = [r.src_seq for r in few.select("src_seq").collect()]
+        if not order:
+            return few.withColumn("transaction_id", F.lit(None).cast("long"))
+        before = self.sales_source.agg(*(F.count_if(F.col("src_seq") < at) for at in order)).first()
+        ids = F.create_map(*(F.lit(v) for pair in zip(order, before) for v in pair))
+        return few.withColumn("transaction_id", F.element_at(ids, F.col("src_seq")).cast("long"))
 
     @property
     def sales(self) -> DataFrame:
@@ -384,6 +409,7 @@ class Warehouse:
 
     @property
     def tables(self) -> dict[str, DataFrame]:
+        self._store_sales()
         return {name: self[name] for name in (*DIMENSIONS, *FACTS)}
 
 
