@@ -280,8 +280,11 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def without_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each component left, the one with the smallest ``doc_id``.
 
-    One row stays of those that repeat an id, and rows without an id stay.
+    Of equal rows one stays. Different texts that share an id all stay, and so do rows without an id.
     """
     rejected = near_duplicates(docs, percent).filter(~F.col("kept")).select("doc_id")
-    kept = docs.filter("doc_id IS NOT NULL").join(rejected, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    text = F.xxhash64("text")
+    shared = docs.groupBy("doc_id").agg(F.min(text).alias("a"), F.max(text).alias("b")).filter("a <> b")
+    rejected = rejected.join(shared, "doc_id", "left_anti")
+    kept = docs.filter("doc_id IS NOT NULL").join(rejected, "doc_id", "left_anti").dropDuplicates()
     return kept.select(docs.columns).unionByName(docs.filter("doc_id IS NULL"))

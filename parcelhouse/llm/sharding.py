@@ -110,22 +110,34 @@ def shard_documents(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", t
     return _dealt(keyed, keyed, shards).select("doc_id", "size", "text_crc32", "shard", "slot")
 
 
-def write_shards(docs: DataFrame, folder: str, shards: int = 16) -> None:
-    """Writes ``docs`` as Parquet with one folder per ``shard`` and the ``slot`` of each row, moving each row once."""
+def _free_name(name: str, taken: list[str]) -> str:
+    while name in {column.lower() for column in taken}:
+        name += "_"
+    return name
+
+
+def write_shards(docs: DataFrame, folder: str, shards: int = 16) -> tuple[str, str]:
+    """Writes ``docs`` as Parquet with one folder per shard and each row's slot, moving each row once.
+
+    Returns the names of the two columns added: ``shard`` and ``slot``, with underscores behind them where ``docs`` has such a column.
+    """
     text = _bytes("text")
     key = sort_key(F.col("doc_id"), text).alias("key")
     keyed = materialize(docs.select("doc_id", _size(text).alias("size"), key))
-    rows = docs.drop("shard", "slot").select("doc_id", key, F.struct("*").alias("doc"))
-    _dealt(rows, keyed, shards).select("doc.*", "slot", "shard").write.partitionBy("shard").parquet(folder)
+    rows = docs.select("doc_id", key, F.struct("*").alias("doc"))
+    shard, slot = (_free_name(name, docs.columns) for name in ("shard", "slot"))
+    placed = _dealt(rows, keyed, shards).select("doc.*", F.col("slot").alias(slot), F.col("shard").alias(shard))
+    placed.write.partitionBy(shard).parquet(folder)
+    return shard, slot
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the whole ``documents`` table as 16 shards of nearly equal bytes and describes each row as its shard holds it."""
     docs, written = read_table(spark, folder, "documents"), job_output_folder(spark, "shards")
-    write_shards(docs, written, shards=16)
-    fields = [*docs.schema.fields, StructField("slot", LongType()), StructField("shard", IntegerType())]
+    shard, slot = write_shards(docs, written, shards=16)
+    fields = [*docs.schema.fields, StructField(slot, LongType()), StructField(shard, IntegerType())]
     text = _bytes("text")
     return spark.read.schema(StructType(fields)).parquet(written).select(
-        "doc_id", _size(text).alias("size"), F.crc32(text).alias("text_crc32"), "shard", "slot",
+        "doc_id", _size(text).alias("size"), F.crc32(text).alias("text_crc32"), F.col(shard).alias("shard"), F.col(slot).alias("slot"),
         F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard"),
     )

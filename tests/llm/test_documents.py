@@ -170,3 +170,18 @@ def test_toxicity_separates_held_out_documents(spark):
     assert len(scored) == 902 and not wrong
     unlabelled = docs.select(toxicity.learned_toxicity(docs, labels.filter("doc_id < 0")).alias("score"))
     assert {r.score for r in unlabelled.collect()} == {0.0}
+
+
+def test_shards_keep_columns_named_like_theirs(spark, tmp_path):
+    docs = _docs(spark, ["a", None, "bc"]).withColumns({"slot": F.lit("own"), "Shard": F.lit(7)})
+    docs.write.parquet(str(tmp_path / "in" / "documents.parquet"))
+    assert sharding.write_shards(docs, str(tmp_path / "shards")) == ("shard_", "slot_")
+    assert {(r.slot, r.Shard) for r in spark.read.parquet(str(tmp_path / "shards")).collect()} == {("own", 7)}
+    assert sorted(r.slot for r in sharding.document_shards(spark, str(tmp_path / "in")).collect())[0] == 0
+
+
+def test_texts_that_share_an_id_are_not_lost(spark):
+    a, b, c = (" ".join(f"{k}{i}" for i in range(30)) for k in "abc")
+    docs = spark.createDataFrame([(1, a), (2, a), (2, b), (3, c), (3, c), (4, c)], "doc_id long, text string")
+    kept = sorted(tuple(r) for r in minhash.without_near_duplicates(docs).collect())
+    assert kept == [(1, a), (2, a), (2, b), (3, c)]
