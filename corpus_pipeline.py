@@ -4,6 +4,9 @@ Toxic documents go first, then those that fail quality rules by themselves or by
 their host, then near duplicates but for one of each group. What is left is
 packed into sequences of 2048 tokens. Each stage's result is written as
 Parquet and read again by the next, so a lost executor or a stopped job costs one stage at most.
+
+A NULL or empty text has no words and fails the quality rules. Equal rows count as copies; different texts
+that share an id are never taken for copies of each other.
 """
 
 from __future__ import annotations
