@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelhouse.plans import analytics as A
 from parcelhouse.plans import audits as Q
+from parcelhouse.plans import geocodes as G
 from parcelhouse.plans import market as MK
 from parcelhouse.plans import measures as M
 from parcelhouse.plans import models as ML
@@ -296,6 +297,10 @@ def address_geocode_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return A.address_geocode_conflicts(S.staged_sales(_raw(spark, folder).property_sales))
 
 
+def missing_geocode_fill(spark: SparkSession, folder: str) -> DataFrame:
+    return G.missing_geocode_fill(S.staged_sales(_raw(spark, folder).property_sales))
+
+
 # Market sales and their surroundings --------------------------------------------
 
 def comparable_sales(spark: SparkSession, folder: str) -> DataFrame:

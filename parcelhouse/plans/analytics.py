@@ -399,6 +399,11 @@ def clean_town_sql(col: str) -> str:
             f"lambda w: upper(w[1]) || lower(w[2:])), ' ')")
 
 
+def clean_address_sql(col: str) -> str:
+    """DuckDB form of ``clean_address``."""
+    return f"upper(trim(regexp_replace({col}, '[\\s\\p{{Z}}]+', ' ', 'g')))"
+
+
 TOWN_NAME_STANDARDIZE_SQL = f"""
 SELECT 'sales' AS source, town AS raw_town, {clean_town_sql('town')} AS clean_town, CAST(count(*) AS BIGINT) AS rows
 FROM ({{staged_sales}}) WHERE town IS NOT NULL GROUP BY town

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from parcelhouse.operators import integrity as I
 from parcelhouse.operators.keys import dense_rank_large, dense_rank_small, first_appearance
 from parcelhouse.plans.staging import staged_sales
-from parcelhouse.plans.warehouse import NULL_SAFE_ADDRESS, Warehouse, calendar_parts, sales_with_town_id
+from parcelhouse.plans.warehouse import NULL_SAFE_ADDRESS, SALES, Warehouse, calendar_parts, sales_with_town_id
 from parcelhouse.schemas import COORD, DIMENSIONS, FACTS, PRIMARY_KEYS, WAREHOUSE
 from parcelhouse.session import materialize
 from parcelhouse.sources.csv import bind_by_header, read_csv_text, text_by_header, write_csv
@@ -22,6 +22,9 @@ LOAD_ORDER = (*DIMENSIONS, *FACTS)
 # The exact points of the address dimension, by which an append recognises stored addresses.
 ADDRESS_POINTS = "address_points"
 POINT_SCHEMA = "address_id long, longitude double, latitude double"
+# Keys of sales that were removed since they were stored. Their rows stay in the files and are left out on reading.
+REMOVED_SALES = "removed_sales"
+REMOVED_SCHEMA = "transaction_id long"
 
 
 def _path(root: str, table: str) -> str:
@@ -29,7 +32,12 @@ def _path(root: str, table: str) -> str:
 
 
 def read_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {t: spark.read.schema(WAREHOUSE[t]).parquet(_path(root, t)) for t in LOAD_ORDER}
+    tables = {t: spark.read.schema(WAREHOUSE[t]).parquet(_path(root, t)) for t in LOAD_ORDER}
+    removed = spark.read.schema(REMOVED_SCHEMA).parquet(_path(root, REMOVED_SALES))
+    if not removed.isEmpty():
+        sales = tables[SALES]
+        tables[SALES] = sales.join(removed, "transaction_id", "left_anti").select(sales.columns)
+    return tables
 
 
 def table_summary(tables: dict[str, DataFrame]) -> DataFrame:
@@ -58,7 +66,9 @@ def write_warehouse(w: Warehouse, root: str, strict_text: bool = False) -> DataF
     for t in LOAD_ORDER:
         tables[t].write.mode("overwrite").parquet(_path(root, t))
     _points(w.address_keys).write.mode("overwrite").parquet(_path(root, ADDRESS_POINTS))
-    return table_summary(read_warehouse(w.sales.sparkSession, root))
+    spark = w.sales.sparkSession
+    spark.createDataFrame([], REMOVED_SCHEMA).write.mode("overwrite").parquet(_path(root, REMOVED_SALES))
+    return table_summary(read_warehouse(spark, root))
 
 
 def export_csv(tables: dict[str, DataFrame], root: str) -> DataFrame:
@@ -81,6 +91,7 @@ def create_warehouse(spark: SparkSession, root: str) -> None:
         p = _path(root, t)
         spark.createDataFrame([], WAREHOUSE[t]).write.mode("ignore").parquet(p)
     spark.createDataFrame([], POINT_SCHEMA).write.mode("ignore").parquet(_path(root, ADDRESS_POINTS))
+    spark.createDataFrame([], REMOVED_SCHEMA).write.mode("ignore").parquet(_path(root, REMOVED_SALES))
 
 
 def load_csv(spark: SparkSession, csv_root: str, root: str, multiline: bool = True,
@@ -199,8 +210,9 @@ def append_sales(spark: SparkSession, root: str, new_raw_sales: DataFrame) -> Da
     )
     keyed = keyed.join(types.select("property_type_id", F.col("type").alias("property_type")), "property_type", "left") \
         .join(dates.select("date_recorded_id", F.col("full_date").alias("sale_date")), "sale_date", "left")
-    facts_add = dense_rank_large(keyed, ["src_seq"], "transaction_id",
-                                 start=_max_key(stored["fact_real_estate_transaction"], "transaction_id", none=-1) + 1).select(
+    # Keys of removed sales are never given again.
+    every_sale = spark.read.schema(WAREHOUSE[SALES]).parquet(_path(root, SALES))
+    facts_add = dense_rank_large(keyed, ["src_seq"], "transaction_id", start=_max_key(every_sale, "transaction_id", none=-1) + 1).select(
         "transaction_id", "serial_number", "date_recorded_id", "address_id", "property_type_id",
         "assessed_value", F.col("sale_amount").alias("sales_amount"), "sales_ratio",
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 from parcelhouse.operators import integrity as I
 from parcelhouse.plans import analytics as A
 from parcelhouse.plans import audits as Q
+from parcelhouse.plans import geocodes as G
 from parcelhouse.plans import market as MK
 from parcelhouse.plans import measures as M
 from parcelhouse.plans import reports as R
@@ -36,6 +37,8 @@ def reference_statements() -> dict[str, str]:
     return {
         "comparable_sales": _staged(MK.COMPARABLE_SALES_SQL),
         "assessment_ratio_study": _staged(MK.ASSESSMENT_RATIO_STUDY_SQL.replace("{clean_town}", A.clean_town_sql("town"))),
+        "missing_geocode_fill": _staged(
+            G.MISSING_GEOCODE_FILL_SQL.replace("{clean_town}", A.clean_town_sql("town")).replace("{clean_address}", A.clean_address_sql("address"))),
         "sales_map_tiles": _enriched(MK.SALES_MAP_TILES_SQL),
         "metric_request": _enriched(RQ.METRIC_REQUEST_SQL),
         "repeated_deliveries": Q.REPEATED_DELIVERIES_SQL,
