@@ -46,6 +46,7 @@ SHINGLE_WORDS = 5
 MISSED = 5e-6
 COORDINATES = 160
 BLOCK = 256
+KEY_PARTS = 1024
 _WORD_WEIGHTS = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 # Standard deviations by which a linked pair's agreement may fall short of its similarity.
 _SLACK = 5.0
@@ -174,6 +175,16 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _looked_up(rows: DataFrame, found: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` left joined to ``found``, which has one row a key at most.
+
+    The rows of a key are dealt over ``KEY_PARTS`` parts by their id, so that thousands of copies don't meet in one task.
+    """
+    rows = rows.withColumn("key_part", F.pmod(F.xxhash64("doc_id"), F.lit(KEY_PARTS)))
+    parts = rows.select(*keys, "key_part").distinct().join(found, keys)
+    return rows.join(parts, [*keys, "key_part"], "left").drop("key_part")
+
+
 def _components(links: DataFrame) -> DataFrame:
     edges = links.select(F.explode(F.array("a", "b")).alias("node"), F.col("b").alias("key"))
     return connected_components(edges)
@@ -225,7 +236,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
         .filter("n > 1")
         .drop("n")
     )
-    firsts = sketches.join(copies, ["set_key", "n_shingles"], "left").withColumn("first_id", F.coalesce("first_id", "doc_id"))
+    firsts = _looked_up(sketches.drop("signature"), copies, ["set_key", "n_shingles"])
+    firsts = firsts.withColumn("first_id", F.coalesce("first_id", "doc_id"))
     firsts = materialize(firsts.select("doc_id", "n_shingles", "first_id"))
 
     band = F.posexplode(
@@ -266,7 +278,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     labels = _components(links.unionByName(more))
 
     return (
-        firsts.join(labels.withColumnRenamed("node", "first_id"), "first_id", "left")
+        _looked_up(firsts, labels.withColumnRenamed("node", "first_id"), ["first_id"])
         .withColumn("component_id", F.coalesce("component", "first_id"))
         .select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
     )
