@@ -23,7 +23,7 @@ from parcelhouse.llm.text import read_table
 from parcelhouse.session import job_output_folder, materialize
 
 KEY_BITS, ID_BITS, ROUND_BITS = 64, 24, 8
-GROUP_ROWS, GROUP_BYTES = 65_536, 1 << 27
+GROUP_ROWS, GROUP_BYTES = 16_384, 1 << 23
 
 
 def sort_key(doc_id: Column, text: Column) -> Column:
