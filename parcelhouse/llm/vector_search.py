@@ -121,7 +121,7 @@ def nearest_by_product(vectors: DataFrame, width: int, every: int, k: int = 5) -
     def radii(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each query with its k-th best score in its own block, and the distances to every pivot it must search."""
         for batch in batches:
-            for members in batch["members"].to_pylist():
+            for block, members in zip(batch["block"].to_pylist(), batch["members"].to_pylist(), strict=True):
                 ids, v = np.array([m["vec_id"] for m in members]), _matrix([m["vector"] for m in members], width)
                 asked = np.flatnonzero(ids % every == 0)
                 if not len(asked):
@@ -134,12 +134,13 @@ def nearest_by_product(vectors: DataFrame, width: int, every: int, k: int = 5) -
                 away = _distances(np.column_stack([q, np.zeros(len(q))]), pivots)
                 low, high = away - reach[:, None], away + reach[:, None]
                 columns = [pa.array(ids[asked]), pa.array([r.tobytes() for r in v[asked]], pa.binary()), pa.array(least), pa.array([*low]), pa.array([*high])]
-                yield pa.record_batch(columns, ["query_id", "vector", "least", "low", "high"])
+                yield pa.record_batch([pa.array([block] * len(asked), pa.int64()), *columns], ["block", "query_id", "vector", "least", "low", "high"])
 
     queries = blocks.select("pivot", "block", "members").mapInArrow(
-        radii, "query_id long, vector binary, least long, low array<double>, high array<double>"
+        radii, "block long, query_id long, vector binary, least long, low array<double>, high array<double>"
     )
-    queries = sorted_positions(queries, ["query_id"]).withColumn("batch", F.floor(F.col("pos") / BLOCK_QUERIES))
+    # Blocks are numbered by pivot and distance, so a batch holds queries that need much the same rings.
+    queries = sorted_positions(queries, ["block", "query_id"]).withColumn("batch", F.floor(F.col("pos") / BLOCK_QUERIES))
     batches = materialize(
         queries.groupBy("batch").agg(
             F.collect_list(F.struct("query_id", "vector", "least")).alias("queries"),
