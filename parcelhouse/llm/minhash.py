@@ -213,10 +213,13 @@ def _open_groups(members: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _blocks(rows: DataFrame, count: str, name: str) -> DataFrame:
-    """The rows of each group in blocks of about ``BLOCK``, numbered by ``name``_part."""
+    """The rows of each group in blocks of about ``BLOCK``, numbered by ``name``_part.
+
+    Grouped by exactly the columns on which blocks are joined, so that the members' sets don't move again for the join.
+    """
     part = F.pmod(F.xxhash64("id"), F.ceil(F.col(count) / BLOCK)).cast("int")
     members = F.collect_list(F.struct("id", "component", "signature", "shingles"))
-    return rows.groupBy("band", "value", "n_members", part.alias(f"{name}_part")).agg(members.alias(name))
+    return rows.groupBy("band", "value", part.alias(f"{name}_part")).agg(F.max("n_members").alias("n_members"), members.alias(name))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
