@@ -39,7 +39,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelhouse.llm.text import hashed_texts, id_and_text, mix, read_table
-from parcelhouse.operators.components import connected_components
+from parcelhouse.operators.components import linked_components
 from parcelhouse.session import materialize
 
 SHINGLE_WORDS = 5
@@ -185,11 +185,6 @@ def _looked_up(rows: DataFrame, found: DataFrame, keys: list[str]) -> DataFrame:
     return rows.join(parts, [*keys, "key_part"], "left").drop("key_part")
 
 
-def _components(links: DataFrame) -> DataFrame:
-    edges = links.select(F.explode(F.array("a", "b")).alias("node"), F.col("b").alias("key"))
-    return connected_components(edges)
-
-
 def _open_groups(members: DataFrame, labels: DataFrame) -> DataFrame:
     """Members of all groups of three or more that span several components.
 
@@ -258,12 +253,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     sets = materialize(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles array<long>"))
     stars = members.filter("id > lead").select(F.col("id").alias("a"), F.col("lead").alias("b")).distinct()
     links = materialize(_confirmed(stars, sets, percent))
-    labels = _components(links)
+    labels = linked_components(links)
 
     strays = _open_groups(members, labels).filter("component != main")
     hubs = strays.select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
     links = materialize(links.unionByName(_confirmed(hubs, sets, percent)))
-    labels = _components(links)
+    labels = linked_components(links)
 
     left_open = (
         _open_groups(members, labels)
@@ -278,7 +273,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
         .select("band", "strays", "members")
         .mapInArrow(_links_between_blocks(percent), "a long, b long")
     )
-    labels = _components(links.unionByName(more))
+    labels = linked_components(links.unionByName(more))
 
     return (
         _looked_up(firsts, labels.withColumnRenamed("node", "first_id"), ["first_id"])

@@ -1,15 +1,14 @@
 """Connected components of records linked through shared keys.
 
-Records and keys form a bipartite graph: a record links to each key it
-carries, and two records are connected when a chain of shared keys joins
-them. Labels start as each record's own id. Every round, each key takes the
-smallest label of its records and each record the smallest label of its
-keys; then every record takes over the label of the record that its label
-names, which doubles the distance a label travels and keeps long chains to
-few rounds. No record-to-record pairs are ever produced, so a key shared by a
-large share of the records costs one aggregation, not a quadratic join.
-The loop ends only when no label changes; each round is checkpointed, so
-lineage stays short.
+Two records are connected when a chain of shared keys joins them. Each key links
+its records to the smallest of them, so a key shared by a large share of the records costs
+one aggregation, not a quadratic join, and records that share no key take no part in the search.
+
+The search contracts the graph. Every round renames the nodes by a hash, which maps different
+64-bit numbers to different ones, and merges each node into the smallest name among itself and its
+neighbours. As the order is a new one each time, at least a quarter of the linked nodes is expected to go in
+every round, however long the chains are; what all rounds write together stays in proportion to the
+links. Afterwards the merges are followed back, from the few last nodes to the records.
 """
 
 from __future__ import annotations
@@ -23,22 +22,42 @@ from parcelhouse.session import materialize
 def connected_components(edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
     """``edges(node, key)`` -> ``(node, component)`` with component the smallest node id.
 
-    ``node`` must be a numeric id; ``key`` any comparable value.
+    ``node`` must be an integer id; ``key`` any comparable value. Edges without a node or key are left out.
     """
-    e = materialize(edges.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct())
-    labels = e.groupBy("n").agg(F.min("n").alias("label"))
-    changed = True
-    while changed:
-        key_label = e.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
-        near = materialize(
-            e.join(key_label, "k")
-            .groupBy("n")
-            .agg(F.min("kl").alias("near"))
-            .join(labels, "n")
-            .select("n", F.least("near", "label").alias("near"), F.col("label").alias("old"))
+    e = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).filter("n IS NOT NULL AND k IS NOT NULL")
+    linked = linked_components(key_links(e, "n", "k")).withColumnRenamed("node", "n")
+    return e.select("n").distinct().join(linked, "n", "left").select(
+        F.col("n").alias(node), F.coalesce("component", "n").alias("component")
+    )
+
+
+def key_links(edges: DataFrame, node: str, key: str) -> DataFrame:
+    """Links ``(a, b)`` from each node to the smallest one that has the same key."""
+    shared = edges.groupBy(key).agg(F.min(node).alias("b"), F.max(node).alias("last")).filter("b < last").drop("last")
+    return edges.join(shared, key).filter(F.col(node) > F.col("b")).select(F.col(node).alias("a"), "b")
+
+
+def linked_components(links: DataFrame) -> DataFrame:
+    """``links(a, b)`` -> ``(node, component)`` for every node that is linked with another one."""
+    links = materialize(links.filter("a <> b").select(F.col("a").cast("long"), F.col("b").cast("long")))
+    merges = []
+    while not links.isEmpty():
+        ends = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("end")
+        near = links.select(ends).groupBy(F.col("end.a").alias("node")).agg(F.min(F.xxhash64("end.b")).alias("near"))
+        merged = materialize(near.select("node", F.least("near", F.xxhash64("node")).alias("into")))
+        merges.append(merged)
+        a, b = (merged.select(F.col("node").alias(end), F.col("into").alias(f"{end}_into")) for end in "ab")
+        moved = links.join(a, "a").join(b, "b").filter("a_into <> b_into")
+        links = materialize(moved.select(F.least("a_into", "b_into").alias("a"), F.greatest("a_into", "b_into").alias("b")).distinct())
+    if not merges:
+        return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    # A name stands for one component only among those that were complete after the same round.
+    found = merges[-1].withColumn("round", F.lit(len(merges)))
+    for done in range(len(merges) - 1, 0, -1):
+        later = found.select(F.col("node").alias("into"), F.col("into").alias("last"), "round")
+        found = merges[done - 1].join(later, "into", "left").select(
+            "node", F.coalesce("last", "into").alias("into"), F.coalesce("round", F.lit(done)).alias("round")
         )
-        far = near.select(F.col("n").alias("near"), F.col("near").alias("label"))
-        new = materialize(near.join(far, "near").select("n", "label", "old"))
-        changed = not new.filter(F.col("label") != F.col("old")).isEmpty()
-        labels = new.select("n", "label")
-    return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+    found = materialize(found)
+    smallest = found.groupBy("into", "round").agg(F.min("node").alias("component"))
+    return found.join(smallest, ["into", "round"]).select("node", "component")

@@ -10,33 +10,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelhouse.functions.cleaning import clean_address, clean_town
-from parcelhouse.operators.components import connected_components
+from parcelhouse.operators.components import key_links, linked_components
 from parcelhouse.operators.keys import sorted_positions
-from parcelhouse.plans.staging import detokenize_sales
+
+def _digest(*parts: F.Column) -> F.Column:
+    return F.unhex(F.md5(F.concat_ws("\u0001", *parts)))
 
 
 def property_identity_components(staged: DataFrame) -> DataFrame:
-    """Group sale records into properties sharing a cleaned address or a 4-place point in one town."""
-    s = staged.filter(
-        F.col("town").isNotNull()
-        & (F.col("address").isNotNull() | (F.col("longitude").isNotNull() & F.col("latitude").isNotNull()))
-    ).select("src_seq", clean_town("town").alias("ct"), "address", "longitude", "latitude")
-    by_addr = s.filter(F.col("address").isNotNull()).select(
-        "src_seq", F.concat_ws("\u0001", F.lit("a"), "ct", clean_address("address")).alias("key")
-    )
-    has_pt = F.col("longitude").isNotNull() & F.col("latitude").isNotNull()
-    by_point = s.filter(has_pt).select(
-        "src_seq",
-        F.concat_ws(
-            "\u0001", F.lit("p"), "ct",
-            F.round("longitude", 4).cast("decimal(20,4)").cast("string"),
-            F.round("latitude", 4).cast("decimal(20,4)").cast("string"),
-        ).alias("key"),
+    """Group sale records into properties sharing a cleaned address or a 4-place point in one town.
+
+    Addresses and points are compared by their digests, which are shorter. Only records that
+    share one are searched for chains; every other record is a property of its own.
+    """
+    has_point = F.col("longitude").isNotNull() & F.col("latitude").isNotNull()
+    s = staged.filter(F.col("src_seq").isNotNull() & F.col("town").isNotNull() & (F.col("address").isNotNull() | has_point))
+    point = [F.round(c, 4).cast("decimal(20,4)").cast("string") for c in ("longitude", "latitude")]
+    by_address, by_point = (
+        key_links(s.filter(has).select("src_seq", _digest(clean_town("town"), *parts).alias("key")), "src_seq", "key")
+        for has, parts in ((F.col("address").isNotNull(), [clean_address("address")]), (has_point, point))
     )
-    comps = connected_components(by_addr.unionByName(by_point), node="src_seq", key="key")
-    members = comps.groupBy("component").agg(F.count(F.lit(1)).cast("long").alias("members"))
-    return comps.join(members, "component").select(
-        "src_seq", F.col("component").alias("property_id"), "members"
+    linked = linked_components(by_address.unionByName(by_point))
+    members = linked.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
+    linked = linked.join(members, "component").withColumnRenamed("node", "src_seq")
+    return s.select("src_seq").distinct().join(linked, "src_seq", "left").select(
+        "src_seq", F.coalesce("component", "src_seq").alias("property_id"),
+        F.coalesce("members", F.lit(1)).cast("long").alias("members"),
     )
 
 

@@ -1,6 +1,8 @@
 """Property identity, repeat pairs and the price index against brute force."""
 import math
+import os
 from decimal import Decimal
+from urllib.parse import urlparse
 
 import numpy as np
 
@@ -172,3 +174,26 @@ def test_town_index_on_made_up_rows(spark):
     assert got[("Avon", 2010)]["index"] == 100.0
     assert math.isclose(got[("Avon", 2012)]["index"], 121.0, rel_tol=1e-9)
     assert math.isclose(got[("Avon", 2014)]["index"], 150.0, rel_tol=1e-9)
+
+
+def _stored_bytes(spark, result):
+    """What computing ``result()`` writes to the checkpoint folder."""
+    def files():
+        found = (os.path.join(at, f) for at, _, names in os.walk(urlparse(spark.sparkContext.getCheckpointDir()).path) for f in names)
+        return {f: os.path.getsize(f) for f in found}
+    before = files()
+    result().collect()
+    return sum(size for f, size in files().items() if f not in before)
+
+
+def _lone_sales(spark):
+    """Made-up sales of as many properties."""
+    return sales_rows(spark, [
+        {"town": "Avon", "address": f"{i} MAIN ST", "location": f"POINT (-72.{1000 + i} 41.5)", "date_recorded": "01/01/2010",
+         "sale_amount": Decimal("100000")} for i in range(2000)
+    ])
+
+
+def test_sales_that_share_nothing_are_not_stored_to_find_properties(spark):
+    staged = staged_sales(_lone_sales(spark))
+    assert _stored_bytes(spark, lambda: property_identity_components(staged)) < 20_000
