@@ -6,13 +6,17 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelhouse.functions.cleaning import clean_address, clean_town
 from parcelhouse.operators.components import key_links, linked_components
 from parcelhouse.operators.keys import sorted_positions
 
+# Sales in a row that one task looks through for predecessors.
+RUN = 1 << 16
+
+
 def _digest(*parts: F.Column) -> F.Column:
     return F.unhex(F.md5(F.concat_ws("\u0001", *parts)))
 
@@ -42,25 +46,26 @@ def property_identity_components(staged: DataFrame) -> DataFrame:
 def repeat_sale_pairs(staged: DataFrame, properties: DataFrame) -> DataFrame:
     """Each dated sale paired with the previous dated sale of its property.
 
-    Sales are placed in one global order (property, date, sequence); a
-    sale's predecessor is the row one position earlier when it belongs to
-    the same property. Looking it up is an equi-join on unique positions, so
-    a property with very many sales is never gathered into one task.
+    Sales that are alone in their property are left out first. The others are placed in one global order
+    (property, date, sequence) and cut into runs of ``RUN`` places. The last sale of a run also
+    comes before the next one, so each sale finds its predecessor within its run, and a
+    property with very many sales is never gathered into one task.
     """
-    s = properties.join(staged.select("src_seq", "sale_date", "sale_amount"), "src_seq").filter(
-        F.col("sale_date").isNotNull()
-    )
-    placed = sorted_positions(s, ["property_id", "sale_date", "src_seq"])
-    prev = placed.select(
-        (F.col("pos") + 1).alias("pos"), F.col("property_id").alias("prior_property"),
-        F.col("src_seq").alias("prior_src_seq"), F.col("sale_date").alias("prior_date"),
-        F.col("sale_amount").alias("prior_amount"),
+    dated = staged.filter(F.col("sale_date").isNotNull()).select("src_seq", "sale_date", "sale_amount")
+    deliveries = F.count(F.lit(1)).over(Window.partitionBy("src_seq"))
+    s = properties.join(dated, "src_seq").withColumn("deliveries", deliveries).filter("members > 1 OR deliveries > 1")
+    placed = sorted_positions(s.drop("members", "deliveries"), ["property_id", "sale_date", "src_seq"])
+    own_run = F.floor(F.col("pos") / RUN)
+    runs = F.when(F.col("pos") % RUN == RUN - 1, F.array(own_run, own_run + 1)).otherwise(F.array(own_run))
+    prior = F.lag(F.struct("property_id", "src_seq", "sale_date", "sale_amount")).over(Window.partitionBy("run").orderBy("pos"))
+    paired = placed.withColumn("run", F.explode(runs)).withColumn("prior", prior).filter(
+        (F.col("run") == own_run) & (F.col("property_id") == F.col("prior.property_id"))
     )
-    paired = placed.join(prev, "pos").filter(F.col("property_id") == F.col("prior_property"))
-    ratio = F.when(F.col("prior_amount") != 0, F.col("sale_amount").cast("double") / F.col("prior_amount").cast("double"))
+    prior_amount = F.col("prior.sale_amount")
+    ratio = F.when(prior_amount != 0, F.col("sale_amount").cast("double") / prior_amount.cast("double"))
     return paired.select(
-        "src_seq", "property_id", "prior_src_seq",
-        F.datediff("sale_date", "prior_date").cast("int").alias("days_between"),
+        "src_seq", "property_id", F.col("prior.src_seq").alias("prior_src_seq"),
+        F.datediff("sale_date", "prior.sale_date").cast("int").alias("days_between"),
         ratio.alias("price_ratio"),
     )
 

@@ -197,3 +197,16 @@ def _lone_sales(spark):
 def test_sales_that_share_nothing_are_not_stored_to_find_properties(spark):
     staged = staged_sales(_lone_sales(spark))
     assert _stored_bytes(spark, lambda: property_identity_components(staged)) < 20_000
+
+
+def test_sales_alone_in_their_property_are_not_stored_to_find_pairs(spark):
+    staged = staged_sales(_lone_sales(spark))
+    assert _stored_bytes(spark, lambda: repeat_sale_pairs(staged, property_identity_components(staged))) < 20_000
+
+
+def test_pairs_are_found_across_runs(spark, monkeypatch):
+    monkeypatch.setattr("parcelhouse.plans.repeat_sales.RUN", 3)
+    # Made-up sales of one property.
+    staged = staged_sales(sales_rows(spark, [{"town": "Avon", "address": "1 MAIN ST", "date_recorded": f"01/{i:02}/2010"} for i in range(1, 12)]))
+    pairs = repeat_sale_pairs(staged, property_identity_components(staged)).collect()
+    assert sorted((r.prior_src_seq, r.src_seq, r.days_between) for r in pairs) == [(i, i + 1, 1) for i in range(1, 11)]
