@@ -71,17 +71,17 @@ def repeat_sale_pairs(staged: DataFrame, properties: DataFrame) -> DataFrame:
 
 
 def _usable_pairs(raw: DataFrame, staged: DataFrame, pairs: DataFrame, min_price: float) -> DataFrame:
-    """Market-to-market pairs over a positive span, both prices at least ``min_price``."""
-    market = raw.select("src_seq", F.col("non_use_code").isNull().alias("market"))
-    sale = staged.select("src_seq", "town", "sale_date", "sale_amount").join(market, "src_seq")
-    cur = sale.select("src_seq", clean_town("town").alias("town"), F.year("sale_date").alias("year"), F.col("sale_amount").alias("p1"),
-                      F.col("market").alias("m1"))
-    prior = sale.select(F.col("src_seq").alias("prior_src_seq"), F.year("sale_date").alias("prior_year"),
-                        F.col("sale_amount").alias("p0"), F.col("market").alias("m0"))
-    return (
-        pairs.filter(F.col("days_between") > 0)
-        .join(cur, "src_seq").join(prior, "prior_src_seq")
-        .filter((F.col("p1") >= min_price) & (F.col("p0") >= min_price) & F.col("m1") & F.col("m0"))
+    """Market-to-market pairs over a positive span, both prices at least ``min_price``.
+
+    A pair tells its span and price change, so of the earlier sale nothing but its key is looked up.
+    """
+    market = raw.filter(F.col("non_use_code").isNull()).select("src_seq")
+    usable = staged.filter(F.col("sale_amount") >= min_price).join(market, "src_seq")
+    later = usable.select("src_seq", clean_town("town").alias("town"), "sale_date")
+    earlier = usable.select(F.col("src_seq").alias("prior_src_seq"))
+    return pairs.filter(F.col("days_between") > 0).join(later, "src_seq").join(earlier, "prior_src_seq").select(
+        "town", F.year("sale_date").alias("year"), F.year(F.date_sub("sale_date", F.col("days_between"))).alias("prior_year"),
+        F.log("price_ratio").alias("change"),
     )
 
 
@@ -146,7 +146,7 @@ def repeat_sales_price_index(
     equations are solved.
     """
     stats = _usable_pairs(raw, staged, pairs, min_price).groupBy("prior_year", "year").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.log(F.col("p1").cast("double") / F.col("p0").cast("double"))).alias("s")
+        F.count(F.lit(1)).alias("n"), F.sum("change").alias("s")
     ).collect()
     rows = _solve_index([(r["prior_year"], r["year"], r["n"], r["s"]) for r in stats], base_year)
     return spark.createDataFrame(rows, "year int, pairs bigint, index double")
@@ -165,7 +165,7 @@ def repeat_sales_price_index_by_town(
     its base year get no index.
     """
     stats = _usable_pairs(raw, staged, pairs, min_price).groupBy("town", "prior_year", "year").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.log(F.col("p1").cast("double") / F.col("p0").cast("double"))).alias("s")
+        F.count(F.lit(1)).alias("n"), F.sum("change").alias("s")
     )
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -210,3 +210,10 @@ def test_pairs_are_found_across_runs(spark, monkeypatch):
     staged = staged_sales(sales_rows(spark, [{"town": "Avon", "address": "1 MAIN ST", "date_recorded": f"01/{i:02}/2010"} for i in range(1, 12)]))
     pairs = repeat_sale_pairs(staged, property_identity_components(staged)).collect()
     assert sorted((r.prior_src_seq, r.src_seq, r.days_between) for r in pairs) == [(i, i + 1, 1) for i in range(1, 11)]
+
+
+def test_the_index_stores_no_sales_without_a_pair(spark):
+    raw = _lone_sales(spark)
+    staged = staged_sales(raw)
+    pairs = lambda: repeat_sale_pairs(staged, property_identity_components(staged))
+    assert _stored_bytes(spark, lambda: repeat_sales_price_index(spark, raw, staged, pairs())) < 20_000
