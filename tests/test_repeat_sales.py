@@ -217,3 +217,10 @@ def test_the_index_stores_no_sales_without_a_pair(spark):
     staged = staged_sales(raw)
     pairs = lambda: repeat_sale_pairs(staged, property_identity_components(staged))
     assert _stored_bytes(spark, lambda: repeat_sales_price_index(spark, raw, staged, pairs())) < 20_000
+
+
+def test_the_index_by_town_stores_no_sales_without_a_pair(spark):
+    raw = _lone_sales(spark)
+    staged = staged_sales(raw)
+    pairs = lambda: repeat_sale_pairs(staged, property_identity_components(staged))
+    assert _stored_bytes(spark, lambda: repeat_sales_price_index_by_town(raw, staged, pairs())) < 20_000
