@@ -4,7 +4,8 @@ import os
 from collections import Counter
 
 from parcelhouse import jobs
-from parcelhouse.plans.models import unemployment_forecast
+from parcelhouse.plans.models import _sale_features, unemployment_forecast
+from parcelhouse.sources.raw import RawTables
 
 
 def test_forecast_reads_the_same_month_a_year_before(spark):
@@ -36,3 +37,9 @@ def test_empty_tables_give_no_rows(spark, sf001, tmp_path):
     for job, names in columns.items():
         found = job(spark, str(tmp_path))
         assert (found.columns, found.count()) == (names, 0)
+
+
+def test_features_come_from_each_sale_alone(spark, sf001, capsys):
+    _sale_features(RawTables(spark, sf001).property_sales).explain()
+    plan = capsys.readouterr().out
+    assert "Scan" in plan and "Join" not in plan and "Exchange" not in plan
