@@ -2,6 +2,8 @@
 from pyspark.sql import functions as F
 
 from parcelhouse.operators.keys import dense_rank_large
+from parcelhouse.plans.warehouse import build_warehouse
+from parcelhouse.sources.raw import RawTables
 
 
 def test_dense_rank_large_matches_sorted_positions(spark):
@@ -18,3 +20,8 @@ def test_dense_rank_large_ties_in_lead_column(spark):
     ranked = dense_rank_large(df, ["a", "b"], "k", start=1, ranges=7)
     got = sorted((r.a, r.b, r.k) for r in ranked.collect())
     assert [k for *_, k in got] == list(range(1, 301))
+
+
+def test_a_warehouse_reads_the_sales_without_storing_a_copy(spark, sf001, capsys):
+    build_warehouse(RawTables(spark, sf001), match="text").staged_sales.explain()
+    assert "FileScan parquet" in capsys.readouterr().out
