@@ -25,3 +25,15 @@ def test_dense_rank_large_ties_in_lead_column(spark):
 def test_a_warehouse_reads_the_sales_without_storing_a_copy(spark, sf001, capsys):
     build_warehouse(RawTables(spark, sf001), match="text").staged_sales.explain()
     assert "FileScan parquet" in capsys.readouterr().out
+
+
+def test_sales_are_not_shuffled_to_look_up_towns_types_and_dates(spark, sf001, capsys):
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        build_warehouse(RawTables(spark, sf001)).sales.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(place" in plan
+    assert not any(f"hashpartitioning({column}#" in plan for column in ("town", "property_type", "sale_date", "address"))
