@@ -18,8 +18,9 @@ CONTENT = ("serial_number", "full_date", "address", "latitude", "longitude", "to
 
 
 def _digested(sales: DataFrame, key: str) -> DataFrame:
-    """Each sale's key, year and a digest of its content. JSON names the fields and leaves NULLs out, so different contents never read alike."""
-    return materialize(sales.select(key, "year", F.sha2(F.to_json(F.struct(*CONTENT)), 256).alias("content")))
+    """Each sale's key, year and a 16-byte digest of its content. JSON names the fields and leaves NULLs out, so different contents never read alike."""
+    digest = F.substring(F.unhex(F.sha2(F.to_json(F.struct(*CONTENT)), 256)), 1, 16)
+    return materialize(sales.select(key, "year", digest.alias("content")))
 
 
 def _beyond(sales: DataFrame, key: str, spared: DataFrame) -> DataFrame:

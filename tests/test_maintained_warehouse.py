@@ -5,11 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelhouse.plans.measures import enriched_sales
-from parcelhouse.plans.republication import align_sales
+from parcelhouse.plans.republication import _digested, align_sales
 from parcelhouse.plans.rollup import MEASURES, refresh_rollup
+from parcelhouse.plans.staging import staged_sales
 from parcelhouse.plans.storage import append_sales, read_warehouse, write_warehouse
 from parcelhouse.plans.stored import StoredWarehouse
-from parcelhouse.plans.warehouse import SALES, build_warehouse
+from parcelhouse.plans.warehouse import SALES, build_warehouse, described_sales
 from parcelhouse.sources.raw import RawTables
 from tests.helpers import sales_rows
 
@@ -75,3 +76,9 @@ def test_a_refresh_writes_only_months_with_appended_sales(spark, sf001, tmp_path
     assert not result.filter("NOT refreshed").isEmpty()
     assert result.columns == ["year", "month", "town_name", "type", *MEASURES, "refreshed"]
     assert result.agg(F.sum("total_transactions")).first()[0] == raw.property_sales.count()
+
+
+def test_contents_are_compared_by_short_digests(spark):
+    sales = described_sales(staged_sales(sales_rows(spark, [{"town": "Avon", "address": a, "serial_number": 5} for a in ("1 MAIN ST", "1 MAIN ST", None)])))
+    a, b, other = (bytes(r.content) for r in _digested(sales, "src_seq").orderBy("src_seq").collect())
+    assert a == b != other and len(a) == len(other) == 16
