@@ -4,9 +4,10 @@ Two records are connected when a chain of shared keys joins them. Each key links
 its records to the smallest of them, so a key shared by a large share of the records costs
 one aggregation, not a quadratic join, and records that share no key take no part in the search.
 
-The search contracts the graph. Every round renames the nodes by a hash, which maps different
-64-bit numbers to different ones, and merges each node into the smallest name among itself and its
-neighbours. As the order is a new one each time, at least a quarter of the linked nodes is expected to go in
+The search contracts the graph. Every round merges each node into the smallest name among itself and its
+neighbours. Links mostly lead to the smallest node of a group, so the first ``BY_ID`` rounds keep the ids as names
+and merge whole groups at once. Later rounds rename the nodes by a hash, which maps different
+64-bit numbers to different ones. As the order is then a new one each time, at least a quarter of the linked nodes is expected to go in
 every round, however long the chains are; what all rounds write together stays in proportion to the
 links. Afterwards the merges are followed back, from the few last nodes to the records.
 """
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 
 from parcelhouse.session import materialize
 
+# Rounds that keep the ids as names.
+BY_ID = 2
+
 
 def connected_components(edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
     """``edges(node, key)`` -> ``(node, component)`` with component the smallest node id.
@@ -43,8 +47,9 @@ def linked_components(links: DataFrame) -> DataFrame:
     merges = []
     while not links.isEmpty():
         ends = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("end")
-        near = links.select(ends).groupBy(F.col("end.a").alias("node")).agg(F.min(F.xxhash64("end.b")).alias("near"))
-        merged = materialize(near.select("node", F.least("near", F.xxhash64("node")).alias("into")))
+        name = F.col if len(merges) < BY_ID else F.xxhash64
+        near = links.select(ends).groupBy(F.col("end.a").alias("node")).agg(F.min(name("end.b")).alias("near"))
+        merged = materialize(near.select("node", F.least("near", name("node")).alias("into")))
         merges.append(merged)
         a, b = (merged.select(F.col("node").alias(end), F.col("into").alias(f"{end}_into")) for end in "ab")
         moved = links.join(a, "a").join(b, "b").filter("a_into <> b_into")
