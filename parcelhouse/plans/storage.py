@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from parcelhouse.operators import integrity as I
 from parcelhouse.operators.keys import dense_rank_large, dense_rank_small, first_appearance
 from parcelhouse.plans.staging import staged_sales
-from parcelhouse.plans.warehouse import NULL_SAFE_ADDRESS, SALES, Warehouse, calendar_parts, sales_with_town_id
+from parcelhouse.plans.warehouse import NULL_SAFE_ADDRESS, SALES, Warehouse, address_digest, calendar_parts, sales_with_town_id
 from parcelhouse.schemas import COORD, DIMENSIONS, FACTS, PRIMARY_KEYS, WAREHOUSE
-from parcelhouse.session import materialize
+from parcelhouse.session import materialize, materialize_small
 from parcelhouse.sources.csv import bind_by_header, read_csv_text, text_by_header, write_csv
 
 LOAD_ORDER = (*DIMENSIONS, *FACTS)
@@ -157,7 +157,7 @@ def append_sales(spark: SparkSession, root: str, new_raw_sales: DataFrame) -> Da
     )
     towns_add = _next_keys(towns_new, ["first_seq"], "town_id", _max_key(stored["dim_town"], "town_id"), False) \
         .select("town_id", F.col("town").alias("town_name"))
-    towns = materialize(stored["dim_town"].unionByName(towns_add))
+    towns = materialize_small(stored["dim_town"].unionByName(towns_add))
 
     types_new = first_appearance(sales.filter(F.col("property_type").isNotNull()), ["property_type"]).join(
         stored["dim_property_type"].select(F.col("type").alias("property_type")), "property_type", "left_anti"
@@ -165,7 +165,7 @@ def append_sales(spark: SparkSession, root: str, new_raw_sales: DataFrame) -> Da
     types_add = _next_keys(types_new, ["first_seq"], "property_type_id",
                            _max_key(stored["dim_property_type"], "property_type_id"), False) \
         .select("property_type_id", F.col("property_type").alias("type"))
-    types = stored["dim_property_type"].unionByName(types_add)
+    types = materialize_small(stored["dim_property_type"].unionByName(types_add))
 
     dates_new = first_appearance(sales.filter(F.col("sale_date").isNotNull()), ["sale_date"]).join(
         stored["dim_date"].select(F.col("full_date").alias("sale_date")), "sale_date", "left_anti"
@@ -173,46 +173,33 @@ def append_sales(spark: SparkSession, root: str, new_raw_sales: DataFrame) -> Da
     dates_add = _next_keys(dates_new, ["first_seq"], "date_recorded_id",
                            _max_key(stored["dim_date"], "date_recorded_id"), False).select(
         "date_recorded_id", F.col("sale_date").alias("full_date"), *calendar_parts("sale_date"))
-    dates = stored["dim_date"].unionByName(dates_add)
+    dates = materialize_small(stored["dim_date"].unionByName(dates_add))
 
     # Addresses differ by their exact points, which the dimension rounds; so they are looked up
-    # among the exact points stored beside it.
+    # among the exact points stored beside it, by digests, which are short.
     with_town = sales_with_town_id(sales.filter(F.col("address").isNotNull()), towns)
     groups = first_appearance(with_town, list(NULL_SAFE_ADDRESS)).withColumns({
+        "place": address_digest(),
         "lat6": F.round("latitude", 6).cast(COORD), "lon6": F.round("longitude", 6).cast(COORD),
     })
     points = spark.read.schema(POINT_SCHEMA).parquet(_path(root, ADDRESS_POINTS))
     # Addresses loaded from an export may share a rounded point; a sale then takes the smallest of their keys.
     stored_addr = stored["dim_address"].select("address", "town_id", "address_id").join(points, "address_id").groupBy(
-        F.col("address").alias("s_address"), F.col("town_id").alias("s_town"),
-        F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lon"),
-    ).agg(F.min("address_id").alias("s_id"))
-    cond = (
-        (F.col("address") == F.col("s_address")) & F.col("town_id").eqNullSafe(F.col("s_town"))
-        & F.col("latitude").eqNullSafe(F.col("s_lat")) & F.col("longitude").eqNullSafe(F.col("s_lon"))
-    )
-    looked_up = groups.join(stored_addr, cond, "left")
+        address_digest().alias("place")).agg(F.min("address_id").alias("s_id"))
+    looked_up = materialize(groups.join(stored_addr, "place", "left"))
     addr_add = _next_keys(looked_up.filter(F.col("s_id").isNull()), ["first_seq"], "address_id",
                           _max_key(stored["dim_address"], "address_id"), True)
-    addr_keys = materialize(
-        addr_add.select(*NULL_SAFE_ADDRESS, "address_id")
-        .unionByName(looked_up.filter(F.col("s_id").isNotNull()).select(*NULL_SAFE_ADDRESS, F.col("s_id").alias("address_id")))
-    )
-    keyed = with_town.join(
-        addr_keys.select(*[F.col(c).alias(f"k_{c}") for c in NULL_SAFE_ADDRESS], "address_id"),
-        reduce(lambda a, b: a & b, [
-            (F.col("address") == F.col("k_address")) if c == "address" else F.col(c).eqNullSafe(F.col(f"k_{c}"))
-            for c in NULL_SAFE_ADDRESS
-        ]),
-        "left",
-    ).select(*sales.columns, "address_id").unionByName(
+    addr_add = materialize(addr_add)
+    addr_keys = addr_add.select("place", "address_id").unionByName(
+        looked_up.filter(F.col("s_id").isNotNull()).select("place", F.col("s_id").alias("address_id")))
+    keyed = with_town.withColumn("place", address_digest()).join(addr_keys, "place", "left").select(*sales.columns, "address_id").unionByName(
         sales.filter(F.col("address").isNull()).withColumn("address_id", F.lit(None).cast("long"))
     )
     keyed = keyed.join(types.select("property_type_id", F.col("type").alias("property_type")), "property_type", "left") \
         .join(dates.select("date_recorded_id", F.col("full_date").alias("sale_date")), "sale_date", "left")
     # Keys of removed sales are never given again.
     every_sale = spark.read.schema(WAREHOUSE[SALES]).parquet(_path(root, SALES))
-    facts_add = dense_rank_large(keyed, ["src_seq"], "transaction_id", start=_max_key(every_sale, "transaction_id", none=-1) + 1).select(
+    facts_add = dense_rank_large(keyed, ["src_seq"], "transaction_id", start=_max_key(every_sale, "transaction_id", none=-1) + 1, counted=sales).select(
         "transaction_id", "serial_number", "date_recorded_id", "address_id", "property_type_id",
         "assessed_value", F.col("sale_amount").alias("sales_amount"), "sales_ratio",
     )
@@ -220,8 +207,8 @@ def append_sales(spark: SparkSession, root: str, new_raw_sales: DataFrame) -> Da
         "dim_town": materialize(towns_add),
         "dim_property_type": materialize(types_add),
         "dim_date": materialize(dates_add),
-        "dim_address": materialize(addr_add.select(
-            "address_id", "address", "town_id", F.col("lat6").alias("latitude"), F.col("lon6").alias("longitude"))),
+        "dim_address": addr_add.select(
+            "address_id", "address", "town_id", F.col("lat6").alias("latitude"), F.col("lon6").alias("longitude")),
         "fact_real_estate_transaction": materialize(facts_add),
     }
     combined = {t: stored[t].unionByName(additions[t]) if t in additions else stored[t] for t in LOAD_ORDER}
@@ -229,8 +216,7 @@ def append_sales(spark: SparkSession, root: str, new_raw_sales: DataFrame) -> Da
         I.foreign_key_violations(combined).select("table_name")).limit(5).collect()
     if problems:
         raise ValueError(f"append refused, nothing written: {problems}")
-    exact = materialize(addr_add.select("address_id", "longitude", "latitude"))
-    exact.write.mode("append").parquet(_path(root, ADDRESS_POINTS))
+    addr_add.select("address_id", "longitude", "latitude").write.mode("append").parquet(_path(root, ADDRESS_POINTS))
     for t in LOAD_ORDER:
         if t in additions:
             additions[t].write.mode("append").parquet(_path(root, t))

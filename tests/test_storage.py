@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelhouse.plans import storage as ST
+from parcelhouse.plans.staging import staged_sales
 from parcelhouse.plans.warehouse import build_warehouse, stage_all
 from parcelhouse.schemas import WAREHOUSE
 from parcelhouse.sources.csv import bind_by_header, read_csv_text, write_csv
 from parcelhouse.sources.raw import RawTables
+from tests.helpers import sales_rows
 
 
 def _rows(df):
@@ -77,3 +79,23 @@ def test_incremental_append_equals_full_build(spark, sf001):
     assert _rows(dated(stored["fact_real_estate_transaction"], stored["dim_date"])) == \
         _rows(dated(full["fact_real_estate_transaction"], full["dim_date"]))
     assert stored["fact_real_estate_transaction"].count() == raw.property_sales.count()
+
+
+def test_an_append_looks_up_stored_addresses_by_digest(spark, sf001, tmp_path, monkeypatch):
+    at = {"town": "Avon", "date_recorded": "01/02/2020"}
+    # The last two differ from the first by a missing point and by the sign of zero only.
+    sales = sales_rows(spark, [at | {"address": "1 MAIN ST", "location": "POINT (0 41.5)"}, at | {"address": "1 MAIN ST"},
+                               at | {"address": "1 MAIN ST", "location": "POINT (-0 41.5)"}])
+    staged = stage_all(RawTables(spark, sf001)) | {"sales": staged_sales(sales.filter("src_seq = 1"))}
+    ST.write_warehouse(build_warehouse(RawTables(spark, sf001), staged=staged), str(tmp_path / "w"))
+    plans, materialize = [], ST.materialize
+    monkeypatch.setattr(ST, "materialize", lambda df: plans.append(df._jdf.queryExecution().toString()) or materialize(df))
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ST.append_sales(spark, str(tmp_path / "w"), sales.filter("src_seq > 1"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    stored = ST.read_warehouse(spark, str(tmp_path / "w"))["fact_real_estate_transaction"]
+    assert [r.address_id for r in stored.orderBy("transaction_id").collect()] == [1, 2, 1]
+    assert any("Join [place" in plan for plan in plans)
